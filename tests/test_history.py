@@ -115,3 +115,35 @@ def test_history_by_ingest_time_keeps_returning_values(spark):
         assert [r.effective_from for r in h] == [t("2024-01-01 00:00:00"), t("2024-01-03 00:00:00"),
                                                  t("2024-01-04 00:00:00")]
         assert [r.is_current for r in h] == [False, False, True]
+
+
+def test_asof_lookup_with_split_keys_matches_unsplit(spark, tables):
+    from tidemark.operators.asof import asof_lookup
+    from tidemark.plans.history import customer_history, order_history
+    from tidemark.operators.scd2 import latest_versions
+    orders = latest_versions(order_history(spark, tables)).select("order_id", "customer_id", "order_date")
+    versions = customer_history(spark, tables).select(
+        "customer_id", "industry", F.col("version").alias("v"), "effective_from", "effective_to")
+    whole = rows_of_spark(asof_lookup(orders, versions, ["customer_id"], "order_date", ["industry", "v"]))
+    split = rows_of_spark(asof_lookup(orders, versions, ["customer_id"], "order_date", ["industry", "v"],
+                                      hot_rows=5))
+    assert_same_rows(split, whole, "asof split")
+    assert sum(1 for r in whole if r[4] is not None) > len(whole) // 2
+
+
+def test_consecutive_changes_with_split_keys(spark, tables):
+    from tidemark.plans.history_checks import customer_state_changes_job
+    whole = rows_of_spark(customer_state_changes_job(spark, tables))
+    spark.conf.set("tidemark.skew.hotKeyRows", "5")
+    try:
+        split = rows_of_spark(customer_state_changes_job(spark, tables))
+    finally:
+        spark.conf.unset("tidemark.skew.hotKeyRows")
+    assert_same_rows(split, whole, "state changes split")
+
+
+def test_check_no_gaps_with_split_keys(spark, tables):
+    from tidemark.operators.checks import check_no_gaps
+    h = read_table(spark, tables, "tgt_customer_history")
+    assert_same_rows(rows_of_spark(check_no_gaps(h, ["customer_id"], hot_rows=2)),
+                     rows_of_spark(check_no_gaps(h, ["customer_id"])), "gaps split")

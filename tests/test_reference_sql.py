@@ -1,0 +1,41 @@
+"""Every job that has reference SQL returns the same rows as DuckDB running it."""
+
+import pytest
+
+from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.conftest import duck
+from tidemark.plans import history as H
+from tidemark.plans import history_checks as HC
+
+CASES = {
+    "check_one_current": (HC.check_one_current_job, HC.CHECK_ONE_CURRENT_SQL),
+    "check_version_sequence": (HC.check_version_sequence_job, HC.CHECK_VERSION_SEQUENCE_SQL),
+    "check_open_ended": (HC.check_open_ended_job, HC.CHECK_OPEN_ENDED_SQL),
+    "check_no_gaps": (HC.check_no_gaps_job, HC.CHECK_NO_GAPS_SQL),
+    "validation_report": (HC.validation_report_job, HC.VALIDATION_REPORT_SQL),
+    "sample_violations": (HC.sample_violations_job, HC.SAMPLE_VIOLATIONS_SQL),
+    "check_lineage": (HC.check_lineage_job, HC.CHECK_LINEAGE_SQL),
+    "check_keys_current": (HC.check_keys_current_job, HC.CHECK_KEYS_CURRENT_SQL),
+    "check_soft_deletes": (HC.check_soft_deletes_job, HC.CHECK_SOFT_DELETES_SQL),
+    "scd2_summary": (HC.scd2_summary_job, HC.SCD2_SUMMARY_SQL),
+    "version_trail": (HC.version_trail_job, HC.VERSION_TRAIL_SQL),
+    "key_history": (HC.key_history_job, HC.KEY_HISTORY_SQL),
+    "tombstoned_keys": (HC.tombstoned_keys_job, HC.TOMBSTONED_KEYS_SQL),
+    "customers_as_of": (HC.customers_as_of_job, HC.CUSTOMERS_AS_OF_SQL),
+    "orders_with_customer_as_of": (HC.orders_with_customer_as_of_job,
+                                   HC.ORDERS_WITH_CUSTOMER_AS_OF_SQL),
+    "status_durations": (HC.status_durations_job, HC.STATUS_DURATIONS_SQL),
+    "customer_state_changes": (HC.customer_state_changes_job, HC.CUSTOMER_STATE_CHANGES_SQL),
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    from tests.conftest import data_dir
+    return data_dir(request.param)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, folder, name):
+    job, sql = CASES[name]
+    assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql), name)

@@ -50,6 +50,19 @@ def parse_text_cursor(c) -> Column:
                   F.regexp_replace(c, "T", " ").try_cast(T.TimestampNTZType())))
 
 
+def ntz_epoch_seconds(c) -> Column:
+    """Seconds since 1970-01-01 of a ``TIMESTAMP_NTZ`` wall clock, with fraction.
+
+    Computed from the date and time fields, so the result does not depend on
+    the session time zone (a cast to an instant would shift across daylight
+    saving changes).
+    """
+    c = _col(c)
+    whole = (F.unix_date(F.to_date(c)).cast("double") * 86400.0
+             + F.hour(c).cast("double") * 3600.0 + F.minute(c).cast("double") * 60.0)
+    return whole + F.date_part(F.lit("SECOND"), c).cast("double")
+
+
 def version_time(df: DataFrame, cursor: str) -> Column:
     """Version time of each row from the cursor column, dispatching on its type."""
     dtype = df.schema[cursor].dataType

@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.cursor import ntz_epoch_seconds
+
 SUB = "_tm_sub"
 HOT = "_tm_hot"
 SEQ = "_tm_seq"
@@ -44,10 +46,7 @@ def _position(df: DataFrame, column: str) -> Column:
     dtype = df.schema[column].dataType
     c = F.col(column)
     if isinstance(dtype, T.TimestampNTZType):
-        # Field arithmetic keeps this independent of the session time zone.
-        whole = (F.unix_date(F.to_date(c)).cast("double") * 86400.0
-                 + F.hour(c).cast("double") * 3600.0 + F.minute(c).cast("double") * 60.0)
-        return whole + F.date_part(F.lit("SECOND"), c).cast("double")
+        return ntz_epoch_seconds(c)
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(c).cast("double")
     if isinstance(dtype, T.DateType):
