@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 from tidemark.plans import history as H
 from tidemark.plans import history_checks as HC
+from tidemark.plans import reconcile as RC
 
 CASES = {
     "check_one_current": (HC.check_one_current_job, HC.CHECK_ONE_CURRENT_SQL),
@@ -26,6 +27,18 @@ CASES = {
                                    HC.ORDERS_WITH_CUSTOMER_AS_OF_SQL),
     "status_durations": (HC.status_durations_job, HC.STATUS_DURATIONS_SQL),
     "customer_state_changes": (HC.customer_state_changes_job, HC.CUSTOMER_STATE_CHANGES_SQL),
+    "active_rows": (RC.active_rows_job, RC.ACTIVE_ROWS_SQL),
+    "missing_keys": (RC.missing_keys_job, RC.MISSING_KEYS_SQL),
+    "extra_keys": (RC.extra_keys_job, RC.EXTRA_KEYS_SQL),
+    "value_mismatches": (RC.value_mismatches_job, RC.VALUE_MISMATCHES_SQL),
+    "side_by_side": (RC.side_by_side_job, RC.SIDE_BY_SIDE_SQL),
+    "key_overlap": (RC.key_overlap_job, RC.KEY_OVERLAP_SQL),
+    "row_count_parity": (RC.row_count_parity_job, RC.ROW_COUNT_PARITY_SQL),
+    "table_checksums": (RC.table_checksums_job, RC.TABLE_CHECKSUMS_SQL),
+    "reconcile_customers": (RC.reconcile_customers_job, RC.RECONCILE_CUSTOMERS_SQL),
+    "hard_deleted_keys": (RC.hard_deleted_keys_job, RC.HARD_DELETED_KEYS_SQL),
+    "unreplicated_changes": (RC.unreplicated_changes_job, RC.UNREPLICATED_CHANGES_SQL),
+    "enrich_customers": (RC.enrich_customers_job, RC.ENRICH_CUSTOMERS_SQL),
 }
 
 
