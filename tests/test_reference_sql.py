@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 from tidemark.plans import history as H
 from tidemark.plans import history_checks as HC
+from tidemark.plans import landing as L
 from tidemark.plans import reconcile as RC
 
 CASES = {
@@ -39,6 +40,17 @@ CASES = {
     "hard_deleted_keys": (RC.hard_deleted_keys_job, RC.HARD_DELETED_KEYS_SQL),
     "unreplicated_changes": (RC.unreplicated_changes_job, RC.UNREPLICATED_CHANGES_SQL),
     "enrich_customers": (RC.enrich_customers_job, RC.ENRICH_CUSTOMERS_SQL),
+    "version_timestamp": (L.version_timestamp_job, L.VERSION_TIMESTAMP_SQL),
+    "row_hash": (L.row_hash_job, L.ROW_HASH_SQL),
+    "plain_hash_collisions": (L.plain_hash_collisions_job, L.PLAIN_HASH_COLLISIONS_SQL),
+    "replayed_rows": (L.replayed_rows_job, L.REPLAYED_ROWS_SQL),
+    "late_arrivals": (L.late_arrivals_job, L.LATE_ARRIVALS_SQL),
+    "daily_change_volume": (L.daily_change_volume_job, L.DAILY_CHANGE_VOLUME_SQL),
+    "busiest_keys": (L.busiest_keys_job, L.BUSIEST_KEYS_SQL),
+    "conform_landing_customers": (L.conform_landing_customers_job, L.CONFORM_LANDING_CUSTOMERS_SQL),
+    "extract_incremental": (L.extract_incremental_job, L.EXTRACT_INCREMENTAL_SQL),
+    "discover_tables": (L.discover_tables_job, L.DISCOVER_TABLES_SQL),
+    "landing_columns": (L.landing_columns_job, L.LANDING_COLUMNS_SQL),
 }
 
 

@@ -63,6 +63,14 @@ def ntz_epoch_seconds(c) -> Column:
     return whole + F.date_part(F.lit("SECOND"), c).cast("double")
 
 
+def ntz_epoch_micros(c) -> Column:
+    """Exact microseconds since 1970-01-01 of a ``TIMESTAMP_NTZ`` wall clock (a LONG)."""
+    c = _col(c)
+    whole = (F.unix_date(F.to_date(c)).cast("long") * 86400
+             + F.hour(c).cast("long") * 3600 + F.minute(c).cast("long") * 60)
+    return whole * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def version_time(df: DataFrame, cursor: str) -> Column:
     """Version time of each row from the cursor column, dispatching on its type."""
     dtype = df.schema[cursor].dataType

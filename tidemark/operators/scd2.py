@@ -94,8 +94,13 @@ def unversioned_rows(landing: DataFrame, cursor: str | None = "updated_at",
     return split_unversioned(landing, cursor, ingest_col)[1]
 
 
-def _normalised_rows(landing: DataFrame, delete_flag: str | None, cursor: str | None,
-                     ingest_col: str, lineage: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def normalised_versions(landing: DataFrame, delete_flag: str | None, cursor: str | None,
+                        ingest_col: str, lineage: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Versioned rows as history compares them: data columns with a normalised flag.
+
+    Returns the rows (data columns, ``_tm_vts``, ``_tm_first_ingest``) and the
+    history data column names.
+    """
     data = data_columns(landing, lineage)
     flag = resolve(landing, delete_flag)
     flag_expr = soft_delete_flag(landing, flag)
@@ -142,7 +147,7 @@ def scd2_history(landing: DataFrame, keys: Sequence[str] | None = None,
     is the identity, so every distinct row is its own one-version chain.
     ``tie_breakers`` are ordered right after the first ingestion time.
     """
-    rows, hist_data = _normalised_rows(landing, delete_flag, cursor, ingest_col, lineage)
+    rows, hist_data = normalised_versions(landing, delete_flag, cursor, ingest_col, lineage)
     if keys is None:
         keys = [hist_data[0]]
     keys = [resolve(landing, k) or k for k in keys]
