@@ -8,6 +8,7 @@ from tidemark.plans import history as H
 from tidemark.plans import history_checks as HC
 from tidemark.plans import landing as L
 from tidemark.plans import reconcile as RC
+from tidemark.plans import replicate as REP
 
 CASES = {
     "check_one_current": (HC.check_one_current_job, HC.CHECK_ONE_CURRENT_SQL),
@@ -51,6 +52,10 @@ CASES = {
     "extract_incremental": (L.extract_incremental_job, L.EXTRACT_INCREMENTAL_SQL),
     "discover_tables": (L.discover_tables_job, L.DISCOVER_TABLES_SQL),
     "landing_columns": (L.landing_columns_job, L.LANDING_COLUMNS_SQL),
+    "replicate_snapshots": (REP.replicate_snapshots_job, REP.REPLICATE_SNAPSHOTS_SQL),
+    "replicate_cdc": (REP.replicate_cdc_job, REP.REPLICATE_CDC_SQL),
+    "replicate_scd2": (REP.replicate_scd2_job, REP.REPLICATE_SCD2_SQL),
+    "high_watermarks": (REP.high_watermarks_job, REP.HIGH_WATERMARKS_SQL),
 }
 
 
