@@ -226,3 +226,30 @@ def history_by_ingest_time(landing: DataFrame, keys: Sequence[str] | None = None
                       F.coalesce(F.col(f"_tm_next_{_VTS}"), open_end()).alias("effective_to"),
                       F.col(IS_LAST).alias("is_current"),
                       F.col(SEQ).cast("int").alias("version"))
+
+
+def refresh_history(history: DataFrame, landing: DataFrame, batch: DataFrame,
+                    keys: Sequence[str], cursor: str | None = "updated_at",
+                    delete_flag: str | None = "is_deleted", ingest_col: str = "ingested_at",
+                    lineage: Sequence[str] = LINEAGE_COLUMNS, hot_rows: int | None = None) -> DataFrame:
+    """Fold a landed batch into an existing history; equals a full rebuild of ``landing``.
+
+    ``landing`` is the whole log after the batch landed.  Keys the batch does
+    not touch keep their history rows; every touched key is rebuilt from all
+    of its landed rows, so late rows, replays and tombstones land in the right
+    place and versions are renumbered.  The touched-key set is joined without
+    a hint: adaptive execution broadcasts it when small and otherwise uses a
+    shuffle join with skew splitting.
+    """
+    keys = list(keys)
+    touched = batch.select(*keys).distinct()
+    kept = history.join(touched, keys, "left_anti")
+    rebuilt = scd2_history(landing.join(touched, keys, "left_semi"), keys, cursor, delete_flag,
+                           ingest_col, lineage=lineage, hot_rows=hot_rows)
+    return kept.unionByName(rebuilt.select(*history.columns))
+
+
+def empty_history(landing: DataFrame, delete_flag: str | None = "is_deleted",
+                  lineage: Sequence[str] = LINEAGE_COLUMNS) -> DataFrame:
+    """A history with no rows and the schema ``scd2_history`` gives for ``landing``."""
+    return scd2_history(landing.limit(0), None, delete_flag=delete_flag, lineage=lineage)

@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.scd2 import (history_by_ingest_time, scd2_current, scd2_history,
-                                     latest_versions, unversioned_rows)
+from tidemark.operators.scd2 import (empty_history, history_by_ingest_time, latest_versions,
+                                     refresh_history, scd2_current, scd2_history, unversioned_rows)
 from tidemark.plans.oracle_sql import customer_history_sql, order_history_sql
 from tidemark.session import fresh_dir
-from tidemark.sources.tables import read_table, write_table
+from tidemark.sources.tables import committed_versions, read_table, write_table, write_version
 
 CUSTOMER_HISTORY_SQL = customer_history_sql()
 CUSTOMER_CURRENT_SQL = (
@@ -102,3 +102,26 @@ def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order history as a DataFrame, without writing it (for derived reports)."""
     return scd2_history(read_table(spark, tables_dir, "landing_orders"), ["order_id"],
                         delete_flag=None)
+
+
+def refresh_history_tables(landing: DataFrame, batch: DataFrame, history_root: str, current_root: str,
+                           version: int, keys: Sequence[str], cursor: str | None = "updated_at",
+                           delete_flag: str | None = "is_deleted") -> str:
+    """Write history version ``version`` by folding ``batch`` into the newest earlier version.
+
+    The previous version is the highest committed one below ``version`` (an
+    empty history when there is none), so re-running a failed or finished
+    refresh of the same version reads the same input and overwrites only its
+    own folder.  The current table is written as the same version.  Returns
+    the new history path.
+    """
+    spark = landing.sparkSession
+    earlier = [v for v in committed_versions(spark, history_root) if v < version]
+    if earlier:
+        previous = spark.read.parquet(f"{history_root.rstrip('/')}/v={earlier[-1]}")
+    else:
+        previous = empty_history(landing, delete_flag)
+    refreshed = refresh_history(previous, landing, batch, keys, cursor, delete_flag)
+    path = write_version(refreshed, history_root, version)
+    write_version(scd2_current(spark.read.parquet(path)), current_root, version)
+    return path

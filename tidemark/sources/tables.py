@@ -63,3 +63,14 @@ def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/v={versions[-1]}")
+
+
+def append_with_new_columns(batch: DataFrame, target: str) -> DataFrame:
+    """Append a batch that may carry columns the table lacks; return the table read back.
+
+    Parquet files keep their own schemas, so the append writes only the new
+    files; reading with schema merging gives earlier rows NULL in the added
+    columns and no row is rewritten.
+    """
+    batch.write.mode("append").parquet(target)
+    return batch.sparkSession.read.option("mergeSchema", "true").parquet(target)
