@@ -47,20 +47,24 @@ def asof_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time_
              .select(*keys, F.col(start_col).alias("_tm_t"), F.lit(0).alias("_tm_side"),
                      F.lit(None).cast(probe.schema["_tm_row"].dataType).alias("_tm_row"),
                      F.struct(*value_cols, F.col(end_col).alias("_tm_end")).alias("_tm_ver")))
-    parts = split_hot_keys(probe.unionByName(build), keys, "_tm_t", hot_rows)
+    parts, has_hot = split_hot_keys(probe.unionByName(build), keys, "_tm_t", hot_rows)
     order = [F.col("_tm_t").asc(), F.col("_tm_side").asc()]
     w = Window.partitionBy(*keys, SUB).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = parts.withColumn("_tm_seen", F.last("_tm_ver", ignorenulls=True).over(w))
 
-    # Per hot (key, sub-range): the last version inside it; each sub-range then
-    # carries the last version of the sub-ranges before it.
-    sw = Window.partitionBy(*keys).orderBy(SUB).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (parts.filter(F.col(HOT)).groupBy(*keys, SUB)
-             .agg(F.max_by("_tm_ver", F.when(F.col("_tm_side") == 0,
-                                             F.struct("_tm_t"))).alias("_tm_lastver"))
-             .select(*keys, SUB, F.last("_tm_lastver", ignorenulls=True).over(sw).alias("_tm_carry")))
-    probes = local.filter(F.col("_tm_side") == 1).join(carry, [*keys, SUB], "left")
-    seen = F.coalesce(F.col("_tm_seen"), F.col("_tm_carry"))
+    probes = local.filter(F.col("_tm_side") == 1)
+    if has_hot:
+        # Per hot (key, sub-range): the last version inside it; each sub-range
+        # then carries the last version of the sub-ranges before it.
+        sw = Window.partitionBy(*keys).orderBy(SUB).rowsBetween(Window.unboundedPreceding, -1)
+        carry = (parts.filter(F.col(HOT)).groupBy(*keys, SUB)
+                 .agg(F.max_by("_tm_ver", F.when(F.col("_tm_side") == 0,
+                                                 F.struct("_tm_t"))).alias("_tm_lastver"))
+                 .select(*keys, SUB, F.last("_tm_lastver", ignorenulls=True).over(sw).alias("_tm_carry")))
+        probes = probes.join(carry, [*keys, SUB], "left")
+        seen = F.coalesce(F.col("_tm_seen"), F.col("_tm_carry"))
+    else:
+        seen = F.col("_tm_seen")
     ver = F.when(F.col("_tm_t") < seen.getField("_tm_end"), seen)
     matched = probes.select(*[F.col("_tm_row").getField(c).alias(c) for c in row_cols],
                             *[ver.getField(c).alias(f"{prefix}{c}") for c in value_cols])

@@ -62,11 +62,10 @@ def check_open_ended(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_no_gaps(history: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> DataFrame:
     """Adjacent versions (in version order) where the end differs from the next start."""
-    parts = split_hot_keys(history.select(*keys, "version", "effective_from", "effective_to"),
-                           keys, "version", hot_rows)
-    order = [F.col("version").asc_nulls_first(), F.col("effective_from").asc_nulls_first(),
-             F.col("effective_to").asc_nulls_first()]
-    seq = sequence_within_key(parts, keys, order, next_cols=["effective_from"])
+    parts, has_hot = split_hot_keys(history.select(*keys, "version", "effective_from", "effective_to"),
+                                    keys, "version", hot_rows)
+    order = ["version", "effective_from", "effective_to"]
+    seq = sequence_within_key(parts, keys, order, next_cols=["effective_from"], has_hot=has_hot)
     return (seq.filter(~F.col("_tm_is_last")
                        & ~F.col("effective_to").eqNullSafe(F.col("_tm_next_effective_from")))
             .select(*keys, "version", "effective_to",

@@ -59,15 +59,19 @@ def late_arrivals(rows: DataFrame, keys: Sequence[str], time_col: str, ingest_co
     """
     keys = list(keys)
     base = rows.filter(F.col(time_col).isNotNull() & F.col(ingest_col).isNotNull())
-    parts = split_hot_keys(base.withColumn("_tm_im", ntz_epoch_micros(ingest_col)), keys, ingest_col, hot_rows)
+    parts, has_hot = split_hot_keys(base.withColumn("_tm_im", ntz_epoch_micros(ingest_col)), keys,
+                                    ingest_col, hot_rows)
     w = (Window.partitionBy(*keys, SUB).orderBy("_tm_im")
          .rangeBetween(Window.unboundedPreceding, -1))
     local = parts.withColumn("_tm_local", F.max(time_col).over(w))
-    sw = Window.partitionBy(*keys).orderBy(SUB).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (parts.filter(F.col(HOT)).groupBy(*keys, SUB).agg(F.max(time_col).alias("_tm_m"))
-             .select(*keys, SUB, F.max("_tm_m").over(sw).alias("_tm_carry")))
-    out = local.join(carry, [*keys, SUB], "left")
-    newest = F.greatest(F.col("_tm_local"), F.col("_tm_carry"))
+    if has_hot:
+        sw = Window.partitionBy(*keys).orderBy(SUB).rowsBetween(Window.unboundedPreceding, -1)
+        carry = (parts.filter(F.col(HOT)).groupBy(*keys, SUB).agg(F.max(time_col).alias("_tm_m"))
+                 .select(*keys, SUB, F.max("_tm_m").over(sw).alias("_tm_carry")))
+        out = local.join(carry, [*keys, SUB], "left")
+        newest = F.greatest(F.col("_tm_local"), F.col("_tm_carry"))
+    else:
+        out, newest = local, F.col("_tm_local")
     return (out.withColumn("newest_before", newest)
             .filter(F.col(time_col) < F.col("newest_before"))
             .select(*keys, F.col(time_col).alias("version_ts"), F.col(ingest_col).alias("ingested_at"),

@@ -155,14 +155,12 @@ def scd2_history(landing: DataFrame, keys: Sequence[str] | None = None,
         rows = rows.withColumn("_tm_rowkey", F.md5(strict_row_text(hist_data)))
         keys = ["_tm_rowkey"]
     by_cursor = resolve(landing, cursor) is not None
-    parts = split_hot_keys(rows, keys, _VTS, hot_rows)
+    parts, has_hot = split_hot_keys(rows, keys, _VTS, hot_rows)
     deduped = dedup_versions(parts, [*hist_data, *([k for k in keys if k not in hist_data])],
                              by_cursor)
-    rest = [c for c in hist_data if c not in keys]
-    order = [F.col(_VTS).asc(), F.col(_ING).asc_nulls_first(),
-             *[F.col(t).asc_nulls_first() for t in tie_breakers],
-             *[F.col(c).asc_nulls_first() for c in rest]]
-    seq = sequence_within_key(deduped, keys, order, next_cols=[_VTS])
+    rest = [c for c in hist_data if c not in keys and c not in tie_breakers]
+    order = [_VTS, _ING, *tie_breakers, *rest]
+    seq = sequence_within_key(deduped, keys, order, next_cols=[_VTS], has_hot=has_hot)
     return _finish(seq, hist_data)
 
 
@@ -182,7 +180,7 @@ def latest_versions(history: DataFrame) -> DataFrame:
     return history.filter(F.col("is_current")).select(*keep)
 
 
-def consecutive_changes(rows: DataFrame, keys: Sequence[str], order_cols: Sequence,
+def consecutive_changes(rows: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                         compare_cols: Sequence[str], split_col: str,
                         hot_rows: int | None = None) -> DataFrame:
     """Rows whose ``compare_cols`` differ from the previous row of the same key.
@@ -193,13 +191,14 @@ def consecutive_changes(rows: DataFrame, keys: Sequence[str], order_cols: Sequen
     (key, sub-range) partitioning, so only one shuffle of the rows happens.
     """
     keys = list(keys)
-    parts = split_hot_keys(rows.withColumn("_tm_state", strict_row_text(compare_cols)),
-                           keys, split_col, hot_rows)
-    first = sequence_within_key(parts, keys, order_cols, prev_cols=["_tm_state"])
+    parts, has_hot = split_hot_keys(rows.withColumn("_tm_state", strict_row_text(compare_cols)),
+                                    keys, split_col, hot_rows)
+    first = sequence_within_key(parts, keys, order_cols, prev_cols=["_tm_state"], has_hot=has_hot)
     kept = (first.filter(~F.col("_tm_prev__tm_state").eqNullSafe(F.col("_tm_state"))
                          | F.col("_tm_is_first"))
             .drop(SEQ, IS_LAST, "_tm_is_first", "_tm_prev__tm_state"))
-    return sequence_within_key(kept, keys, order_cols, next_cols=[split_col]).drop("_tm_state")
+    return sequence_within_key(kept, keys, order_cols, next_cols=[split_col],
+                               has_hot=has_hot).drop("_tm_state")
 
 
 def history_by_ingest_time(landing: DataFrame, keys: Sequence[str] | None = None,
@@ -218,8 +217,7 @@ def history_by_ingest_time(landing: DataFrame, keys: Sequence[str] | None = None
     ing = resolve(landing, ingest_col)
     rows = landing.filter(F.col(ing).isNotNull()).select(*data, F.col(ing).alias(_VTS))
     rest = [c for c in data if c not in keys and c not in then_by]
-    order = [F.col(_VTS).asc(), *[F.col(c).asc_nulls_first() for c in then_by],
-             *[F.col(c).asc_nulls_first() for c in rest]]
+    order = [_VTS, *then_by, *rest]
     seq = consecutive_changes(rows, keys, order, data, _VTS, hot_rows)
     return seq.select(*data,
                       F.col(_VTS).alias("effective_from"),

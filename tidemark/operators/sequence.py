@@ -61,13 +61,14 @@ def hot_key_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("tidemark.skew.hotKeyRows", str(DEFAULT_HOT_ROWS)))
 
 
-def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
-                   hot_rows: int | None = None, max_hot_keys: int = 10_000,
-                   max_subranges: int = 4_096) -> DataFrame:
-    """Add a sub-range column and hash-partition on (keys, sub-range).
-
-    Keys with more than ``hot_rows`` rows get ``ceil(rows / hot_rows)``
-    equal-width sub-ranges of ``order_col``; all others get sub-range 0.
+def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
+                  hot_rows: int | None = None, max_hot_keys: int = 10_000,
+                  max_subranges: int = 4_096) -> DataFrame | None:
+    """The hot keys with their ordering range and sub-range count, or None when there are none.
+
+    Counting is a partial aggregate (one row per key and task crosses the
+    shuffle); only the emptiness check reaches the driver, and the returned
+    table is bounded by ``max_hot_keys`` rows.
     """
     keys = list(keys)
     hot_rows = hot_rows or hot_key_rows(df)
@@ -82,6 +83,25 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
                    F.least(F.ceil(F.col("_tm_rows") / F.lit(hot_rows)),
                            F.lit(max_subranges)).cast("double").alias("_tm_n"),
                    F.lit(True).alias(HOT)))
+    return None if hot.isEmpty() else hot
+
+
+def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
+                   hot_rows: int | None = None, max_hot_keys: int = 10_000,
+                   max_subranges: int = 4_096) -> tuple[DataFrame, bool]:
+    """Add sub-range and hot-key columns and hash-partition on (keys, sub-range).
+
+    Keys with more than ``hot_rows`` rows get ``ceil(rows / hot_rows)``
+    equal-width sub-ranges of ``order_col``; all others get sub-range 0.
+    Returns the rows and whether any key was hot; with no hot key the plan has
+    no join and the sequencing needs no summary.
+    """
+    keys = list(keys)
+    hot = find_hot_keys(df, keys, order_col, hot_rows, max_hot_keys, max_subranges)
+    if hot is None:
+        return (df.withColumn(SUB, F.lit(0)).withColumn(HOT, F.lit(False))
+                .repartition(*keys, SUB)), False
+    pos = _position(df, order_col)
     # The hot-key table has at most max_hot_keys rows, so broadcasting it is bounded.
     joined = df.join(F.broadcast(hot), keys, "left")
     width = F.col("_tm_hi") - F.col("_tm_lo") + F.lit(1.0)
@@ -91,57 +111,72 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
             .withColumn(SUB, F.coalesce(sub, F.lit(0)).cast("int"))
             .withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
             .drop("_tm_lo", "_tm_hi", "_tm_n")
-            .repartition(*keys, SUB))
+            .repartition(*keys, SUB)), True
 
 
-def sequence_within_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence,
+def sequence_within_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                         next_cols: Sequence[str] = (), prev_cols: Sequence[str] = (),
+                        has_hot: bool = True,
                         next_prefix: str = "_tm_next_",
                         prev_prefix: str = "_tm_prev_") -> DataFrame:
     """Number each key's rows 1..n in ``order_cols`` order and attach neighbours.
 
     ``df`` must come from :func:`split_hot_keys` (directly or through
-    operations that keep its partitioning).  Adds ``_tm_seq`` (1..n per key),
-    ``_tm_is_first``, ``_tm_is_last`` and, for every column ``c`` in
-    ``next_cols`` / ``prev_cols``, the next / previous row's value as
-    ``<prefix><c>`` (NULL at the ends of a key).
+    operations that keep its partitioning, such as a grouping that includes
+    the keys and the sub-range).  ``order_cols`` are column names sorted
+    ascending with NULLs first and must give a total order.  Adds ``_tm_seq``
+    (1..n per key), ``_tm_is_first``, ``_tm_is_last`` and, for every column
+    ``c`` in ``next_cols`` / ``prev_cols``, the next / previous row's value as
+    ``<prefix><c>`` (NULL at the ends of a key).  With ``has_hot`` false no key
+    was split and no summary is built.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys, SUB).orderBy(*order_cols)
-    local = (df.withColumn("_tm_rn", F.row_number().over(w))
-             .withColumn("_tm_has_next", F.lead(F.lit(1)).over(w).isNotNull()))
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    w = Window.partitionBy(*keys, SUB).orderBy(*order)
+    out = (df.withColumn("_tm_rn", F.row_number().over(w))
+           .withColumn("_tm_has_next", F.lead(F.lit(1)).over(w).isNotNull()))
     for c in next_cols:
-        local = local.withColumn(f"_tm_ln_{c}", F.lead(c).over(w))
+        out = out.withColumn(f"_tm_ln_{c}", F.lead(c).over(w))
     for c in prev_cols:
-        local = local.withColumn(f"_tm_lp_{c}", F.lag(c).over(w))
-
-    aggs = [F.max("_tm_rn").alias("_tm_cnt")]
-    if next_cols:
-        aggs.append(F.min_by(F.struct(*next_cols), F.col("_tm_rn")).alias("_tm_first"))
-    if prev_cols:
-        aggs.append(F.max_by(F.struct(*prev_cols), F.col("_tm_rn")).alias("_tm_last"))
-    sw = Window.partitionBy(*keys).orderBy(SUB)
-    summary = (local.filter(F.col(HOT)).groupBy(*keys, SUB).agg(*aggs)
-               .select(*keys, SUB,
-                       F.coalesce(F.sum("_tm_cnt").over(
-                           sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_tm_off"),
-                       F.lead(SUB).over(sw).isNull().alias("_tm_last_sub"),
-                       F.lag(SUB).over(sw).isNull().alias("_tm_first_sub"),
-                       *([F.lead("_tm_first").over(sw).alias("_tm_nfirst")] if next_cols else []),
-                       *([F.lag("_tm_last").over(sw).alias("_tm_plast")] if prev_cols else [])))
-
-    out = local.join(summary, [*keys, SUB], "left")
-    out = (out.withColumn(SEQ, (F.col("_tm_rn") + F.coalesce(F.col("_tm_off"), F.lit(0))).cast("long"))
-           .withColumn(IS_FIRST, (F.col("_tm_rn") == 1) & F.coalesce(F.col("_tm_first_sub"), F.lit(True)))
-           .withColumn(IS_LAST, ~F.col("_tm_has_next") & F.coalesce(F.col("_tm_last_sub"), F.lit(True))))
+        out = out.withColumn(f"_tm_lp_{c}", F.lag(c).over(w))
+
+    if has_hot:
+        # Hot rows only: count, first and last row of every (key, sub-range),
+        # as min and max of a struct led by the ordering columns.
+        aggs = [F.count(F.lit(1)).alias("_tm_cnt")]
+        if next_cols:
+            aggs.append(F.min(F.struct(*[F.col(c) for c in order_cols],
+                                       F.struct(*next_cols).alias("_tm_v"))).getField("_tm_v").alias("_tm_first"))
+        if prev_cols:
+            aggs.append(F.max(F.struct(*[F.col(c) for c in order_cols],
+                                       F.struct(*prev_cols).alias("_tm_v"))).getField("_tm_v").alias("_tm_last"))
+        sw = Window.partitionBy(*keys).orderBy(SUB)
+        summary = (df.filter(F.col(HOT)).groupBy(*keys, SUB).agg(*aggs)
+                   .select(*keys, SUB,
+                           F.coalesce(F.sum("_tm_cnt").over(
+                               sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_tm_off"),
+                           F.lead(SUB).over(sw).isNull().alias("_tm_last_sub"),
+                           F.lag(SUB).over(sw).isNull().alias("_tm_first_sub"),
+                           *([F.lead("_tm_first").over(sw).alias("_tm_nfirst")] if next_cols else []),
+                           *([F.lag("_tm_last").over(sw).alias("_tm_plast")] if prev_cols else [])))
+        out = out.join(summary, [*keys, SUB], "left")
+        off = F.coalesce(F.col("_tm_off"), F.lit(0))
+        last_sub = F.coalesce(F.col("_tm_last_sub"), F.lit(True))
+        first_sub = F.coalesce(F.col("_tm_first_sub"), F.lit(True))
+    else:
+        off, last_sub, first_sub = F.lit(0), F.lit(True), F.lit(True)
+
+    out = (out.withColumn(SEQ, (F.col("_tm_rn") + off).cast("long"))
+           .withColumn(IS_FIRST, (F.col("_tm_rn") == 1) & first_sub)
+           .withColumn(IS_LAST, ~F.col("_tm_has_next") & last_sub))
     for c in next_cols:
+        across = F.col("_tm_nfirst").getField(c) if has_hot else F.lit(None)
         out = out.withColumn(f"{next_prefix}{c}",
-                             F.when(F.col("_tm_has_next"), F.col(f"_tm_ln_{c}"))
-                             .otherwise(F.col("_tm_nfirst").getField(c)))
+                             F.when(F.col("_tm_has_next"), F.col(f"_tm_ln_{c}")).otherwise(across))
     for c in prev_cols:
+        across = F.col("_tm_plast").getField(c) if has_hot else F.lit(None)
         out = out.withColumn(f"{prev_prefix}{c}",
-                             F.when(F.col("_tm_rn") > 1, F.col(f"_tm_lp_{c}"))
-                             .otherwise(F.col("_tm_plast").getField(c)))
+                             F.when(F.col("_tm_rn") > 1, F.col(f"_tm_lp_{c}")).otherwise(across))
     helper = ["_tm_rn", "_tm_has_next", "_tm_off", "_tm_last_sub", "_tm_first_sub",
               "_tm_nfirst", "_tm_plast"]
     helper += [f"_tm_ln_{c}" for c in next_cols] + [f"_tm_lp_{c}" for c in prev_cols]

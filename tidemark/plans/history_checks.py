@@ -138,8 +138,7 @@ def customer_state_changes_job(spark: SparkSession, tables_dir: str) -> DataFram
     landing = with_version_time(read_table(spark, tables_dir, "landing_customers"))
     rows = landing.filter(F.col("_tm_vts").isNotNull()).select(
         "customer_id", "industry", "region", F.col("_tm_vts").alias("version_time"), "ingested_at")
-    order = [F.col("version_time").asc(), F.col("ingested_at").asc_nulls_first(),
-             F.col("industry").asc_nulls_first(), F.col("region").asc_nulls_first()]
+    order = ["version_time", "ingested_at", "industry", "region"]
     kept = consecutive_changes(rows, KEY, order, ["industry", "region"], "version_time")
     return kept.select("customer_id", "version_time", "industry", "region",
                        F.col(SEQ).cast("int").alias("state_no"))
