@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import HOT, SUB, split_hot_keys
+from tidemark.operators.sequence import HOT, SUB, split_hot_keys, window_keys
 
 
 def asof_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time_col: str,
@@ -49,7 +49,8 @@ def asof_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time_
                      F.struct(*value_cols, F.col(end_col).alias("_tm_end")).alias("_tm_ver")))
     parts, has_hot = split_hot_keys(probe.unionByName(build), keys, "_tm_t", hot_rows)
     order = [F.col("_tm_t").asc(), F.col("_tm_side").asc()]
-    w = Window.partitionBy(*keys, SUB).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = (Window.partitionBy(*window_keys(keys, has_hot)).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, 0))
     local = parts.withColumn("_tm_seen", F.last("_tm_ver", ignorenulls=True).over(w))
 
     probes = local.filter(F.col("_tm_side") == 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.cursor import ntz_epoch_micros, ntz_epoch_seconds
 from tidemark.functions.hashing import row_fingerprint
 from tidemark.operators.scd2 import data_columns
-from tidemark.operators.sequence import HOT, SUB, split_hot_keys
+from tidemark.operators.sequence import HOT, SUB, split_hot_keys, window_keys
 
 
 def row_hash(df: DataFrame, keep: Sequence[str], cols: Sequence[str] | None = None,
@@ -61,7 +61,7 @@ def late_arrivals(rows: DataFrame, keys: Sequence[str], time_col: str, ingest_co
     base = rows.filter(F.col(time_col).isNotNull() & F.col(ingest_col).isNotNull())
     parts, has_hot = split_hot_keys(base.withColumn("_tm_im", ntz_epoch_micros(ingest_col)), keys,
                                     ingest_col, hot_rows)
-    w = (Window.partitionBy(*keys, SUB).orderBy("_tm_im")
+    w = (Window.partitionBy(*window_keys(keys, has_hot)).orderBy("_tm_im")
          .rangeBetween(Window.unboundedPreceding, -1))
     local = parts.withColumn("_tm_local", F.max(time_col).over(w))
     if has_hot:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.cursor import open_end, soft_delete_flag, version_time
 from tidemark.functions.hashing import strict_row_text
-from tidemark.operators.sequence import (IS_LAST, SEQ, SUB, HOT, sequence_within_key,
+from tidemark.operators.sequence import (IS_LAST, SEQ, sequence_within_key, split_columns,
                                          split_hot_keys)
 
 LINEAGE_COLUMNS = ("source_system", "source_table", "source_schema", "replication_mode",
@@ -121,7 +121,7 @@ def dedup_versions(rows: DataFrame, data_cols: Sequence[str], by_cursor: bool =
     includes the partitioning columns, so it runs without another shuffle and
     with no map-side combine across keys.
     """
-    group = [*data_cols, SUB, HOT] + ([_VTS] if by_cursor else [])
+    group = [*data_cols, *split_columns(rows)] + ([_VTS] if by_cursor else [])
     aggs = [F.min(_ING).alias(_ING)]
     if not by_cursor:
         aggs.append(F.min(_VTS).alias(_VTS))

@@ -93,14 +93,14 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
 
     Keys with more than ``hot_rows`` rows get ``ceil(rows / hot_rows)``
     equal-width sub-ranges of ``order_col``; all others get sub-range 0.
-    Returns the rows and whether any key was hot; with no hot key the plan has
-    no join and the sequencing needs no summary.
+    Returns the rows and whether any key was hot.  With no hot key nothing is
+    added: rows are hash-partitioned on the keys alone, the plan has no join
+    and the sequencing needs no summary.
     """
     keys = list(keys)
     hot = find_hot_keys(df, keys, order_col, hot_rows, max_hot_keys, max_subranges)
     if hot is None:
-        return (df.withColumn(SUB, F.lit(0)).withColumn(HOT, F.lit(False))
-                .repartition(*keys, SUB)), False
+        return df.repartition(*keys), False
     pos = _position(df, order_col)
     # The hot-key table has at most max_hot_keys rows, so broadcasting it is bounded.
     joined = df.join(F.broadcast(hot), keys, "left")
@@ -114,6 +114,16 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
             .repartition(*keys, SUB)), True
 
 
+def split_columns(df: DataFrame) -> list[str]:
+    """The split columns present on ``df`` (none when no key was hot)."""
+    return [c for c in (SUB, HOT) if c in df.columns]
+
+
+def window_keys(keys: Sequence[str], has_hot: bool) -> list[str]:
+    """Partitioning columns of per-key windows after :func:`split_hot_keys`."""
+    return [*keys, SUB] if has_hot else list(keys)
+
+
 def sequence_within_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                         next_cols: Sequence[str] = (), prev_cols: Sequence[str] = (),
                         has_hot: bool = True,
@@ -132,7 +142,7 @@ def sequence_within_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence
     """
     keys = list(keys)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    w = Window.partitionBy(*keys, SUB).orderBy(*order)
+    w = Window.partitionBy(*window_keys(keys, has_hot)).orderBy(*order)
     out = (df.withColumn("_tm_rn", F.row_number().over(w))
            .withColumn("_tm_has_next", F.lead(F.lit(1)).over(w).isNotNull()))
     for c in next_cols:
