@@ -56,6 +56,12 @@ CASES = {
     "replicate_cdc": (REP.replicate_cdc_job, REP.REPLICATE_CDC_SQL),
     "replicate_scd2": (REP.replicate_scd2_job, REP.REPLICATE_SCD2_SQL),
     "high_watermarks": (REP.high_watermarks_job, REP.HIGH_WATERMARKS_SQL),
+    "unversioned_rows": (H.customer_rejects_job, H.UNVERSIONED_ROWS_SQL),
+    "history_by_ingest_time": (H.order_history_by_ingest_job, H.HISTORY_BY_INGEST_TIME_SQL),
+    "one_row_per_key": (HC.one_row_per_key_job, HC.ONE_ROW_PER_KEY_SQL),
+    "extract_pages": (L.extract_pages_job, L.EXTRACT_PAGES_SQL),
+    "replicate_schema": (REP.replicate_schema_job, REP.REPLICATE_SCHEMA_SQL),
+    "create_landing_tables": (REP.create_landing_tables_job, REP.CREATE_LANDING_TABLES_SQL),
 }
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.scd2 import (empty_history, history_by_ingest_time, latest_versions,
                                      refresh_history, scd2_current, scd2_history, unversioned_rows)
-from tidemark.plans.oracle_sql import customer_history_sql, order_history_sql
+from tidemark.plans.oracle_sql import (ORDER_DATA, customer_history_sql, order_history_sql,
+                                       version_time_sql)
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import committed_versions, read_table, write_table, write_version
 
@@ -25,6 +26,21 @@ CUSTOMER_CURRENT_SQL = (
     "SELECT customer_id, company_name, industry, annual_revenue, employee_count, region, "
     f"created_at, updated_at FROM ({CUSTOMER_HISTORY_SQL}) h WHERE is_current AND NOT is_deleted")
 ORDER_HISTORY_SQL = order_history_sql()
+UNVERSIONED_ROWS_SQL = (f"SELECT * FROM landing_customers WHERE ({version_time_sql('updated_at')}) IS NULL")
+_ORDER_REST = ", ".join(f"{c} NULLS FIRST" for c in ORDER_DATA if c not in ("order_id", "updated_at"))
+HISTORY_BY_INGEST_TIME_SQL = f"""
+WITH r AS (
+  SELECT {", ".join(ORDER_DATA)}, ingested_at AS t,
+         lag(struct_pack({", ".join(ORDER_DATA)})) OVER w AS prev, row_number() OVER w AS rn
+  FROM landing_orders WHERE ingested_at IS NOT NULL
+  WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at, updated_at NULLS FIRST, {_ORDER_REST})),
+k AS (SELECT * FROM r WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack({", ".join(ORDER_DATA)})),
+s AS (SELECT *, row_number() OVER v AS version, lead(t) OVER v AS nxt FROM k
+      WINDOW v AS (PARTITION BY order_id ORDER BY rn))
+SELECT {", ".join(ORDER_DATA)}, t AS effective_from,
+       coalesce(nxt, TIMESTAMP '9999-12-31 00:00:00') AS effective_to, nxt IS NULL AS is_current,
+       CAST(version AS INTEGER) AS version
+FROM s"""
 ORDER_CURRENT_SQL = (
     "SELECT order_id, customer_id, product_name, quantity, unit_price, total_amount, "
     f"order_status, order_date, updated_at FROM ({ORDER_HISTORY_SQL}) h WHERE is_current")

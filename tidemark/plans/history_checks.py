@@ -269,3 +269,12 @@ o AS (
 SELECT customer_id, version_time, industry, region,
        CAST(row_number() OVER (PARTITION BY customer_id ORDER BY rn) AS INT) AS state_no
 FROM o WHERE rn = 1 OR pi IS DISTINCT FROM industry OR pr IS DISTINCT FROM region"""
+
+_LANDING_COLS = ["customer_id", "company_name", "industry", "annual_revenue", "employee_count", "region",
+                 "created_at", "updated_at", "is_deleted", "source_system", "source_table",
+                 "source_schema", "replication_mode"]
+ONE_ROW_PER_KEY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at DESC NULLS LAST,
+           {", ".join(f"{c} DESC NULLS LAST" for c in _LANDING_COLS[1:])}) AS rn
+  FROM landing_customers) WHERE rn = 1"""

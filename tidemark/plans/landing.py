@@ -272,3 +272,10 @@ l AS (SELECT * FROM (VALUES ('source_system', 'STRING', 1), ('source_table', 'ST
 SELECT * FROM n
 UNION ALL
 SELECT k.table_schema, k.table_name, l.column_name, l.spark_type, CAST(k.m + l.i AS INT) FROM k, l"""
+
+EXTRACT_PAGES_SQL = f"""
+SELECT order_id, CAST((row_number() OVER (ORDER BY updated_at, order_id) - 1) // {PAGE_SIZE} + 1 AS INT) AS page
+FROM src_orders WHERE updated_at IS NOT NULL
+UNION ALL
+SELECT order_id, CAST(ceil((SELECT count(updated_at) FROM src_orders) / {PAGE_SIZE}) + 1 AS INT)
+FROM src_orders WHERE updated_at IS NULL"""

@@ -334,3 +334,21 @@ FROM ({history}) GROUP BY customer_id"""
 
 
 REPLICATE_SCD2_SQL = _replicate_scd2_sql()
+
+REPLICATE_SCHEMA_SQL = """
+SELECT table_name,
+       CASE WHEN table_name IN ('customers', 'orders', 'products') THEN 'ok' ELSE 'failed' END AS status,
+       CASE table_name WHEN 'customers' THEN (SELECT count(*) FROM src_customers)
+                       WHEN 'orders' THEN (SELECT count(*) FROM src_orders)
+                       WHEN 'products' THEN (SELECT count(*) FROM src_products) ELSE 0 END AS rows_landed
+FROM (SELECT DISTINCT table_name FROM catalog_tables
+      WHERE table_type = 'BASE TABLE' AND table_schema LIKE 'sales')"""
+
+
+def _create_landing_tables_sql() -> str:
+    from tidemark.plans.landing import LANDING_COLUMNS_SQL
+    return (f"SELECT table_name, CAST(count(*) AS INT) AS column_count, true AS created "
+            f"FROM ({LANDING_COLUMNS_SQL}) GROUP BY table_name")
+
+
+CREATE_LANDING_TABLES_SQL = _create_landing_tables_sql()
