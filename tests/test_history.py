@@ -173,4 +173,4 @@ def test_replay_check_reports_a_changed_history(spark, tables):
     assert check_replay_idempotent(h, h).count() == 0
     broken = h.withColumn("is_current", F.when(F.col("version") == 1, True).otherwise(F.col("is_current")))
     got = {r.metric for r in check_replay_idempotent(h, broken).collect()}
-    assert got == {"current_versions", "differing_rows"} or got >= {"current_versions", "differing_rows"}
+    assert {"current_versions", "differing_rows"} <= got and "total_versions" not in got

@@ -67,8 +67,9 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
     """The hot keys with their ordering range and sub-range count, or None when there are none.
 
     Counting is a partial aggregate (one row per key and task crosses the
-    shuffle); only the emptiness check reaches the driver, and the returned
-    table is bounded by ``max_hot_keys`` rows.
+    shuffle).  The hot keys themselves, at most ``max_hot_keys`` rows, are
+    brought to the driver once and returned as a small local table, so the
+    count is not recomputed when the table is broadcast.
     """
     keys = list(keys)
     hot_rows = hot_rows or hot_key_rows(df)
@@ -83,7 +84,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
                    F.least(F.ceil(F.col("_tm_rows") / F.lit(hot_rows)),
                            F.lit(max_subranges)).cast("double").alias("_tm_n"),
                    F.lit(True).alias(HOT)))
-    return None if hot.isEmpty() else hot
+    rows = hot.collect()
+    return df.sparkSession.createDataFrame(rows, hot.schema) if rows else None
 
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
