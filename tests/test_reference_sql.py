@@ -62,6 +62,9 @@ CASES = {
     "extract_pages": (L.extract_pages_job, L.EXTRACT_PAGES_SQL),
     "replicate_schema": (REP.replicate_schema_job, REP.REPLICATE_SCHEMA_SQL),
     "create_landing_tables": (REP.create_landing_tables_job, REP.CREATE_LANDING_TABLES_SQL),
+    "order_status_changes": (HC.order_status_changes_job, HC.ORDER_STATUS_CHANGES_SQL),
+    "version_count_histogram": (HC.version_count_histogram_job, HC.VERSION_COUNT_HISTOGRAM_SQL),
+    "current_key_overlap": (RC.current_key_overlap_job, RC.CURRENT_KEY_OVERLAP_SQL),
 }
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators.scd2 import (empty_history, history_by_ingest_time, latest_versions,
                                      refresh_history, scd2_current, scd2_history, unversioned_rows)

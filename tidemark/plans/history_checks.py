@@ -278,3 +278,36 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at DESC NULLS LAST,
            {", ".join(f"{c} DESC NULLS LAST" for c in _LANDING_COLS[1:])}) AS rn
   FROM landing_customers) WHERE rn = 1"""
+
+
+def order_status_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status transitions per order from the order log, consecutive repeats dropped."""
+    landing = read_table(spark, tables_dir, "landing_orders").filter(F.col("updated_at").isNotNull())
+    rows = landing.select("order_id", F.col("updated_at").alias("version_time"), "ingested_at",
+                          "order_status")
+    kept = consecutive_changes(rows, ["order_id"], ["version_time", "ingested_at", "order_status"],
+                               ["order_status"], "version_time")
+    return kept.select("order_id", "version_time", "order_status", F.col(SEQ).cast("int").alias("change_no"))
+
+
+def version_count_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers have each number of history versions: the shape of the change stream."""
+    per_key = customer_history(spark, tables_dir).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("versions"))
+    return per_key.groupBy("versions").agg(F.count(F.lit(1)).alias("customers"))
+
+
+ORDER_STATUS_CHANGES_SQL = """
+WITH o AS (
+  SELECT order_id, updated_at AS version_time, order_status,
+         lag(order_status) OVER w AS prev, row_number() OVER w AS rn
+  FROM landing_orders WHERE updated_at IS NOT NULL
+  WINDOW w AS (PARTITION BY order_id ORDER BY updated_at, ingested_at NULLS FIRST, order_status NULLS FIRST))
+SELECT order_id, version_time, order_status,
+       CAST(row_number() OVER (PARTITION BY order_id ORDER BY rn) AS INT) AS change_no
+FROM o WHERE rn = 1 OR prev IS DISTINCT FROM order_status"""
+
+VERSION_COUNT_HISTOGRAM_SQL = f"""
+SELECT versions, count(*) AS customers FROM (
+  SELECT customer_id, count(*) AS versions FROM ({CUSTOMER_HISTORY_SQL}) GROUP BY customer_id)
+GROUP BY versions"""

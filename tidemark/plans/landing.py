@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.cursor import parse_text_cursor, soft_delete_flag
 from tidemark.operators import landing_monitor as M
-from tidemark.operators.scd2 import normalised_versions, history_data_columns, with_version_time
+from tidemark.operators.scd2 import normalised_versions, with_version_time
 from tidemark.plans.oracle_sql import CUSTOMER_DATA, flag_sql, version_time_sql
 from tidemark.session import fresh_dir
 from tidemark.sources import catalog as CAT

@@ -252,3 +252,22 @@ def _reconcile_sql() -> str:
 
 
 RECONCILE_CUSTOMERS_SQL = _reconcile_sql()
+
+
+def current_key_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key overlap of the current table built from the landing log against the active source."""
+    from tidemark.operators.scd2 import scd2_current
+    from tidemark.plans.history import customer_history
+    return RC.key_overlap(_active(spark, tables_dir), scd2_current(customer_history(spark, tables_dir)), KEY)
+
+
+def _current_key_overlap_sql() -> str:
+    from tidemark.plans.history import CUSTOMER_CURRENT_SQL
+    return f"""
+WITH s AS (SELECT DISTINCT customer_id FROM {_ACTIVE}), t AS (SELECT DISTINCT customer_id FROM ({CUSTOMER_CURRENT_SQL}))
+SELECT 'common' AS category, (SELECT count(*) FROM s JOIN t USING (customer_id)) AS key_count
+UNION ALL SELECT 'source_only', (SELECT count(*) FROM s WHERE customer_id NOT IN (SELECT customer_id FROM t))
+UNION ALL SELECT 'target_only', (SELECT count(*) FROM t WHERE customer_id NOT IN (SELECT customer_id FROM s))"""
+
+
+CURRENT_KEY_OVERLAP_SQL = _current_key_overlap_sql()

@@ -24,7 +24,7 @@ from tidemark.plans.oracle_sql import version_time_sql
 from tidemark.session import fresh_dir
 from tidemark.sources import catalog as CAT
 from tidemark.sources.extract import extract_incremental
-from tidemark.sources.tables import path_exists, read_table, write_table
+from tidemark.sources.tables import path_exists, read_table
 
 SYSTEM = "SRC_ERP"
 SCHEMA = "sales"
