@@ -38,6 +38,8 @@ HISTORY_COLUMNS = ("is_deleted", "effective_from", "effective_to", "is_current",
 
 _VTS = "_tm_vts"
 _ING = "_tm_first_ingest"
+# Bookkeeping column of stored history state: the first ingestion of each version.
+FIRST_INGEST = "first_ingested_at"
 
 
 def resolve(df: DataFrame, name: str | None) -> str | None:
@@ -128,24 +130,41 @@ def dedup_versions(rows: DataFrame, data_cols: Sequence[str], by_cursor: bool =
     return rows.groupBy(*group).agg(*aggs)
 
 
-def _finish(seq: DataFrame, hist_data: Sequence[str]) -> DataFrame:
+def _finish(seq: DataFrame, hist_data: Sequence[str], keep_first_ingest: bool = False) -> DataFrame:
     return seq.select(*hist_data,
                       F.col(_VTS).alias("effective_from"),
                       F.coalesce(F.col(f"_tm_next_{_VTS}"), open_end()).alias("effective_to"),
                       F.col(IS_LAST).alias("is_current"),
-                      F.col(SEQ).cast("int").alias("version"))
+                      F.col(SEQ).cast("int").alias("version"),
+                      *([F.col(_ING).alias(FIRST_INGEST)] if keep_first_ingest else []))
+
+
+def _history_from_rows(rows: DataFrame, hist_data: Sequence[str], keys: Sequence[str],
+                       by_cursor: bool, tie_breakers: Sequence[str], hot_rows: int | None,
+                       keep_first_ingest: bool) -> DataFrame:
+    """History from normalised rows (data columns, ``_tm_vts``, ``_tm_first_ingest``)."""
+    parts, has_hot = split_hot_keys(rows, keys, _VTS, hot_rows)
+    deduped = dedup_versions(parts, [*hist_data, *([k for k in keys if k not in hist_data])],
+                             by_cursor)
+    rest = [c for c in hist_data if c not in keys and c not in tie_breakers]
+    order = [_VTS, _ING, *tie_breakers, *rest]
+    seq = sequence_within_key(deduped, keys, order, next_cols=[_VTS], has_hot=has_hot)
+    return _finish(seq, hist_data, keep_first_ingest)
 
 
 def scd2_history(landing: DataFrame, keys: Sequence[str] | None = None,
                  cursor: str | None = "updated_at", delete_flag: str | None = "is_deleted",
                  ingest_col: str = "ingested_at", tie_breakers: Sequence[str] = (),
                  lineage: Sequence[str] = LINEAGE_COLUMNS,
-                 hot_rows: int | None = None) -> DataFrame:
+                 hot_rows: int | None = None, keep_first_ingest: bool = False) -> DataFrame:
     """Full type-2 history of a change log (see the module description).
 
     ``keys`` defaults to the first column.  With ``keys=[]`` the whole data row
     is the identity, so every distinct row is its own one-version chain.
-    ``tie_breakers`` are ordered right after the first ingestion time.
+    ``tie_breakers`` are ordered right after the first ingestion time.  With
+    ``keep_first_ingest`` each version also carries its first ingestion time
+    (``first_ingested_at``), which makes the history a complete state for
+    :func:`refresh_from_state`.
     """
     rows, hist_data = normalised_versions(landing, delete_flag, cursor, ingest_col, lineage)
     if keys is None:
@@ -155,13 +174,8 @@ def scd2_history(landing: DataFrame, keys: Sequence[str] | None = None,
         rows = rows.withColumn("_tm_rowkey", F.md5(strict_row_text(hist_data)))
         keys = ["_tm_rowkey"]
     by_cursor = resolve(landing, cursor) is not None
-    parts, has_hot = split_hot_keys(rows, keys, _VTS, hot_rows)
-    deduped = dedup_versions(parts, [*hist_data, *([k for k in keys if k not in hist_data])],
-                             by_cursor)
-    rest = [c for c in hist_data if c not in keys and c not in tie_breakers]
-    order = [_VTS, _ING, *tie_breakers, *rest]
-    seq = sequence_within_key(deduped, keys, order, next_cols=[_VTS], has_hot=has_hot)
-    return _finish(seq, hist_data)
+    return _history_from_rows(rows, hist_data, keys, by_cursor, tie_breakers, hot_rows,
+                              keep_first_ingest)
 
 
 def scd2_current(history: DataFrame) -> DataFrame:
@@ -251,3 +265,29 @@ def empty_history(landing: DataFrame, delete_flag: str | None = "is_deleted",
                   lineage: Sequence[str] = LINEAGE_COLUMNS) -> DataFrame:
     """A history with no rows and the schema ``scd2_history`` gives for ``landing``."""
     return scd2_history(landing.limit(0), None, delete_flag=delete_flag, lineage=lineage)
+
+
+def refresh_from_state(state: DataFrame, batch: DataFrame, keys: Sequence[str],
+                       cursor: str | None = "updated_at", delete_flag: str | None = "is_deleted",
+                       ingest_col: str = "ingested_at", lineage: Sequence[str] = LINEAGE_COLUMNS,
+                       hot_rows: int | None = None) -> DataFrame:
+    """Fold a batch into a stored history state without reading the landing log.
+
+    ``state`` is a history kept with ``first_ingested_at``.  A version is
+    determined by its data columns, version time and first ingestion, so the
+    touched keys' stored versions plus the batch rows rebuild exactly the
+    history a full rebuild of the grown log would give, whatever order the
+    rows were ingested in.  Untouched keys keep their rows.  The result keeps
+    ``first_ingested_at``.
+    """
+    keys = list(keys)
+    new_rows, hist_data = normalised_versions(batch, delete_flag, cursor, ingest_col, lineage)
+    touched = batch.select(*keys).distinct().withColumn("_tm_touched", F.lit(True))
+    flagged = state.join(touched, keys, "left")
+    kept = flagged.filter(F.col("_tm_touched").isNull()).drop("_tm_touched")
+    prior = (flagged.filter(F.col("_tm_touched"))
+             .select(*hist_data, F.col("effective_from").alias(_VTS), F.col(FIRST_INGEST).alias(_ING)))
+    by_cursor = resolve(batch, cursor) is not None
+    rebuilt = _history_from_rows(prior.unionByName(new_rows), hist_data, keys, by_cursor, (),
+                                 hot_rows, keep_first_ingest=True)
+    return kept.select(*rebuilt.columns).unionByName(rebuilt)

@@ -12,13 +12,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators.scd2 import (empty_history, history_by_ingest_time, latest_versions,
-                                     refresh_history, scd2_current, scd2_history, unversioned_rows)
+from tidemark.operators.scd2 import (FIRST_INGEST, empty_history, history_by_ingest_time,
+                                     latest_versions, refresh_from_state, refresh_history,
+                                     scd2_current, scd2_history, unversioned_rows)
 from tidemark.plans.oracle_sql import (ORDER_DATA, customer_history_sql, order_history_sql,
                                        version_time_sql)
 from tidemark.session import fresh_dir
-from tidemark.sources.tables import committed_versions, read_table, write_table, write_version
+from tidemark.sources.tables import (committed_versions, path_exists, read_table, write_table,
+                                     write_version)
 
 CUSTOMER_HISTORY_SQL = customer_history_sql()
 CUSTOMER_CURRENT_SQL = (
@@ -140,3 +143,63 @@ def refresh_history_tables(landing: DataFrame, batch: DataFrame, history_root: s
     path = write_version(refreshed, history_root, version)
     write_version(scd2_current(spark.read.parquet(path)), current_root, version)
     return path
+
+
+# --- bucketed history state: refreshes read and rewrite only the buckets a batch touches ----
+
+KEY_BUCKET = "key_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int):
+    """Hash bucket of the key columns, the partition column of a bucketed history."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _bucketed_write(df: DataFrame, path: str, keys: Sequence[str], buckets: int, dynamic: bool) -> None:
+    writer = df.withColumn(KEY_BUCKET, key_bucket(keys, buckets)).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(KEY_BUCKET).parquet(path)
+
+
+def refresh_bucketed_history(batch: DataFrame, root: str, keys: Sequence[str], buckets: int = 1024,
+                             cursor: str | None = "updated_at",
+                             delete_flag: str | None = "is_deleted") -> None:
+    """Fold ``batch`` into the bucketed history state under ``root``, touching only its buckets.
+
+    ``<root>/history`` holds every version with its first ingestion time and
+    ``<root>/latest`` the newest version of every key (deletes included), both
+    partitioned by key bucket.  Only the buckets of the batch's keys are read
+    (partition pruning) and replaced (dynamic partition overwrite); the
+    landing log is never re-read.  A touched bucket can never become empty,
+    since a key's history only grows, so no stale bucket survives.  Re-running
+    a batch, also after a failure part-way through the commit, gives the same
+    state: stored versions and replayed rows merge into the same versions.
+    """
+    spark = batch.sparkSession
+    hist_path, latest_path = f"{root.rstrip('/')}/history", f"{root.rstrip('/')}/latest"
+    # At most `buckets` values reach the driver.
+    touched = [r[0] for r in batch.select(key_bucket(keys, buckets)).distinct().collect()]
+    if not touched:
+        return
+    if path_exists(spark, hist_path):
+        state = (spark.read.parquet(hist_path).filter(F.col(KEY_BUCKET).isin(touched))
+                 .drop(KEY_BUCKET))
+    else:
+        state = scd2_history(batch.limit(0), list(keys), cursor, delete_flag, keep_first_ingest=True)
+    refreshed = refresh_from_state(state, batch, keys, cursor, delete_flag)
+    _bucketed_write(refreshed, hist_path, keys, buckets, dynamic=True)
+    latest = (spark.read.parquet(hist_path).filter(F.col(KEY_BUCKET).isin(touched))
+              .filter(F.col("is_current")).drop(KEY_BUCKET))
+    _bucketed_write(latest, latest_path, keys, buckets, dynamic=True)
+
+
+def read_bucketed_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history of a bucketed state, with the contract columns only."""
+    return spark.read.parquet(f"{root.rstrip('/')}/history").drop(KEY_BUCKET, FIRST_INGEST)
+
+
+def read_bucketed_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current table of a bucketed state: newest versions that are not deletes."""
+    latest = spark.read.parquet(f"{root.rstrip('/')}/latest").drop(KEY_BUCKET, FIRST_INGEST)
+    return scd2_current(latest)

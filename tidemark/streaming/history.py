@@ -17,23 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.history import refresh_history_tables
+from tidemark.plans.history import refresh_bucketed_history
 from tidemark.streaming.landing import DEFAULT_TRIGGER, read_feed_stream
 
 
-def stream_scd2(spark: SparkSession, landing_dir: str, schema: T.StructType, history_root: str,
-                current_root: str, checkpoint: str, keys: Sequence[str],
+def stream_scd2(spark: SparkSession, landing_dir: str, schema: T.StructType, root: str,
+                checkpoint: str, keys: Sequence[str], buckets: int = 1024,
                 cursor: str | None = "updated_at", delete_flag: str | None = "is_deleted",
                 trigger: str | None = DEFAULT_TRIGGER, max_files_per_trigger: int | None = None,
                 available_now: bool = False) -> StreamingQuery:
-    """Start the refresh stream; the first micro-batch builds history from what exists."""
+    """Start the refresh stream; the first micro-batch builds history from what exists.
+
+    History and current live under ``root`` (see
+    :func:`tidemark.plans.history.read_bucketed_history` and
+    :func:`tidemark.plans.history.read_bucketed_current`).
+    """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        landing = spark.read.schema(schema).parquet(landing_dir)
-        refresh_history_tables(landing, batch, history_root, current_root, batch_id + 1, keys,
-                               cursor, delete_flag)
+        refresh_bucketed_history(batch, root, keys, buckets, cursor, delete_flag)
 
     stream = read_feed_stream(spark, landing_dir, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
