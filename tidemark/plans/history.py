@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.scd2 import (FIRST_INGEST, empty_history, history_by_ingest_time,
-                                     latest_versions, refresh_from_state, refresh_history,
-                                     scd2_current, scd2_history, unversioned_rows)
+from tidemark.operators.scd2 import (FIRST_INGEST, history_by_ingest_time, latest_versions,
+                                     refresh_from_state, scd2_current, scd2_history,
+                                     unversioned_rows)
 from tidemark.plans.oracle_sql import (ORDER_DATA, customer_history_sql, order_history_sql,
                                        version_time_sql)
 from tidemark.session import fresh_dir
@@ -122,29 +122,43 @@ def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                         delete_flag=None)
 
 
-def refresh_history_tables(landing: DataFrame, batch: DataFrame, history_root: str, current_root: str,
-                           version: int, keys: Sequence[str], cursor: str | None = "updated_at",
+def refresh_history_tables(batch: DataFrame, history_root: str, current_root: str, version: int,
+                           keys: Sequence[str], cursor: str | None = "updated_at",
                            delete_flag: str | None = "is_deleted") -> str:
     """Write history version ``version`` by folding ``batch`` into the newest earlier version.
 
-    The previous version is the highest committed one below ``version`` (an
-    empty history when there is none), so re-running a failed or finished
-    refresh of the same version reads the same input and overwrites only its
-    own folder.  The current table is written as the same version.  Returns
-    the new history path.
+    Versions are stored with each row's first ingestion time, so the fold
+    needs only the previous version and the batch (:func:`refresh_from_state`),
+    not the landing log.  The previous version is the highest committed one
+    below ``version`` (an empty history when there is none), so re-running a
+    failed or finished refresh of the same version reads the same input and
+    overwrites only its own folder.  The current table is written as the same
+    version.  Returns the new history path; read it with :func:`read_history`.
     """
-    spark = landing.sparkSession
+    spark = batch.sparkSession
     earlier = [v for v in committed_versions(spark, history_root) if v < version]
     if earlier:
         previous = spark.read.parquet(f"{history_root.rstrip('/')}/v={earlier[-1]}")
     else:
-        previous = empty_history(landing, delete_flag)
-    refreshed = refresh_history(previous, landing, batch, keys, cursor, delete_flag)
+        previous = scd2_history(batch.limit(0), list(keys), cursor, delete_flag, keep_first_ingest=True)
+    refreshed = refresh_from_state(previous, batch, keys, cursor, delete_flag)
     path = write_version(refreshed, history_root, version)
-    write_version(scd2_current(spark.read.parquet(path)), current_root, version)
+    write_version(scd2_current(read_history(spark, path)), current_root, version)
     return path
 
 
+def write_history_state(landing: DataFrame, history_root: str, version: int, keys: Sequence[str],
+                        cursor: str | None = "updated_at", delete_flag: str | None = "is_deleted") -> str:
+    """Build the full history of ``landing`` as version ``version`` of a refreshable history."""
+    return write_version(scd2_history(landing, list(keys), cursor, delete_flag, keep_first_ingest=True),
+                         history_root, version)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """A stored history version with the history columns only."""
+    return spark.read.parquet(path).drop(FIRST_INGEST)
+
+
 # --- bucketed history state: refreshes read and rewrite only the buckets a batch touches ----
 
 KEY_BUCKET = "key_bucket"

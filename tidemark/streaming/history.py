@@ -1,12 +1,12 @@
 """Keep a type-2 history and its current table fresh from a landing log stream.
 
-Every micro-batch is folded into the newest history version with
-:func:`tidemark.plans.history.refresh_history_tables`: the keys it touches
-are rebuilt from the whole landing log, so late rows, replays and tombstones
-are placed correctly (there is deliberately no event-time cutoff).  The
-version written is the micro-batch id plus one and each version reads only
-earlier ones, so a retried micro-batch rewrites the same version with the same
-content.
+Every micro-batch is folded into a bucketed history state with
+:func:`tidemark.plans.history.refresh_bucketed_history`: the keys it touches
+are rebuilt from their stored versions plus the new rows, so late rows,
+replays and tombstones are placed correctly (there is deliberately no
+event-time cutoff), and only the buckets of touched keys are read and
+rewritten.  The landing log is not re-read.  A retried micro-batch folds the
+same rows again and leaves the same state.
 """
 
 from __future__ import annotations
