@@ -57,6 +57,7 @@ def t(s):
 
 
 def test_edge_cases_on_built_rows(spark):
+    # Change-log rows made up for the test, including unreadable cursors.
     rows = [
         # key 1: A, then B, then a late row between them, then a replay of A
         (1, "A", "2024-01-01 00:00:00", "false", "S", t("2024-02-01 00:00:00")),

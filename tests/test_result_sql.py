@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running it."""
+"""Every job that has result SQL returns the same rows as DuckDB running it."""
 
 import pytest
 
@@ -75,6 +75,6 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_result_sql(spark, folder, name):
     job, sql = CASES[name]
     assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql), name)

@@ -144,7 +144,7 @@ def customer_state_changes_job(spark: SparkSession, tables_dir: str) -> DataFram
                        F.col(SEQ).cast("int").alias("state_no"))
 
 
-# Reference SQL (DuckDB) of the jobs above.
+# Result SQL (DuckDB) of the jobs above.
 _H = "tgt_customer_history"
 CHECK_ONE_CURRENT_SQL = f"""
 SELECT customer_id, count_if(coalesce(is_current, false)) AS current_count

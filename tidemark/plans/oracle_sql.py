@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference SQL of the jobs (DuckDB dialect).
+"""Shared SQL fragments for the result SQL of the jobs (DuckDB dialect).
 
 Each job module keeps the SQL that states its result, written over the input
 tables registered as views under their own names; tests run it with DuckDB
