@@ -175,3 +175,19 @@ def test_replay_check_reports_a_changed_history(spark, tables):
     broken = h.withColumn("is_current", F.when(F.col("version") == 1, True).otherwise(F.col("is_current")))
     got = {r.metric for r in check_replay_idempotent(h, broken).collect()}
     assert {"current_versions", "differing_rows"} <= got and "total_versions" not in got
+
+
+def test_number_versions_and_effective_ranges(spark):
+    rows = [(1, t("2024-01-03 00:00:00"), "c"), (1, t("2024-01-01 00:00:00"), "a"),
+            (1, t("2024-01-02 00:00:00"), "b"), (2, t("2024-01-01 00:00:00"), "x"),
+            (2, t("2024-01-01 00:00:00"), "y")]
+    df = spark.createDataFrame(rows, "k long, ts timestamp_ntz, v string")
+    from tidemark.operators.scd2 import effective_ranges, number_versions
+    for hot in (None, 1):
+        n = {(r.k, r.v): (r.version, r.is_current)
+             for r in number_versions(df, ["k"], "ts", ["v"], hot_rows=hot).collect()}
+        assert n == {(1, "a"): (1, False), (1, "b"): (2, False), (1, "c"): (3, True),
+                     (2, "x"): (1, False), (2, "y"): (2, True)}
+        e = {(r.k, r.v): r.effective_to for r in effective_ranges(df, ["k"], "ts", ["v"], hot_rows=hot).collect()}
+        assert e[(1, "a")] == t("2024-01-02 00:00:00") and e[(1, "c")] == t("9999-12-31 00:00:00")
+        assert e[(2, "x")] == t("2024-01-01 00:00:00")

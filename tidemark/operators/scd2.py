@@ -291,3 +291,26 @@ def refresh_from_state(state: DataFrame, batch: DataFrame, keys: Sequence[str],
     rebuilt = _history_from_rows(prior.unionByName(new_rows), hist_data, keys, by_cursor, (),
                                  hot_rows, keep_first_ingest=True)
     return kept.select(*rebuilt.columns).unionByName(rebuilt)
+
+
+def number_versions(versions: DataFrame, keys: Sequence[str], time_col: str,
+                    tie_breakers: Sequence[str] = (), hot_rows: int | None = None) -> DataFrame:
+    """Adds ``version`` (1..n per key in time order) and ``is_current`` (the newest)."""
+    parts, has_hot = split_hot_keys(versions, keys, time_col, hot_rows)
+    seq = sequence_within_key(parts, keys, [time_col, *tie_breakers], has_hot=has_hot)
+    return seq.select(*versions.columns, F.col(SEQ).cast("int").alias("version"),
+                      F.col(IS_LAST).alias("is_current"))
+
+
+def effective_ranges(versions: DataFrame, keys: Sequence[str], time_col: str,
+                     tie_breakers: Sequence[str] = (), hot_rows: int | None = None) -> DataFrame:
+    """Adds half-open ``effective_from``/``effective_to`` ranges chaining each key's versions.
+
+    ``effective_to`` is the next version's start, or ``9999-12-31 00:00:00``
+    for the newest; equal times give zero-length ranges.
+    """
+    parts, has_hot = split_hot_keys(versions, keys, time_col, hot_rows)
+    seq = sequence_within_key(parts, keys, [time_col, *tie_breakers], next_cols=[time_col],
+                              has_hot=has_hot)
+    return seq.select(*versions.columns, F.col(time_col).alias("effective_from"),
+                      F.coalesce(F.col(f"_tm_next_{time_col}"), open_end()).alias("effective_to"))

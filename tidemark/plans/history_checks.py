@@ -18,6 +18,7 @@ from tidemark.operators.scd2 import consecutive_changes, latest_versions, with_v
 from tidemark.operators.sequence import SEQ
 from tidemark.plans.history import CUSTOMER_HISTORY_SQL, ORDER_HISTORY_SQL, customer_history, order_history
 from tidemark.plans.oracle_sql import flag_sql, version_time_sql
+from tidemark.session import materialize
 from tidemark.sources.tables import read_table
 
 KEY = ["customer_id"]
@@ -119,11 +120,11 @@ def customers_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_with_customer_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders with the customer's industry and region as of the order date."""
-    orders = latest_versions(order_history(spark, tables_dir)).select(
-        "order_id", "customer_id", "order_date")
-    versions = customer_history(spark, tables_dir).select(
+    orders = materialize(latest_versions(order_history(spark, tables_dir)).select(
+        "order_id", "customer_id", "order_date"))
+    versions = materialize(customer_history(spark, tables_dir).select(
         "customer_id", "industry", "region", F.col("version").alias("customer_version"),
-        "effective_from", "effective_to")
+        "effective_from", "effective_to"))
     return asof_lookup(orders, versions, KEY, "order_date",
                        ["industry", "region", "customer_version"])
 

@@ -51,3 +51,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return f"{root}/tidemark-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the session's checkpoint folder and cut its lineage.
+
+    Used where a derived input feeds several jobs (a count and the main pass),
+    so the work that derives it runs once; lost executors re-read the written
+    data instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
