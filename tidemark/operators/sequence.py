@@ -63,7 +63,7 @@ def hot_key_rows(df: DataFrame) -> int:
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
                   hot_rows: int | None = None, max_hot_keys: int = 10_000,
-                  max_subranges: int = 4_096) -> DataFrame | None:
+                  max_subranges: int = 65_536) -> DataFrame | None:
     """The hot keys with their ordering range and sub-range count, or None when there are none.
 
     Counting is a partial aggregate (one row per key and task crosses the
@@ -90,7 +90,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
                    hot_rows: int | None = None, max_hot_keys: int = 10_000,
-                   max_subranges: int = 4_096) -> tuple[DataFrame, bool]:
+                   max_subranges: int = 65_536) -> tuple[DataFrame, bool]:
     """Add sub-range and hot-key columns and hash-partition on (keys, sub-range).
 
     Keys with more than ``hot_rows`` rows get ``ceil(rows / hot_rows)``
