@@ -65,6 +65,9 @@ CASES = {
     "order_status_changes": (HC.order_status_changes_job, HC.ORDER_STATUS_CHANGES_SQL),
     "version_count_histogram": (HC.version_count_histogram_job, HC.VERSION_COUNT_HISTOGRAM_SQL),
     "current_key_overlap": (RC.current_key_overlap_job, RC.CURRENT_KEY_OVERLAP_SQL),
+    "route_by_table": (L.route_by_table_job, L.ROUTE_BY_TABLE_SQL),
+    "feed_reject_summary": (L.feed_reject_summary_job, L.FEED_REJECT_SUMMARY_SQL),
+    "json_to_records": (L.json_to_records_job, L.JSON_TO_RECORDS_SQL),
 }
 
 

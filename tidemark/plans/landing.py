@@ -279,3 +279,52 @@ FROM src_orders WHERE updated_at IS NOT NULL
 UNION ALL
 SELECT order_id, CAST(ceil((SELECT count(updated_at) FROM src_orders) / {PAGE_SIZE}) + 1 AS INT)
 FROM src_orders WHERE updated_at IS NULL"""
+
+
+# Feed table column types as DuckDB sees them in JSON, for the result SQL of the feed jobs.
+_FEED_TYPES = {
+    "customers": [("customer_id", "BIGINT"), ("company_name", "VARCHAR"), ("industry", "VARCHAR"),
+                  ("annual_revenue", "DECIMAL(15,2)"), ("employee_count", "INTEGER"), ("region", "VARCHAR"),
+                  ("created_at", "TS"), ("updated_at", "TS"), ("is_deleted", "BOOLEAN")],
+    "orders": [("order_id", "BIGINT"), ("customer_id", "BIGINT"), ("product_name", "VARCHAR"),
+               ("quantity", "INTEGER"), ("unit_price", "DECIMAL(15,2)"), ("total_amount", "DECIMAL(15,2)"),
+               ("order_status", "VARCHAR"), ("order_date", "TS"), ("updated_at", "TS")],
+    "products": [("product_id", "BIGINT"), ("product_name", "VARCHAR"), ("category", "VARCHAR"),
+                 ("list_price", "DECIMAL(15,2)"), ("cost_price", "DECIMAL(15,2)"), ("supplier", "VARCHAR"),
+                 ("in_stock", "BOOLEAN"), ("updated_at", "TS")],
+}
+_JSON_OK = {"BIGINT": "('UBIGINT', 'BIGINT')", "INTEGER": "('UBIGINT', 'BIGINT')", "TS": "('UBIGINT', 'BIGINT')",
+            "DECIMAL(15,2)": "('UBIGINT', 'BIGINT', 'DOUBLE')", "VARCHAR": "('VARCHAR')",
+            "BOOLEAN": "('BOOLEAN')"}
+
+
+def _bad_value_sql(table: str) -> str:
+    return " OR ".join(f"coalesce(json_type(payload::JSON, '$.{c}') NOT IN ('NULL', {_JSON_OK[t][1:-1]}), false)"
+                       for c, t in _FEED_TYPES[table])
+
+
+def _reason_sql() -> str:
+    bad = " ".join(f"WHEN source_table = '{t}' AND ({_bad_value_sql(t)}) THEN 'bad_value'" for t in _FEED_TYPES)
+    known = ", ".join(f"'{t}'" for t in _FEED_TYPES)
+    return (f"CASE WHEN source_table NOT IN ({known}) THEN 'unknown_table' "
+            f"WHEN NOT coalesce(json_valid(payload), false) OR json_type(payload::JSON) <> 'OBJECT' "
+            f"THEN 'malformed' {bad} END")
+
+
+_ROUTED = f"(SELECT *, {_reason_sql()} AS reason FROM feed_records)"
+ROUTE_BY_TABLE_SQL = (f"SELECT batch_id, source_table, payload, "
+                      f"CASE WHEN reason IS NULL THEN source_table ELSE 'rejects' END AS destination "
+                      f"FROM {_ROUTED}")
+FEED_REJECT_SUMMARY_SQL = (f"SELECT source_table, reason, count(*) AS records FROM {_ROUTED} "
+                           f"WHERE reason IS NOT NULL GROUP BY ALL")
+
+
+def _typed_sql(c: str, t: str) -> str:
+    v = f"json_extract_string(payload::JSON, '$.{c}')"
+    if t == "TS":
+        return f"epoch_ms(CAST({v} AS BIGINT)) AS {c}"
+    return f"CAST({v} AS {t}) AS {c}"
+
+
+JSON_TO_RECORDS_SQL = (f"SELECT batch_id, {', '.join(_typed_sql(c, t) for c, t in _FEED_TYPES['customers'])} "
+                       f"FROM {_ROUTED} WHERE source_table = 'customers' AND reason IS NULL")
