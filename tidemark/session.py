@@ -14,12 +14,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for inputs of many terabytes: start shuffles wide and let adaptive
+# execution merge them to about 256 MB each, split skewed join partitions, and
+# read files in 512 MB splits.
+LARGE_SCALE = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tidemark",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, large_scale: bool = False) -> SparkSession:
     """A session configured the way the library expects.
 
     UTC session zone (timestamps are wall clock without zone), adaptive query
     execution with skew-join splitting and partition coalescing, and no UI.
+    ``large_scale`` applies :data:`LARGE_SCALE` for cluster runs over large inputs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +45,9 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+    if large_scale:
+        for key, value in LARGE_SCALE.items():
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
