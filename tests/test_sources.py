@@ -27,12 +27,15 @@ def test_records_to_json_round_trips_exactly(spark, tables):
 def test_json_to_records_rejects_bad_payloads(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("n", T.IntegerType()),
                            T.StructField("at", T.TimestampNTZType()),
-                           T.StructField("amount", T.DecimalType(15, 2))])
+                           T.StructField("amount", T.DecimalType(15, 2)),
+                           T.StructField("name", T.StringType()), T.StructField("ok", T.BooleanType())])
     # Payloads made up for the test: good, truncated, two objects, trailing text,
     # wrong member type, bare value, empty, NULL members and an unknown member.
-    rows = [(1, '{"id":1,"n":2,"at":0,"amount":1.50}'), (2, '{"id":2,"n":'),
+    rows = [(1, '{"id":1,"n":2,"at":0,"amount":1.50,"name":"a","ok":true}'), (2, '{"id":2,"n":'),
             (3, '{"id":3},{"id":4}'), (4, '{"id":4} tail'), (5, '{"id":5,"n":"7"}'),
-            (6, "42"), (7, ""), (8, '{"id":8,"n":null,"extra":"x"}')]
+            (6, "42"), (7, ""), (8, '{"id":8,"n":null,"extra":"x","amount":3}'),
+            (9, '{"id":9,"name":12}'), (10, '{"id":10,"amount":"1.50"}'), (11, '{"id":11,"ok":"true"}'),
+            (12, '{"id":12,"n":2.5}')]
     feed = spark.createDataFrame(rows, "batch_id long, payload string")
     good, bad = codec.json_to_records(feed, schema, keep=("batch_id",))
     got = {r.batch_id: r for r in good.collect()}
@@ -41,7 +44,8 @@ def test_json_to_records_rejects_bad_payloads(spark):
     assert got[8].n is None
     reasons = {r.batch_id: r.reason for r in bad.collect()}
     assert reasons == {2: "malformed", 3: "malformed", 4: "malformed", 5: "bad_value",
-                       6: "malformed", 7: "malformed"}
+                       6: "malformed", 7: "malformed", 9: "bad_value", 10: "bad_value",
+                       11: "bad_value", 12: "bad_value"}
 
 
 def test_route_by_table_covers_every_feed_row(spark, tables):
