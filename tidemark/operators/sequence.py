@@ -61,6 +61,12 @@ def hot_key_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("tidemark.skew.hotKeyRows", str(DEFAULT_HOT_ROWS)))
 
 
+# Sub-ranges per hot key are this many times finer than rows / hot_rows, so a key
+# whose rows bunch up in time still spreads; adaptive execution merges the
+# small partitions this leaves back to its target size.
+OVERSPLIT = 8
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
                   hot_rows: int | None = None, max_hot_keys: int = 10_000,
                   max_subranges: int = 65_536) -> DataFrame | None:
@@ -81,7 +87,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
            .orderBy(F.col("_tm_rows").desc())
            .limit(max_hot_keys)
            .select(*keys, "_tm_lo", "_tm_hi",
-                   F.least(F.ceil(F.col("_tm_rows") / F.lit(hot_rows)),
+                   F.least(F.ceil(F.col("_tm_rows") * F.lit(OVERSPLIT) / F.lit(hot_rows)),
                            F.lit(max_subranges)).cast("double").alias("_tm_n"),
                    F.lit(True).alias(HOT)))
     rows = hot.collect()
@@ -93,8 +99,9 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
                    max_subranges: int = 65_536) -> tuple[DataFrame, bool]:
     """Add sub-range and hot-key columns and hash-partition on (keys, sub-range).
 
-    Keys with more than ``hot_rows`` rows get ``ceil(rows / hot_rows)``
-    equal-width sub-ranges of ``order_col``; all others get sub-range 0.
+    Keys with more than ``hot_rows`` rows get ``ceil(rows * OVERSPLIT / hot_rows)``
+    equal-width sub-ranges of ``order_col`` (at most ``max_subranges``); all
+    other keys are not split.
     Returns the rows and whether any key was hot.  With no hot key nothing is
     added: rows are hash-partitioned on the keys alone, the plan has no join
     and the sequencing needs no summary.
