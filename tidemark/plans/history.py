@@ -50,59 +50,66 @@ ORDER_CURRENT_SQL = (
 
 def build_history_tables(landing: DataFrame, target_dir: str, keys: Sequence[str] | None = None,
                          cursor: str | None = "updated_at", delete_flag: str | None = "is_deleted",
-                         keep_deleted_current: bool = False,
-                         hot_rows: int | None = None) -> dict[str, str]:
-    """Write ``history``, ``current`` and ``rejects`` below ``target_dir``.
-
-    The current table is derived from the written history, so the change log
-    is versioned only once.  With ``keep_deleted_current`` the current table
-    keeps a key's newest version even when it is a delete (for logs that carry
-    no delete flag this makes no difference).
+                         keep_deleted_current: bool = False, hot_rows: int | None = None,
+                         outputs: Sequence[str] = ("history", "current", "rejects")) -> dict[str, str]:
+    """Write the chosen ``outputs`` (history, current, rejects) below ``target_dir``.
+
+    When the history is written, the current table is derived from the
+    written history, so the change log is versioned only once; otherwise the
+    current table comes straight from the history plan.  With
+    ``keep_deleted_current`` the current table keeps a key's newest version
+    even when it is a delete (for logs without a delete flag this makes no
+    difference).
     """
     spark = landing.sparkSession
-    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in ("history", "current", "rejects")}
-    write_table(scd2_history(landing, keys, cursor, delete_flag, hot_rows=hot_rows), paths["history"])
-    history = spark.read.parquet(paths["history"])
-    current = latest_versions(history) if keep_deleted_current else scd2_current(history)
-    write_table(current, paths["current"])
-    write_table(unversioned_rows(landing, cursor), paths["rejects"])
+    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in outputs}
+    history = scd2_history(landing, keys, cursor, delete_flag, hot_rows=hot_rows)
+    if "history" in paths:
+        write_table(history, paths["history"])
+        history = spark.read.parquet(paths["history"])
+    if "current" in paths:
+        current = latest_versions(history) if keep_deleted_current else scd2_current(history)
+        write_table(current, paths["current"])
+    if "rejects" in paths:
+        write_table(unversioned_rows(landing, cursor), paths["rejects"])
     return paths
 
 
-def _customer_tables(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+def _customer_tables(spark: SparkSession, tables_dir: str, outputs: Sequence[str]) -> dict[str, str]:
     landing = read_table(spark, tables_dir, "landing_customers")
-    return build_history_tables(landing, fresh_dir(spark, "customer_history"), ["customer_id"])
+    return build_history_tables(landing, fresh_dir(spark, "customer_history"), ["customer_id"],
+                                outputs=outputs)
 
 
-def _order_tables(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+def _order_tables(spark: SparkSession, tables_dir: str, outputs: Sequence[str]) -> dict[str, str]:
     landing = read_table(spark, tables_dir, "landing_orders")
     return build_history_tables(landing, fresh_dir(spark, "order_history"), ["order_id"],
-                                delete_flag=None, keep_deleted_current=True)
+                                delete_flag=None, keep_deleted_current=True, outputs=outputs)
 
 
 def customer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history of every customer from the landed customer change log."""
-    return spark.read.parquet(_customer_tables(spark, tables_dir)["history"])
+    return spark.read.parquet(_customer_tables(spark, tables_dir, ("history", "rejects"))["history"])
 
 
 def customer_current_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest live state of every customer (deleted customers vanish)."""
-    return spark.read.parquet(_customer_tables(spark, tables_dir)["current"])
+    return spark.read.parquet(_customer_tables(spark, tables_dir, ("current",))["current"])
 
 
 def customer_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed customer rows kept out of history for lack of a readable cursor."""
-    return spark.read.parquet(_customer_tables(spark, tables_dir)["rejects"])
+    return spark.read.parquet(_customer_tables(spark, tables_dir, ("history", "rejects"))["rejects"])
 
 
 def order_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history of every order from the typed order change log."""
-    return spark.read.parquet(_order_tables(spark, tables_dir)["history"])
+    return spark.read.parquet(_order_tables(spark, tables_dir, ("history",))["history"])
 
 
 def order_current_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest state of every order; hard-deleted orders keep their last landed state."""
-    return spark.read.parquet(_order_tables(spark, tables_dir)["current"])
+    return spark.read.parquet(_order_tables(spark, tables_dir, ("current",))["current"])
 
 
 def order_history_by_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
