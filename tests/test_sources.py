@@ -92,3 +92,16 @@ def test_extract_incremental_bounds(spark, tables):
                             dt.datetime(2026, 1, 1), dt.datetime(2026, 4, 1)).explain("formatted")
     pushed = [line for line in out.getvalue().splitlines() if "PushedFilters" in line]
     assert pushed and "updated_at" in pushed[0]
+
+
+def test_routed_table_folders_hold_the_typed_records(spark, tables):
+    from tidemark.session import fresh_dir
+    feed = read_table(spark, tables, "feed_records")
+    schemas = {t: read_table(spark, tables, f"src_{t}").schema for t in ("customers", "orders", "products")}
+    root = fresh_dir(spark, "t-route")
+    L.route_feed(feed, schemas, root)
+    for table, schema in schemas.items():
+        typed = spark.read.parquet(f"{root}/tables/{table}")
+        assert typed.columns == ["batch_id", *schema.fieldNames()]
+        good, _ = codec.json_to_records(feed.filter(F.col("source_table") == table), schema, keep=("batch_id",))
+        assert_same_rows(rows_of_spark(typed), rows_of_spark(good), table)

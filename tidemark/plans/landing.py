@@ -139,8 +139,7 @@ def route_feed(feed: DataFrame, schemas: dict[str, T.StructType], target_dir: st
     for table, schema in schemas.items():
         part = (feed.sparkSession.read.parquet(raw)
                 .filter(F.col("destination") == table))
-        good, _ = codec.json_to_records(part, schema, keep=("batch_id",))
-        write_table(good, f"{target_dir}/tables/{table}")
+        write_table(codec.decode_records(part, schema, keep=("batch_id",)), f"{target_dir}/tables/{table}")
     return feed.sparkSession.read.parquet(raw)
 
 
