@@ -145,13 +145,18 @@ def enrich_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def check_derived_columns(enriched: DataFrame, key: str = "customer_id",
-                          tolerance: float = 0.01) -> DataFrame:
-    """Stored derived columns that differ from their recomputed rules, one row per cell."""
+def check_derived_columns(enriched: DataFrame, key: str = "customer_id", tolerance: float = 0.01,
+                          rules=None, tolerant=("revenue_per_employee",)) -> DataFrame:
+    """Stored derived columns that differ from their recomputed rules, one row per cell.
+
+    ``rules`` maps a stored column to a function giving its expected value
+    (default: the four enrichment rules); columns in ``tolerant`` differ only
+    when the gap exceeds ``tolerance``, all others when not NULL-safe equal.
+    """
     cells = []
-    for name, rule in ENRICHMENT_RULES.items():
+    for name, rule in (rules or ENRICHMENT_RULES).items():
         stored, expected = F.col(name), rule()
-        bad = (RC.differs(stored, expected, tolerance) if name == "revenue_per_employee"
+        bad = (RC.differs(stored, expected, tolerance) if name in tolerant
                else ~stored.eqNullSafe(expected))
         cells.append(F.struct(F.lit(name).alias("column_name"),
                               stored.cast("string").alias("stored_value"),
