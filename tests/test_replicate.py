@@ -65,3 +65,20 @@ def test_create_landing_tables_never_replaces(spark, tables):
     assert len(schema) == first["customers"].column_count
     second = REP.create_landing_tables(spark, cols, root).collect()
     assert not any(r.created for r in second)
+
+
+def test_history_mode_cycle_folds_into_existing_state(spark, tables):
+    from tidemark.operators.scd2 import scd2_history
+    from tidemark.plans.history import read_bucketed_history, refresh_bucketed_history
+    from tidemark.sources.tables import read_table
+    from tests.compare import assert_same_rows, rows_of_spark
+    src = read_table(spark, tables, "src_customers")
+    landing = read_table(spark, tables, "landing_customers")
+    state = fresh_dir(spark, "t-state")
+    refresh_bucketed_history(landing, state, ["customer_id"], buckets=8)
+    out = fresh_dir(spark, "t-cycle")
+    paths = REP.replicate_scd2_cycle(src, landing, out, REP.SCD2_CYCLE_AT,
+                                     as_landed=REP.customers_as_landed, state_root=state, buckets=8)
+    grown = landing.unionByName(spark.read.parquet(paths["landing_cycle"]))
+    assert_same_rows(rows_of_spark(read_bucketed_history(spark, state)),
+                     rows_of_spark(scd2_history(grown, ["customer_id"])), "cycle into state")

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from tidemark.functions.cursor import version_time
 from tidemark.operators.lineage import stamp_lineage
 from tidemark.operators.scd2 import with_version_time
-from tidemark.plans.history import CUSTOMER_HISTORY_SQL, build_history_tables
+from tidemark.plans.history import (CUSTOMER_HISTORY_SQL, build_history_tables,
+                                    refresh_bucketed_history)
 from tidemark.plans.oracle_sql import version_time_sql
 from tidemark.session import fresh_dir
 from tidemark.sources import catalog as CAT
@@ -189,13 +190,16 @@ def create_landing_tables(spark: SparkSession, columns: DataFrame, target_root:
 def replicate_scd2_cycle(source: DataFrame, landing: DataFrame, target_dir: str, at: dt.datetime,
                          keys=("customer_id",), cursor: str = "updated_at",
                          as_landed: Callable[[DataFrame], DataFrame] | None = None,
-                         system: str = SYSTEM, schema: str = SCHEMA, table: str = "customers") -> dict:
+                         system: str = SYSTEM, schema: str = SCHEMA, table: str = "customers",
+                         state_root: str | None = None, buckets: int = 1024) -> dict:
     """History mode: a change-capture cycle into the landing log, then history and current.
 
     The mark is the highest version time already in the landing log; new
     source rows are converted to the landing encoding by ``as_landed``,
-    stamped and appended as a new part of the log, and history and current
-    are rebuilt from the grown log.
+    stamped and appended as a new part of the log.  With ``state_root`` naming
+    an existing bucketed history state, only the cycle's rows are folded into
+    it (touched buckets are rewritten); otherwise history and current are
+    built from the whole grown log.
     """
     spark = source.sparkSession
     mark = with_version_time(landing, cursor).agg(F.max("_tm_vts")).first()[0]
@@ -205,7 +209,11 @@ def replicate_scd2_cycle(source: DataFrame, landing: DataFrame, target_dir: str,
         batch = as_landed(batch)
     part = f"{target_dir.rstrip('/')}/landing_cycle"
     stamp_lineage(batch, system, schema, table, "scd2", at).write.mode("overwrite").parquet(part)
-    grown = landing.unionByName(spark.read.parquet(part))
+    cycle = spark.read.parquet(part)
+    if state_root and path_exists(spark, f"{state_root.rstrip('/')}/history"):
+        refresh_bucketed_history(cycle, state_root, list(keys), buckets, cursor)
+        return {"landing_cycle": part, "state": state_root}
+    grown = landing.unionByName(cycle)
     paths = build_history_tables(grown, f"{target_dir.rstrip('/')}/tables", list(keys), cursor)
     paths["landing_cycle"] = part
     return paths
