@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tidemark.plans import replicate as REP
 from tidemark.session import fresh_dir
