@@ -15,9 +15,13 @@ columns.  The history holds one row per distinct version of each key:
   gaps; ``version`` counts 1..n and ``is_current`` marks the newest, even when
   it is a delete.
 
-The plan shuffles the change log once, on (key, sub-range): deduplication and
-versioning both run on that partitioning.  Hot keys are split into sub-ranges
-(see :mod:`tidemark.operators.sequence`).
+The plan shuffles the change log once, on the key (or on key and sub-range
+when a key is hot): deduplication and versioning both run on that
+partitioning.  Hot keys are split into sub-ranges (see
+:mod:`tidemark.operators.sequence`).  Incremental refreshes either rebuild the
+touched keys from the landing log (:func:`refresh_history`) or fold a batch
+into a stored history state that keeps each version's first ingestion
+(:func:`refresh_from_state`), which never re-reads the log.
 """
 
 from __future__ import annotations

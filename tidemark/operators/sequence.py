@@ -10,16 +10,16 @@ carries one row per key and task) and cuts every key with more than
 ``hot_rows`` rows into contiguous sub-ranges of an ordering column.  Rows are
 then hash-partitioned on (key, sub-range).  ``sequence_within_key`` numbers the
 rows of each sub-range with an ordinary window and stitches neighbouring
-sub-ranges of a hot key together with a small summary (one row per hot key and
-sub-range): running-number offsets and the first and last rows for lead and
-lag across a cut.  Keys below the threshold form one sub-range and never touch
-the summary.
-
-The hot-key table is bounded by ``max_hot_keys`` rows, which makes it safe to
-broadcast; keys beyond that bound are still processed correctly, only
-unsplit.  The summary holds at most ``max_hot_keys * max_subranges`` rows and
-is joined without a hint, so adaptive execution broadcasts it only when its
-measured size allows.
+sub-ranges of a hot key together with a small summary built from the hot rows
+only (one row per hot key and sub-range): running-number offsets and the first
+and last rows for lead and lag across a cut.  When no key is hot nothing is
+split: rows are partitioned on the key alone and no summary is built, so the
+plan is one shuffle and one window.
+
+The hot-key table is bounded by ``max_hot_keys`` rows; it is brought to the
+driver once and broadcast.  Keys beyond that bound are still processed
+correctly, only unsplit.  The summary is joined without a hint, so adaptive
+execution broadcasts it only when its measured size allows.
 """
 
 from __future__ import annotations
