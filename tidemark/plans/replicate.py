@@ -139,7 +139,8 @@ def replicate_schema(spark: SparkSession, tables: DataFrame, resolve_source: Cal
 
     ``tables`` holds the discovered (table_schema, table_name) rows; only
     their names reach the driver.  Tables run as concurrent Spark jobs,
-    ``batch_size`` at a time.  Returns (table_name, status, rows_landed).
+    ``batch_size`` at a time.  Returns (table_name, status, rows_landed), the
+    rows landed by this run.
     """
     names = sorted({r.table_name for r in tables.select("table_name").distinct().collect()})
 
@@ -147,12 +148,12 @@ def replicate_schema(spark: SparkSession, tables: DataFrame, resolve_source: Cal
         try:
             target = f"{target_root.rstrip('/')}/{name}"
             src = resolve_source(name)
+            if mode in ("cdc", "scd2"):
+                return name, "ok", replicate_cdc(src, target, name, cursor, at, mode=mode)
             if mode == "gold_mirror":
                 replicate_mirror(src, target, name, at, mode=mode)
             elif mode == "snapshot":
                 replicate_snapshot(src, target, name, at, mode=mode)
-            elif mode in ("cdc", "scd2"):
-                replicate_cdc(src, target, name, cursor, at, mode=mode)
             else:
                 raise ValueError(f"unknown replication mode {mode!r}")
             return name, "ok", spark.read.parquet(target).count()
