@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.cursor import parse_text_cursor, soft_delete_flag
 from tidemark.operators import landing_monitor as M
-from tidemark.operators.scd2 import normalised_versions, with_version_time
+from tidemark.operators.scd2 import LINEAGE_COLUMNS, normalised_versions, with_version_time
 from tidemark.plans.oracle_sql import CUSTOMER_DATA, flag_sql, version_time_sql
 from tidemark.session import fresh_dir
 from tidemark.sources import catalog as CAT
@@ -60,8 +60,7 @@ def replayed_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: landed rows that repeat an already landed version."""
     land = _customers(spark, tables_dir)
     rows, hist_data = normalised_versions(land, "is_deleted", "updated_at", "ingested_at",
-                                       ("source_system", "source_table", "source_schema",
-                                        "replication_mode", "ingested_at"))
+                                          LINEAGE_COLUMNS)
     return M.replayed_rows(rows, ["customer_id"], hist_data)
 
 
