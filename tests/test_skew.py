@@ -27,8 +27,9 @@ def test_hot_key_rows_are_spread_over_tasks(spark, tables):
     hot = skewed.filter(F.col("customer_id") == 100007).count()
     assert hot * 3 >= total
     ts = F.col("ingested_at")
-    parts, has_hot = split_hot_keys(skewed.withColumn("t", ts), ["customer_id"], "t", hot_rows=hot // 8)
-    assert has_hot
+    parts, hot_rows_filter = split_hot_keys(skewed.withColumn("t", ts), ["customer_id"], "t",
+                                            hot_rows=hot // 8)
+    assert hot_rows_filter is not None
     # Adaptive execution would merge these small partitions into one; keep them apart here.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import HOT, SUB, split_hot_keys, window_keys
+from tidemark.operators.sequence import SUB, split_hot_keys, window_keys
 
 
 def asof_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time_col: str,
@@ -47,18 +47,18 @@ def asof_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time_
              .select(*keys, F.col(start_col).alias("_tm_t"), F.lit(0).alias("_tm_side"),
                      F.lit(None).cast(probe.schema["_tm_row"].dataType).alias("_tm_row"),
                      F.struct(*value_cols, F.col(end_col).alias("_tm_end")).alias("_tm_ver")))
-    parts, has_hot = split_hot_keys(probe.unionByName(build), keys, "_tm_t", hot_rows)
+    parts, hot = split_hot_keys(probe.unionByName(build), keys, "_tm_t", hot_rows)
     order = [F.col("_tm_t").asc(), F.col("_tm_side").asc()]
-    w = (Window.partitionBy(*window_keys(keys, has_hot)).orderBy(*order)
+    w = (Window.partitionBy(*window_keys(keys, hot)).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, 0))
     local = parts.withColumn("_tm_seen", F.last("_tm_ver", ignorenulls=True).over(w))
 
     probes = local.filter(F.col("_tm_side") == 1)
-    if has_hot:
+    if hot is not None:
         # Per hot (key, sub-range): the last version inside it; each sub-range
         # then carries the last version of the sub-ranges before it.
         sw = Window.partitionBy(*keys).orderBy(SUB).rowsBetween(Window.unboundedPreceding, -1)
-        carry = (parts.filter(F.col(HOT)).groupBy(*keys, SUB)
+        carry = (parts.filter(hot).groupBy(*keys, SUB)
                  .agg(F.max_by("_tm_ver", F.when(F.col("_tm_side") == 0,
                                                  F.struct("_tm_t"))).alias("_tm_lastver"))
                  .select(*keys, SUB, F.last("_tm_lastver", ignorenulls=True).over(sw).alias("_tm_carry")))

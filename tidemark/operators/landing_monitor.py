@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.cursor import ntz_epoch_micros, ntz_epoch_seconds
 from tidemark.functions.hashing import row_fingerprint
 from tidemark.operators.scd2 import data_columns
-from tidemark.operators.sequence import HOT, SUB, split_hot_keys, window_keys
+from tidemark.operators.sequence import SUB, split_hot_keys, window_keys
 
 
 def row_hash(df: DataFrame, keep: Sequence[str], cols: Sequence[str] | None = None,
@@ -59,14 +59,14 @@ def late_arrivals(rows: DataFrame, keys: Sequence[str], time_col: str, ingest_co
     """
     keys = list(keys)
     base = rows.filter(F.col(time_col).isNotNull() & F.col(ingest_col).isNotNull())
-    parts, has_hot = split_hot_keys(base.withColumn("_tm_im", ntz_epoch_micros(ingest_col)), keys,
+    parts, hot = split_hot_keys(base.withColumn("_tm_im", ntz_epoch_micros(ingest_col)), keys,
                                     ingest_col, hot_rows)
-    w = (Window.partitionBy(*window_keys(keys, has_hot)).orderBy("_tm_im")
+    w = (Window.partitionBy(*window_keys(keys, hot)).orderBy("_tm_im")
          .rangeBetween(Window.unboundedPreceding, -1))
     local = parts.withColumn("_tm_local", F.max(time_col).over(w))
-    if has_hot:
+    if hot is not None:
         sw = Window.partitionBy(*keys).orderBy(SUB).rowsBetween(Window.unboundedPreceding, -1)
-        carry = (parts.filter(F.col(HOT)).groupBy(*keys, SUB).agg(F.max(time_col).alias("_tm_m"))
+        carry = (parts.filter(hot).groupBy(*keys, SUB).agg(F.max(time_col).alias("_tm_m"))
                  .select(*keys, SUB, F.max("_tm_m").over(sw).alias("_tm_carry")))
         out = local.join(carry, [*keys, SUB], "left")
         newest = F.greatest(F.col("_tm_local"), F.col("_tm_carry"))

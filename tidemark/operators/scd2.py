@@ -147,12 +147,12 @@ def _history_from_rows(rows: DataFrame, hist_data: Sequence[str], keys: Sequence
                        by_cursor: bool, tie_breakers: Sequence[str], hot_rows: int | None,
                        keep_first_ingest: bool) -> DataFrame:
     """History from normalised rows (data columns, ``_tm_vts``, ``_tm_first_ingest``)."""
-    parts, has_hot = split_hot_keys(rows, keys, _VTS, hot_rows)
+    parts, hot = split_hot_keys(rows, keys, _VTS, hot_rows)
     deduped = dedup_versions(parts, [*hist_data, *([k for k in keys if k not in hist_data])],
                              by_cursor)
     rest = [c for c in hist_data if c not in keys and c not in tie_breakers]
     order = [_VTS, _ING, *tie_breakers, *rest]
-    seq = sequence_within_key(deduped, keys, order, next_cols=[_VTS], has_hot=has_hot)
+    seq = sequence_within_key(deduped, keys, order, next_cols=[_VTS], hot=hot)
     return _finish(seq, hist_data, keep_first_ingest)
 
 
@@ -209,14 +209,14 @@ def consecutive_changes(rows: DataFrame, keys: Sequence[str], order_cols: Sequen
     (key, sub-range) partitioning, so only one shuffle of the rows happens.
     """
     keys = list(keys)
-    parts, has_hot = split_hot_keys(rows.withColumn("_tm_state", strict_row_text(compare_cols)),
+    parts, hot = split_hot_keys(rows.withColumn("_tm_state", strict_row_text(compare_cols)),
                                     keys, split_col, hot_rows)
-    first = sequence_within_key(parts, keys, order_cols, prev_cols=["_tm_state"], has_hot=has_hot)
+    first = sequence_within_key(parts, keys, order_cols, prev_cols=["_tm_state"], hot=hot)
     kept = (first.filter(~F.col("_tm_prev__tm_state").eqNullSafe(F.col("_tm_state"))
                          | F.col("_tm_is_first"))
             .drop(SEQ, IS_LAST, "_tm_is_first", "_tm_prev__tm_state"))
     return sequence_within_key(kept, keys, order_cols, next_cols=[split_col],
-                               has_hot=has_hot).drop("_tm_state")
+                               hot=hot).drop("_tm_state")
 
 
 def history_by_ingest_time(landing: DataFrame, keys: Sequence[str] | None = None,
@@ -300,8 +300,8 @@ def refresh_from_state(state: DataFrame, batch: DataFrame, keys: Sequence[str],
 def number_versions(versions: DataFrame, keys: Sequence[str], time_col: str,
                     tie_breakers: Sequence[str] = (), hot_rows: int | None = None) -> DataFrame:
     """Adds ``version`` (1..n per key in time order) and ``is_current`` (the newest)."""
-    parts, has_hot = split_hot_keys(versions, keys, time_col, hot_rows)
-    seq = sequence_within_key(parts, keys, [time_col, *tie_breakers], has_hot=has_hot)
+    parts, hot = split_hot_keys(versions, keys, time_col, hot_rows)
+    seq = sequence_within_key(parts, keys, [time_col, *tie_breakers], hot=hot)
     return seq.select(*versions.columns, F.col(SEQ).cast("int").alias("version"),
                       F.col(IS_LAST).alias("is_current"))
 
@@ -313,8 +313,8 @@ def effective_ranges(versions: DataFrame, keys: Sequence[str], time_col: str,
     ``effective_to`` is the next version's start, or ``9999-12-31 00:00:00``
     for the newest; equal times give zero-length ranges.
     """
-    parts, has_hot = split_hot_keys(versions, keys, time_col, hot_rows)
+    parts, hot = split_hot_keys(versions, keys, time_col, hot_rows)
     seq = sequence_within_key(parts, keys, [time_col, *tie_breakers], next_cols=[time_col],
-                              has_hot=has_hot)
+                              hot=hot)
     return seq.select(*versions.columns, F.col(time_col).alias("effective_from"),
                       F.coalesce(F.col(f"_tm_next_{time_col}"), open_end()).alias("effective_to"))

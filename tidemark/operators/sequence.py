@@ -94,22 +94,42 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
     return df.sparkSession.createDataFrame(rows, hot.schema) if rows else None
 
 
+def hot_row_filter(hot: DataFrame, keys: Sequence[str]) -> Column:
+    """A literal predicate selecting the rows of the (collected, bounded) hot keys.
+
+    Being a plain comparison of input columns with literals, it is pushed down
+    to just above the scan, so work on hot rows alone never parses or shuffles
+    the rest of the input.
+    """
+    rows = hot.select(*keys).collect()
+    if len(keys) == 1:
+        return F.col(keys[0]).isin([r[0] for r in rows])
+    cond = F.lit(False)
+    for r in rows:
+        one = F.lit(True)
+        for k, v in zip(keys, r):
+            one = one & (F.col(k) == F.lit(v))
+        cond = cond | one
+    return cond
+
+
 def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
                    hot_rows: int | None = None, max_hot_keys: int = 10_000,
-                   max_subranges: int = 65_536) -> tuple[DataFrame, bool]:
+                   max_subranges: int = 65_536) -> tuple[DataFrame, Column | None]:
     """Add sub-range and hot-key columns and hash-partition on (keys, sub-range).
 
     Keys with more than ``hot_rows`` rows get ``ceil(rows * OVERSPLIT / hot_rows)``
     equal-width sub-ranges of ``order_col`` (at most ``max_subranges``); all
     other keys are not split.
-    Returns the rows and whether any key was hot.  With no hot key nothing is
-    added: rows are hash-partitioned on the keys alone, the plan has no join
-    and the sequencing needs no summary.
+    Returns the rows and a predicate selecting the hot keys' rows (None when
+    no key is hot).  With no hot key nothing is added: rows are
+    hash-partitioned on the keys alone, the plan has no join and the
+    sequencing needs no summary.
     """
     keys = list(keys)
     hot = find_hot_keys(df, keys, order_col, hot_rows, max_hot_keys, max_subranges)
     if hot is None:
-        return df.repartition(*keys), False
+        return df.repartition(*keys), None
     pos = _position(df, order_col)
     # The hot-key table has at most max_hot_keys rows, so broadcasting it is bounded.
     joined = df.join(F.broadcast(hot), keys, "left")
@@ -120,7 +140,7 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
             .withColumn(SUB, F.coalesce(sub, F.lit(0)).cast("int"))
             .withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
             .drop("_tm_lo", "_tm_hi", "_tm_n")
-            .repartition(*keys, SUB)), True
+            .repartition(*keys, SUB)), hot_row_filter(hot, keys)
 
 
 def split_columns(df: DataFrame) -> list[str]:
@@ -128,14 +148,14 @@ def split_columns(df: DataFrame) -> list[str]:
     return [c for c in (SUB, HOT) if c in df.columns]
 
 
-def window_keys(keys: Sequence[str], has_hot: bool) -> list[str]:
+def window_keys(keys: Sequence[str], hot) -> list[str]:
     """Partitioning columns of per-key windows after :func:`split_hot_keys`."""
-    return [*keys, SUB] if has_hot else list(keys)
+    return [*keys, SUB] if hot is not None else list(keys)
 
 
 def sequence_within_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                         next_cols: Sequence[str] = (), prev_cols: Sequence[str] = (),
-                        has_hot: bool = True,
+                        hot: Column | None = None,
                         next_prefix: str = "_tm_next_",
                         prev_prefix: str = "_tm_prev_") -> DataFrame:
     """Number each key's rows 1..n in ``order_cols`` order and attach neighbours.
@@ -146,12 +166,14 @@ def sequence_within_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence
     ascending with NULLs first and must give a total order.  Adds ``_tm_seq``
     (1..n per key), ``_tm_is_first``, ``_tm_is_last`` and, for every column
     ``c`` in ``next_cols`` / ``prev_cols``, the next / previous row's value as
-    ``<prefix><c>`` (NULL at the ends of a key).  With ``has_hot`` false no key
-    was split and no summary is built.
+    ``<prefix><c>`` (NULL at the ends of a key).  ``hot`` is the hot-row
+    predicate from :func:`split_hot_keys`; with None no key was split and no
+    summary is built.
     """
     keys = list(keys)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    w = Window.partitionBy(*window_keys(keys, has_hot)).orderBy(*order)
+    has_hot = hot is not None
+    w = Window.partitionBy(*window_keys(keys, hot)).orderBy(*order)
     out = (df.withColumn("_tm_rn", F.row_number().over(w))
            .withColumn("_tm_has_next", F.lead(F.lit(1)).over(w).isNotNull()))
     for c in next_cols:
@@ -163,14 +185,21 @@ def sequence_within_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence
         # Hot rows only: count, first and last row of every (key, sub-range),
         # as min and max of a struct led by the ordering columns.
         aggs = [F.count(F.lit(1)).alias("_tm_cnt")]
-        if next_cols:
+        lead_col = order_cols[0]
+        if list(next_cols) == [lead_col]:
+            # The first row's value of the leading order column is its minimum:
+            # a hash aggregate instead of a sort over structs.
+            aggs.append(F.struct(F.min(lead_col).alias(lead_col)).alias("_tm_first"))
+        elif next_cols:
             aggs.append(F.min(F.struct(*[F.col(c) for c in order_cols],
                                        F.struct(*next_cols).alias("_tm_v"))).getField("_tm_v").alias("_tm_first"))
-        if prev_cols:
+        if list(prev_cols) == [lead_col]:
+            aggs.append(F.struct(F.max(lead_col).alias(lead_col)).alias("_tm_last"))
+        elif prev_cols:
             aggs.append(F.max(F.struct(*[F.col(c) for c in order_cols],
                                        F.struct(*prev_cols).alias("_tm_v"))).getField("_tm_v").alias("_tm_last"))
         sw = Window.partitionBy(*keys).orderBy(SUB)
-        summary = (df.filter(F.col(HOT)).groupBy(*keys, SUB).agg(*aggs)
+        summary = (df.filter(hot).groupBy(*keys, SUB).agg(*aggs)
                    .select(*keys, SUB,
                            F.coalesce(F.sum("_tm_cnt").over(
                                sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_tm_off"),
