@@ -8,11 +8,11 @@ setting empty (as in local tests), in which case one is created and set.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for inputs of many terabytes: start shuffles wide and let adaptive
 # execution merge them to about 256 MB each, split skewed join partitions, and
@@ -54,11 +54,16 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created only if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    A session without one gets a temporary folder only when it runs in a single
+    process; on a cluster executors could not see each other's files there, so
+    the setting is required.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -71,12 +76,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/tidemark-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Write ``df`` once to the session's checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet to the session's work folder and read it back.
 
     Used where a derived input feeds several jobs (a count and the main pass),
     so the work that derives it runs once; lost executors re-read the written
-    data instead of recomputing it.
+    data instead of recomputing it, and later reads take only their columns.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
