@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -198,6 +199,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _counted(docs, model.stems).select("doc_id", (1 / (1 + F.exp(-line))).alias("score"), "stems", "misspelled", "quoted")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, reject_score: float = REJECT_SCORE) -> DataFrame:
+    """``docs`` with its columns, but without the documents that score ``reject_score`` or more."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        lexicon = _lexicon(model.stems)
+        return pd.Series(model.scores(np.array([count_hits(t or "", lexicon) for t in texts]).reshape(-1, 3)))
+
+    return docs.where(score("text") < reject_score)
+
+
 def is_held_out() -> Column:
     """Every fourth document by a checksum of its id is kept out of fitting, to measure accuracy."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
