@@ -150,24 +150,6 @@ def test_check_no_gaps_with_split_keys(spark, tables):
                      rows_of_spark(check_no_gaps(h, ["customer_id"])), "gaps split")
 
 
-def test_refresh_over_late_batches_equals_full_build(spark, tables):
-    from tidemark.operators.scd2 import empty_history, refresh_history
-    land = read_table(spark, tables, "landing_customers")
-    full = rows_of_spark(scd2_history(land, ["customer_id"]))
-    # Batches split by ingestion order, arriving newest first.
-    cuts = ["2025-06-01 00:00:00", "2026-01-01 00:00:00"]
-    ing = F.col("ingested_at")
-    parts = [land.filter(ing < F.lit(cuts[0]).cast("timestamp_ntz")),
-             land.filter((ing >= F.lit(cuts[0]).cast("timestamp_ntz")) & (ing < F.lit(cuts[1]).cast("timestamp_ntz"))),
-             land.filter((ing >= F.lit(cuts[1]).cast("timestamp_ntz")) | ing.isNull())]
-    history, landed = empty_history(land), None
-    for batch in reversed(parts):
-        landed = batch if landed is None else landed.unionByName(batch)
-        history = refresh_history(history, landed, batch, ["customer_id"])
-        history = spark.createDataFrame(history.collect(), history.schema)
-    assert_same_rows(rows_of_spark(history), full, "refresh")
-
-
 def test_replay_check_reports_a_changed_history(spark, tables):
     from tidemark.operators.checks import check_replay_idempotent
     h = scd2_history(read_table(spark, tables, "landing_customers"), ["customer_id"])

@@ -27,7 +27,7 @@ def test_hot_key_rows_are_spread_over_tasks(spark, tables):
     hot = skewed.filter(F.col("customer_id") == 100007).count()
     assert hot * 3 >= total
     ts = F.col("ingested_at")
-    parts, hot_rows_filter = split_hot_keys(skewed.withColumn("t", ts), ["customer_id"], "t",
+    parts, hot_rows_filter = split_hot_keys(skewed.withColumn("t", ts), ["customer_id"], ["t", "updated_at", "company_name"],
                                             hot_rows=hot // 8)
     assert hot_rows_filter is not None
     # Adaptive execution would merge these small partitions into one; keep them apart here.
@@ -46,3 +46,47 @@ def test_history_of_a_hot_key_is_identical_when_split(spark, tables):
     whole = rows_of_spark(scd2_history(skewed, ["customer_id"]))
     split = rows_of_spark(scd2_history(skewed, ["customer_id"], hot_rows=500))
     assert_same_rows(split, whole, "hot split")
+
+
+def _largest_share(df, rows):
+    """The largest number of ``rows`` (a filter) that meet in one task."""
+    return df.filter(rows).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def _log(spark, rows, start="2025-01-01 00:00:00"):
+    """A made-up change log of one hot key with ``rows`` versions at one instant and one in the far future."""
+    at = F.lit(start).cast("timestamp_ntz")
+    log = spark.range(rows).select(F.lit(1).alias("k"), F.col("id").cast("string").alias("v"), at.alias("updated_at"), at.alias("ingested_at"))
+    future = spark.createDataFrame([(1, "last")], "k int, v string").select(
+        "k", "v", F.lit("9999-01-01 00:00:00").cast("timestamp_ntz").alias("updated_at"), at.alias("ingested_at"))
+    return log.unionByName(future)
+
+
+def test_rows_of_one_instant_and_a_far_future_row_still_spread(spark):
+    log = _log(spark, 4000)
+    parts, _ = split_hot_keys(log, ["k"], ["updated_at", "v"], hot_rows=500)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert _largest_share(parts, F.col("k") == 1) < 2500
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    history = scd2_history(log, ["k"], lineage=("ingested_at",), hot_rows=500)
+    assert_same_rows(rows_of_spark(history), rows_of_spark(scd2_history(log, ["k"], lineage=("ingested_at",))), "one instant")
+
+
+def test_a_log_without_cursor_merges_replays_across_cuts(spark):
+    # Made-up rows: the value a returns after b, which is a replay when nothing orders the versions.
+    rows = [(1, v, f"2025-01-0{d} 00:00:00") for d, v in enumerate("abacab", 1)]
+    log = spark.createDataFrame(rows, "k int, v string, at string").select("k", "v", F.to_timestamp_ntz("at").alias("ingested_at"))
+    build = lambda hot: rows_of_spark(scd2_history(log, ["k"], cursor=None, lineage=("ingested_at",), hot_rows=hot))
+    assert len(build(None)) == 3
+    assert_same_rows(build(1), build(None), "without cursor")
+
+
+def test_thousands_of_hot_composite_keys(spark):
+    log = spark.range(12_000).select(
+        (F.col("id") % 4000).alias("a"), (F.col("id") % 4000).cast("string").alias("b"), F.col("id").alias("v"),
+        F.timestamp_add("SECOND", "id", F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")).alias("updated_at"))
+    log = log.withColumn("ingested_at", F.col("updated_at"))
+    build = lambda hot: scd2_history(log, ["a", "b"], lineage=("ingested_at",), hot_rows=hot)
+    assert_same_rows(rows_of_spark(build(2)), rows_of_spark(build(None)), "composite keys")

@@ -47,7 +47,7 @@ def asof_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time_
              .select(*keys, F.col(start_col).alias("_tm_t"), F.lit(0).alias("_tm_side"),
                      F.lit(None).cast(probe.schema["_tm_row"].dataType).alias("_tm_row"),
                      F.struct(*value_cols, F.col(end_col).alias("_tm_end")).alias("_tm_ver")))
-    parts, hot = split_hot_keys(probe.unionByName(build), keys, "_tm_t", hot_rows)
+    parts, hot = split_hot_keys(probe.unionByName(build), keys, ["_tm_t", "_tm_side"], hot_rows)
     order = [F.col("_tm_t").asc(), F.col("_tm_side").asc()]
     w = (Window.partitionBy(*window_keys(keys, hot)).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, 0))

@@ -62,9 +62,8 @@ def check_open_ended(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_no_gaps(history: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> DataFrame:
     """Adjacent versions (in version order) where the end differs from the next start."""
-    parts, hot = split_hot_keys(history.select(*keys, "version", "effective_from", "effective_to"),
-                                    keys, "version", hot_rows)
     order = ["version", "effective_from", "effective_to"]
+    parts, hot = split_hot_keys(history.select(*keys, *order), keys, order, hot_rows)
     seq = sequence_within_key(parts, keys, order, next_cols=["effective_from"], hot=hot)
     return (seq.filter(~F.col("_tm_is_last")
                        & ~F.col("effective_to").eqNullSafe(F.col("_tm_next_effective_from")))

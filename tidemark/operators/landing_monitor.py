@@ -60,7 +60,7 @@ def late_arrivals(rows: DataFrame, keys: Sequence[str], time_col: str, ingest_co
     keys = list(keys)
     base = rows.filter(F.col(time_col).isNotNull() & F.col(ingest_col).isNotNull())
     parts, hot = split_hot_keys(base.withColumn("_tm_im", ntz_epoch_micros(ingest_col)), keys,
-                                    ingest_col, hot_rows)
+                                ["_tm_im"], hot_rows)
     w = (Window.partitionBy(*window_keys(keys, hot)).orderBy("_tm_im")
          .rangeBetween(Window.unboundedPreceding, -1))
     local = parts.withColumn("_tm_local", F.max(time_col).over(w))

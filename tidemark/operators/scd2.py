@@ -15,12 +15,11 @@ columns.  The history holds one row per distinct version of each key:
   gaps; ``version`` counts 1..n and ``is_current`` marks the newest, even when
   it is a delete.
 
-The plan shuffles the change log once, on the key (or on key and sub-range
-when a key is hot): deduplication and versioning both run on that
-partitioning.  Hot keys are split into sub-ranges (see
-:mod:`tidemark.operators.sequence`).  Incremental refreshes either rebuild the
-touched keys from the landing log (:func:`refresh_history`) or fold a batch
-into a stored history state that keeps each version's first ingestion
+The plan shuffles the change log once, on the key: deduplication and versioning
+both run on that partitioning.  When a key is hot, rows are deduplicated before
+hot keys are cut into ranges (see :mod:`tidemark.operators.sequence`), so the
+history does not depend on where the cuts fall.  Incremental refreshes fold a batch into
+a stored history state that keeps each version's first ingestion
 (:func:`refresh_from_state`), which never re-reads the log.
 """
 
@@ -33,8 +32,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.cursor import open_end, soft_delete_flag, version_time
 from tidemark.functions.hashing import strict_row_text
-from tidemark.operators.sequence import (IS_LAST, SEQ, sequence_within_key, split_columns,
-                                         split_hot_keys)
+from tidemark.operators.sequence import (IS_LAST, SEQ, find_hot_keys, partition_by_key,
+                                         sequence_within_key, split_hot_keys)
 
 LINEAGE_COLUMNS = ("source_system", "source_table", "source_schema", "replication_mode",
                    "ingested_at")
@@ -123,11 +122,10 @@ def normalised_versions(landing: DataFrame, delete_flag: str | None, cursor: str
 def dedup_versions(rows: DataFrame, data_cols: Sequence[str], by_cursor: bool = True) -> DataFrame:
     """One row per distinct data row, keeping its first ingestion.
 
-    ``rows`` must already be partitioned by :func:`split_hot_keys`; the grouping
-    includes the partitioning columns, so it runs without another shuffle and
-    with no map-side combine across keys.
+    The grouping includes the key, so rows already partitioned on it are not
+    shuffled again.
     """
-    group = [*data_cols, *split_columns(rows)] + ([_VTS] if by_cursor else [])
+    group = [*data_cols] + ([_VTS] if by_cursor else [])
     aggs = [F.min(_ING).alias(_ING)]
     if not by_cursor:
         aggs.append(F.min(_VTS).alias(_VTS))
@@ -147,12 +145,15 @@ def _history_from_rows(rows: DataFrame, hist_data: Sequence[str], keys: Sequence
                        by_cursor: bool, tie_breakers: Sequence[str], hot_rows: int | None,
                        keep_first_ingest: bool) -> DataFrame:
     """History from normalised rows (data columns, ``_tm_vts``, ``_tm_first_ingest``)."""
-    parts, hot = split_hot_keys(rows, keys, _VTS, hot_rows)
-    deduped = dedup_versions(parts, [*hist_data, *([k for k in keys if k not in hist_data])],
-                             by_cursor)
     rest = [c for c in hist_data if c not in keys and c not in tie_breakers]
     order = [_VTS, _ING, *tie_breakers, *rest]
-    seq = sequence_within_key(deduped, keys, order, next_cols=[_VTS], hot=hot)
+    identity = [*hist_data, *[k for k in keys if k not in hist_data]]
+    hot_keys = find_hot_keys(rows, keys, hot_rows)
+    if hot_keys is None:
+        versions, hot = dedup_versions(rows.repartition(*keys), identity, by_cursor), None
+    else:
+        versions, hot = partition_by_key(dedup_versions(rows, identity, by_cursor), keys, order, hot_keys)
+    seq = sequence_within_key(versions, keys, order, next_cols=[_VTS], hot=hot)
     return _finish(seq, hist_data, keep_first_ingest)
 
 
@@ -210,7 +211,7 @@ def consecutive_changes(rows: DataFrame, keys: Sequence[str], order_cols: Sequen
     """
     keys = list(keys)
     parts, hot = split_hot_keys(rows.withColumn("_tm_state", strict_row_text(compare_cols)),
-                                    keys, split_col, hot_rows)
+                                    keys, order_cols, hot_rows)
     first = sequence_within_key(parts, keys, order_cols, prev_cols=["_tm_state"], hot=hot)
     kept = (first.filter(~F.col("_tm_prev__tm_state").eqNullSafe(F.col("_tm_state"))
                          | F.col("_tm_is_first"))
@@ -244,33 +245,6 @@ def history_by_ingest_time(landing: DataFrame, keys: Sequence[str] | None = None
                       F.col(SEQ).cast("int").alias("version"))
 
 
-def refresh_history(history: DataFrame, landing: DataFrame, batch: DataFrame,
-                    keys: Sequence[str], cursor: str | None = "updated_at",
-                    delete_flag: str | None = "is_deleted", ingest_col: str = "ingested_at",
-                    lineage: Sequence[str] = LINEAGE_COLUMNS, hot_rows: int | None = None) -> DataFrame:
-    """Fold a landed batch into an existing history; equals a full rebuild of ``landing``.
-
-    ``landing`` is the whole log after the batch landed.  Keys the batch does
-    not touch keep their history rows; every touched key is rebuilt from all
-    of its landed rows, so late rows, replays and tombstones land in the right
-    place and versions are renumbered.  The touched-key set is joined without
-    a hint: adaptive execution broadcasts it when small and otherwise uses a
-    shuffle join with skew splitting.
-    """
-    keys = list(keys)
-    touched = batch.select(*keys).distinct()
-    kept = history.join(touched, keys, "left_anti")
-    rebuilt = scd2_history(landing.join(touched, keys, "left_semi"), keys, cursor, delete_flag,
-                           ingest_col, lineage=lineage, hot_rows=hot_rows)
-    return kept.unionByName(rebuilt.select(*history.columns))
-
-
-def empty_history(landing: DataFrame, delete_flag: str | None = "is_deleted",
-                  lineage: Sequence[str] = LINEAGE_COLUMNS) -> DataFrame:
-    """A history with no rows and the schema ``scd2_history`` gives for ``landing``."""
-    return scd2_history(landing.limit(0), None, delete_flag=delete_flag, lineage=lineage)
-
-
 def refresh_from_state(state: DataFrame, batch: DataFrame, keys: Sequence[str],
                        cursor: str | None = "updated_at", delete_flag: str | None = "is_deleted",
                        ingest_col: str = "ingested_at", lineage: Sequence[str] = LINEAGE_COLUMNS,
@@ -300,7 +274,7 @@ def refresh_from_state(state: DataFrame, batch: DataFrame, keys: Sequence[str],
 def number_versions(versions: DataFrame, keys: Sequence[str], time_col: str,
                     tie_breakers: Sequence[str] = (), hot_rows: int | None = None) -> DataFrame:
     """Adds ``version`` (1..n per key in time order) and ``is_current`` (the newest)."""
-    parts, hot = split_hot_keys(versions, keys, time_col, hot_rows)
+    parts, hot = split_hot_keys(versions, keys, [time_col, *tie_breakers], hot_rows)
     seq = sequence_within_key(parts, keys, [time_col, *tie_breakers], hot=hot)
     return seq.select(*versions.columns, F.col(SEQ).cast("int").alias("version"),
                       F.col(IS_LAST).alias("is_current"))
@@ -313,7 +287,7 @@ def effective_ranges(versions: DataFrame, keys: Sequence[str], time_col: str,
     ``effective_to`` is the next version's start, or ``9999-12-31 00:00:00``
     for the newest; equal times give zero-length ranges.
     """
-    parts, hot = split_hot_keys(versions, keys, time_col, hot_rows)
+    parts, hot = split_hot_keys(versions, keys, [time_col, *tie_breakers], hot_rows)
     seq = sequence_within_key(parts, keys, [time_col, *tie_breakers], next_cols=[time_col],
                               hot=hot)
     return seq.select(*versions.columns, F.col(time_col).alias("effective_from"),

@@ -6,31 +6,29 @@ partitioned by key alone sends every key to a single task, so a key that holds
 a third of a table would be sorted by one task.
 
 ``split_hot_keys`` counts rows per key (a partial aggregate, so the shuffle
-carries one row per key and task) and cuts every key with more than
-``hot_rows`` rows into contiguous sub-ranges of an ordering column.  Rows are
-then hash-partitioned on (key, sub-range).  ``sequence_within_key`` numbers the
-rows of each sub-range with an ordinary window and stitches neighbouring
-sub-ranges of a hot key together with a small summary built from the hot rows
-only (one row per hot key and sub-range): running-number offsets and the first
-and last rows for lead and lag across a cut.  When no key is hot nothing is
-split: rows are partitioned on the key alone and no summary is built, so the
-plan is one shuffle and one window.
-
-The hot-key table is bounded by ``max_hot_keys`` rows; it is brought to the
-driver once and broadcast.  Keys beyond that bound are still processed
-correctly, only unsplit.  The summary is joined without a hint, so adaptive
-execution broadcasts it only when its measured size allows.
+carries one row per key and task).  The rows of keys with more than ``hot_rows``
+rows are range-partitioned on the key and the full order of its rows, which cuts
+a key at quantiles of its own rows: rows that bunch up in time, or share one
+instant, spread like any others.  ``sequence_within_key`` numbers the rows of each
+cut with an ordinary window and stitches neighbouring cuts together with a small
+summary built from the hot rows only (one row per hot key and cut): running-number
+offsets and the first and last rows for lead and lag across a cut.  When no key is
+hot nothing is split: rows are partitioned on the key alone and no summary is
+built, so the plan is one shuffle and one window.
+
+The hot keys are a written table that is joined like any other, so there may be
+any number of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.functions.cursor import ntz_epoch_seconds
+from tidemark.session import materialize
 
 SUB = "_tm_sub"
 HOT = "_tm_hot"
@@ -41,111 +39,46 @@ IS_LAST = "_tm_is_last"
 DEFAULT_HOT_ROWS = 2_000_000
 
 
-def _position(df: DataFrame, column: str) -> Column:
-    """A numeric stand-in for an ordering column, monotone in its order."""
-    dtype = df.schema[column].dataType
-    c = F.col(column)
-    if isinstance(dtype, T.TimestampNTZType):
-        return ntz_epoch_seconds(c)
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.NumericType):
-        return c.cast("double")
-    raise TypeError(f"cannot split key ranges on {column!r} of type {dtype.simpleString()}")
-
-
 def hot_key_rows(df: DataFrame) -> int:
     """Row count above which a key is split; set ``tidemark.skew.hotKeyRows`` to tune."""
     return int(df.sparkSession.conf.get("tidemark.skew.hotKeyRows", str(DEFAULT_HOT_ROWS)))
 
 
-# Sub-ranges per hot key are this many times finer than rows / hot_rows, so a key
-# whose rows bunch up in time still spreads; adaptive execution merges the
-# small partitions this leaves back to its target size.
-OVERSPLIT = 8
+def find_hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> DataFrame | None:
+    """The keys with more than ``hot_rows`` rows as a written table, or None when there are none."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tm_rows"))
+    hot = counts.filter(F.col("_tm_rows") > (hot_rows or hot_key_rows(df))).select(*keys)
+    return None if hot.isEmpty() else materialize(hot, "hot-keys")
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
-                  hot_rows: int | None = None, max_hot_keys: int = 10_000,
-                  max_subranges: int = 65_536) -> DataFrame | None:
-    """The hot keys with their ordering range and sub-range count, or None when there are none.
+def partition_by_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
+                     hot: DataFrame | None) -> tuple[DataFrame, Column | None]:
+    """Partition rows for per-key windows, cutting the keys in ``hot`` along ``order_cols``.
 
-    Counting is a partial aggregate (one row per key and task crosses the
-    shuffle).  The hot keys themselves, at most ``max_hot_keys`` rows, are
-    brought to the driver once and returned as a small local table, so the
-    count is not recomputed when the table is broadcast.
-    """
-    keys = list(keys)
-    hot_rows = hot_rows or hot_key_rows(df)
-    pos = _position(df, order_col)
-    counts = (df.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("_tm_rows"),
-                   F.min(pos).alias("_tm_lo"), F.max(pos).alias("_tm_hi")))
-    hot = (counts.filter(F.col("_tm_rows") > hot_rows)
-           .orderBy(F.col("_tm_rows").desc())
-           .limit(max_hot_keys)
-           .select(*keys, "_tm_lo", "_tm_hi",
-                   F.least(F.ceil(F.col("_tm_rows") * F.lit(OVERSPLIT) / F.lit(hot_rows)),
-                           F.lit(max_subranges)).cast("double").alias("_tm_n"),
-                   F.lit(True).alias(HOT)))
-    rows = hot.collect()
-    return df.sparkSession.createDataFrame(rows, hot.schema) if rows else None
-
-
-def hot_row_filter(hot: DataFrame, keys: Sequence[str]) -> Column:
-    """A literal predicate selecting the rows of the (collected, bounded) hot keys.
-
-    Being a plain comparison of input columns with literals, it is pushed down
-    to just above the scan, so work on hot rows alone never parses or shuffles
-    the rest of the input.
-    """
-    rows = hot.select(*keys).collect()
-    if len(keys) == 1:
-        return F.col(keys[0]).isin([r[0] for r in rows])
-    cond = F.lit(False)
-    for r in rows:
-        one = F.lit(True)
-        for k, v in zip(keys, r):
-            one = one & (F.col(k) == F.lit(v))
-        cond = cond | one
-    return cond
-
-
-def split_hot_keys(df: DataFrame, keys: Sequence[str], order_col: str,
-                   hot_rows: int | None = None, max_hot_keys: int = 10_000,
-                   max_subranges: int = 65_536) -> tuple[DataFrame, Column | None]:
-    """Add sub-range and hot-key columns and hash-partition on (keys, sub-range).
-
-    Keys with more than ``hot_rows`` rows get ``ceil(rows * OVERSPLIT / hot_rows)``
-    equal-width sub-ranges of ``order_col`` (at most ``max_subranges``); all
-    other keys are not split.
-    Returns the rows and a predicate selecting the hot keys' rows (None when
-    no key is hot).  With no hot key nothing is added: rows are
-    hash-partitioned on the keys alone, the plan has no join and the
-    sequencing needs no summary.
+    Returns the rows and a predicate that selects those of hot keys (None when
+    ``hot`` is None; then nothing is added and rows are hash-partitioned on the keys
+    alone).  Otherwise the number of its cut is added to every row and rows are
+    hash-partitioned on keys and cut.  The cut rows are written once, so a retried
+    task finds them in the same cut.
     """
     keys = list(keys)
-    hot = find_hot_keys(df, keys, order_col, hot_rows, max_hot_keys, max_subranges)
     if hot is None:
         return df.repartition(*keys), None
-    pos = _position(df, order_col)
-    # The hot-key table has at most max_hot_keys rows, so broadcasting it is bounded.
-    joined = df.join(F.broadcast(hot), keys, "left")
-    width = F.col("_tm_hi") - F.col("_tm_lo") + F.lit(1.0)
-    sub = F.when(F.col(HOT),
-                 F.coalesce(F.floor((pos - F.col("_tm_lo")) / width * F.col("_tm_n")), F.lit(0)))
-    return (joined
-            .withColumn(SUB, F.coalesce(sub, F.lit(0)).cast("int"))
-            .withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
-            .drop("_tm_lo", "_tm_hi", "_tm_n")
-            .repartition(*keys, SUB)), hot_row_filter(hot, keys)
-
-
-def split_columns(df: DataFrame) -> list[str]:
-    """The split columns present on ``df`` (none when no key was hot)."""
-    return [c for c in (SUB, HOT) if c in df.columns]
+    named = hot.select(*[F.col(k).alias(f"_tm_hot_{i}") for i, k in enumerate(keys)])
+    is_hot = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_tm_hot_{i}")) for i, k in enumerate(keys)])
+    cold = df.join(named, is_hot, "left_anti").withColumn(SUB, F.lit(0)).withColumn(HOT, F.lit(False))
+    order = [F.col(c).asc_nulls_first() for c in [*keys, *order_cols]]
+    # A given number of cuts is kept; adaptive execution would merge small ones.
+    cuts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = materialize(df.join(named, is_hot, "left_semi").repartitionByRange(cuts, *order)
+                      .withColumn(SUB, F.spark_partition_id()), "hot-rows").withColumn(HOT, F.lit(True))
+    return cold.unionByName(cut).repartition(*keys, SUB), F.col(HOT)
+
+
+def split_hot_keys(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
+                   hot_rows: int | None = None) -> tuple[DataFrame, Column | None]:
+    """:func:`partition_by_key` with the keys of more than ``hot_rows`` rows as hot keys."""
+    return partition_by_key(df, keys, order_cols, find_hot_keys(df, keys, hot_rows))
 
 
 def window_keys(keys: Sequence[str], hot) -> list[str]:
