@@ -23,8 +23,8 @@ def open_end() -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{OPEN_END}'")
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-# Largest epoch millisecond value that is still a valid timestamp (9999-12-31 23:59:59.999).
-_MAX_EPOCH_MS = 253402300799999
+# Epoch milliseconds of the first and last moment that a timestamp can hold: years 1 to 9999.
+MIN_EPOCH_MS, MAX_EPOCH_MS = -62135596800000, 253402300799999
 _DIGITS = r"^[0-9]+$"
 _TEXT_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
@@ -38,7 +38,7 @@ def _col(c) -> Column:
 
 def epoch_millis_to_ntz(ms: Column) -> Column:
     """Epoch milliseconds (a LONG) to UTC wall-clock ``TIMESTAMP_NTZ``; out of range gives NULL."""
-    return F.when(ms.between(0, _MAX_EPOCH_MS),
+    return F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS),
                   F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH)))
 
 
