@@ -23,12 +23,17 @@ AXES_SAMPLE = 4096  #: vectors from which the principal axes are taken; they aff
 BLOCK = 16
 
 
+def unit_vectors(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1; by their largest component first, so that no square overflows."""
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def principal_axes(vectors: DataFrame, sample: int = AXES_SAMPLE) -> np.ndarray:
     """Orthogonal axes in descending order of the length that unit vectors have along them."""
     rows = vectors.select("vector").orderBy(F.xxhash64("vec_id")).limit(sample).toArrow().column(0).to_pylist()
     width = max((len(r) for r in rows), default=1)
-    units = np.array([r for r in rows if len(r) == width], dtype=np.float64).reshape(-1, width)
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    units = unit_vectors(np.array([r for r in rows if len(r) == width], dtype=np.float64).reshape(-1, width))
     return np.linalg.eigh(units.T @ units)[1][:, ::-1]
 
 
@@ -90,9 +95,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     def compare(key: tuple, group: pa.Table) -> pa.Table:
         group = group.sort_by("vec_id")
         ids, copies, tile = (group.column(c).to_numpy() for c in ("vec_id", "copies", "tile"))
-        units = group.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        units = units / np.abs(units).max(axis=1, keepdims=True)
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        units = unit_vectors(group.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
         first = np.flatnonzero(tile == key[2].as_py())
         second = np.flatnonzero(tile == key[3].as_py())
         a, b = linked(units[first], units[second], axes, cosine)

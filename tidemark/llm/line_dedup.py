@@ -85,7 +85,7 @@ def frequent_tokens(docs: DataFrame, most: int = FREQUENT_TOKENS) -> tuple[np.nd
            .orderBy(F.desc("count"), "token").limit(most).toArrow())
     tokens = top.column("token").to_numpy().astype(np.uint64)
     order = np.argsort(tokens)
-    return tokens[order], (len(tokens) - 1 - np.arange(len(tokens), dtype=np.uint64))[order]
+    return tokens[order], np.arange(len(tokens), dtype=np.uint64)[::-1][order]
 
 
 def _lines(docs: DataFrame, frequency: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
