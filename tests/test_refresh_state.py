@@ -1,11 +1,11 @@
-"""Refresh from stored history state: exact, repeatable, and confined to touched buckets."""
+"""Refresh from stored history state: exact, repeatable, and confined to touched keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_spark
-from tidemark.operators.scd2 import FIRST_INGEST, refresh_from_state, scd2_current, scd2_history
-from tidemark.plans.history import (KEY_BUCKET, read_bucketed_current, read_bucketed_history,
-                                    refresh_bucketed_history)
+from tidemark.operators.scd2 import FIRST_INGEST, refresh_from_state, scd2_history
+from tidemark.plans.history import read_history_log, refresh_history_log
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table
 
@@ -30,25 +30,28 @@ def test_state_refresh_in_any_arrival_order_equals_full_build(spark, tables):
     assert_same_rows(rows_of_spark(state.drop(FIRST_INGEST)), full, "state refresh")
 
 
-def test_bucketed_refresh_is_repeatable_and_touches_only_batch_buckets(spark, tables):
+def test_refreshes_write_only_touched_chains_and_can_be_repeated(spark, tables):
     land = read_table(spark, tables, "landing_customers")
-    root = fresh_dir(spark, "t-bucketed")
+    root = fresh_dir(spark, "t-state")
     first, second, third = _batches(land)
-    refresh_bucketed_history(first.unionByName(second), root, KEY, buckets=8)
-    small = land.filter(F.col("customer_id") == 100007)
-    buckets = {r[0] for r in spark.read.parquet(f"{root}/history")
-               .filter(F.col("customer_id") == 100007).select(KEY_BUCKET).distinct().collect()}
-    def files():
-        return {r[0] for r in spark.read.parquet(f"{root}/history")
-                .filter(~F.col(KEY_BUCKET).isin(list(buckets)))
-                .select(F.input_file_name()).distinct().collect()}
-    before = files()
-    refresh_bucketed_history(small.filter(F.col("ingested_at") >= F.lit("2026-01-01").cast("timestamp_ntz")),
-                             root, KEY, buckets=8)
-    assert files() == before
-    refresh_bucketed_history(third, root, KEY, buckets=8)
-    refresh_bucketed_history(third, root, KEY, buckets=8)
-    full = scd2_history(land, KEY)
-    assert_same_rows(rows_of_spark(read_bucketed_history(spark, root)), rows_of_spark(full), "bucketed")
-    assert_same_rows(rows_of_spark(read_bucketed_current(spark, root)),
-                     rows_of_spark(scd2_current(full)), "bucketed current")
+    refresh_history_log(first.unionByName(second), root, 1, KEY)
+    one = third.filter(F.col("customer_id") == 100007)
+    path = refresh_history_log(one, root, 2, KEY)
+    assert [tuple(r) for r in spark.read.parquet(path).select(*KEY).distinct().collect()] == [(100007,)]
+    for version, compact_every in ((3, 50), (3, 50), (4, 2)):
+        refresh_history_log(third, root, version, KEY, compact_every=compact_every)
+    assert_same_rows(rows_of_spark(read_history_log(spark, root, KEY).drop(FIRST_INGEST)), rows_of_spark(scd2_history(land, KEY)), "log")
+
+
+def test_a_refresh_that_died_while_writing_is_repeated(spark, tables):
+    land = read_table(spark, tables, "landing_customers")
+    root = fresh_dir(spark, "t-state")
+    first, second, third = _batches(land)
+    refresh_history_log(first, root, 1, KEY)
+    broken = second.withColumn("region", F.when(F.col("customer_id") % 50 == 0, F.raise_error(F.lit("executor lost"))).otherwise(F.col("region")))
+    with pytest.raises(Exception, match="executor lost"):
+        refresh_history_log(broken, root, 2, KEY)
+    assert_same_rows(rows_of_spark(read_history_log(spark, root, KEY).drop(FIRST_INGEST)), rows_of_spark(scd2_history(first, KEY)), "before")
+    refresh_history_log(second, root, 2, KEY)
+    refresh_history_log(third, root, 3, KEY)
+    assert_same_rows(rows_of_spark(read_history_log(spark, root, KEY).drop(FIRST_INGEST)), rows_of_spark(scd2_history(land, KEY)), "after")

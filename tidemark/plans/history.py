@@ -10,18 +10,18 @@ a folder of Parquet tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.scd2 import (FIRST_INGEST, history_by_ingest_time, latest_versions,
-                                     refresh_from_state, scd2_current, scd2_history,
+                                     refresh_from_state, resolve, scd2_current, scd2_history,
                                      unversioned_rows)
 from tidemark.plans.oracle_sql import (ORDER_DATA, customer_history_sql, order_history_sql,
                                        version_time_sql)
 from tidemark.session import fresh_dir
-from tidemark.sources.tables import (committed_versions, path_exists, read_table, write_table,
-                                     write_version)
+from tidemark.sources.tables import committed_versions, publish, read_table, write_version
 
 CUSTOMER_HISTORY_SQL = customer_history_sql()
 CUSTOMER_CURRENT_SQL = (
@@ -52,7 +52,10 @@ def build_history_tables(landing: DataFrame, target_dir: str, keys: Sequence[str
                          cursor: str | None = "updated_at", delete_flag: str | None = "is_deleted",
                          keep_deleted_current: bool = False, hot_rows: int | None = None,
                          outputs: Sequence[str] = ("history", "current", "rejects")) -> dict[str, str]:
-    """Write the chosen ``outputs`` (history, current, rejects) below ``target_dir``.
+    """Write the chosen ``outputs`` (history, current, rejects) as new versions below ``target_dir``.
+
+    Returns the path of each version written; the previous version stays readable
+    until the new one is complete.
 
     When the history is written, the current table is derived from the
     written history, so the change log is versioned only once; otherwise the
@@ -62,19 +65,39 @@ def build_history_tables(landing: DataFrame, target_dir: str, keys: Sequence[str
     difference).
     """
     spark = landing.sparkSession
-    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in outputs}
+    root = target_dir.rstrip("/")
+    paths = {}
     history = scd2_history(landing, keys, cursor, delete_flag, hot_rows=hot_rows)
-    if "history" in paths:
-        write_table(history, paths["history"])
+    if "history" in outputs:
+        paths["history"] = publish(history, f"{root}/history")
         history = spark.read.parquet(paths["history"])
-    if "current" in paths:
+    if "current" in outputs:
         current = latest_versions(history) if keep_deleted_current else scd2_current(history)
-        write_table(current, paths["current"])
-    if "rejects" in paths:
-        write_table(unversioned_rows(landing, cursor), paths["rejects"])
+        paths["current"] = publish(current, f"{root}/current")
+    if "rejects" in outputs:
+        paths["rejects"] = publish(unversioned_rows(landing, cursor), f"{root}/rejects")
     return paths
 
 
+def build_table_history(landing: DataFrame, target_dir: str, cursor: str = "updated_at",
+                        delete_flag: str = "is_deleted") -> dict[str, str]:
+    """History and current tables of any landed table, told by its columns alone.
+
+    The key is the first column.  Versions are timed by the cursor column where the
+    table has one and else by ingestion, and without a delete flag nothing is deleted.
+    """
+    flag = resolve(landing, delete_flag)
+    if resolve(landing, cursor):
+        return build_history_tables(landing, target_dir, None, cursor, flag, keep_deleted_current=flag is None)
+    root = target_dir.rstrip("/")
+    history = history_by_ingest_time(landing, then_by=())
+    if not flag:
+        history = history.withColumn("is_deleted", F.lit(False))
+    paths = {"history": publish(history, f"{root}/history")}
+    stored = landing.sparkSession.read.parquet(paths["history"])
+    return paths | {"current": publish(scd2_current(stored), f"{root}/current")}
+
+
 def _customer_tables(spark: SparkSession, tables_dir: str, outputs: Sequence[str]) -> dict[str, str]:
     landing = read_table(spark, tables_dir, "landing_customers")
     return build_history_tables(landing, fresh_dir(spark, "customer_history"), ["customer_id"],
@@ -166,61 +189,59 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(FIRST_INGEST)
 
 
-# --- bucketed history state: refreshes read and rewrite only the buckets a batch touches ----
-
-KEY_BUCKET = "key_bucket"
+# --- history state as a log: each refresh adds the rebuilt chains of the keys it touches ----
 
+COMPACT_EVERY = 50
+_VERSION = "_tm_state_version"
 
-def key_bucket(keys: Sequence[str], buckets: int):
-    """Hash bucket of the key columns, the partition column of a bucketed history."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
+def refresh_history_log(batch: DataFrame, root: str, version: int, keys: Sequence[str],
+                        cursor: str | None = "updated_at", delete_flag: str | None = "is_deleted",
+                        compact_every: int = COMPACT_EVERY) -> str:
+    """Fold ``batch`` into the history log under ``root`` as version ``version``.
 
-def _bucketed_write(df: DataFrame, path: str, keys: Sequence[str], buckets: int, dynamic: bool) -> None:
-    writer = df.withColumn(KEY_BUCKET, key_bucket(keys, buckets)).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(KEY_BUCKET).parquet(path)
-
-
-def refresh_bucketed_history(batch: DataFrame, root: str, keys: Sequence[str], buckets: int = 1024,
-                             cursor: str | None = "updated_at",
-                             delete_flag: str | None = "is_deleted") -> None:
-    """Fold ``batch`` into the bucketed history state under ``root``, touching only its buckets.
-
-    ``<root>/history`` holds every version with its first ingestion time and
-    ``<root>/latest`` the newest version of every key (deletes included), both
-    partitioned by key bucket.  Only the buckets of the batch's keys are read
-    (partition pruning) and replaced (dynamic partition overwrite); the
-    landing log is never re-read.  A touched bucket can never become empty,
-    since a key's history only grows, so no stale bucket survives.  Re-running
-    a batch, also after a failure part-way through the commit, gives the same
-    state: stored versions and replayed rows merge into the same versions.
+    Only the chains of the keys in the batch are written: their stored versions and
+    the new rows, numbered and chained anew.  The fold reads versions below its own,
+    so a refresh that failed at any step is repeated with the same result.  After
+    ``compact_every`` refreshes the log is compacted first.
     """
     spark = batch.sparkSession
-    hist_path, latest_path = f"{root.rstrip('/')}/history", f"{root.rstrip('/')}/latest"
-    # At most `buckets` values reach the driver.
-    touched = [r[0] for r in batch.select(key_bucket(keys, buckets)).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, hist_path):
-        state = (spark.read.parquet(hist_path).filter(F.col(KEY_BUCKET).isin(touched))
-                 .drop(KEY_BUCKET))
+    if len(_chains(spark, root, version)[1]) >= compact_every:
+        compact_history_log(spark, root, keys, version)
+    state = read_history_log(spark, root, keys, version)
+    if state is None:
+        prior = scd2_history(batch.limit(0), list(keys), cursor, delete_flag, keep_first_ingest=True)
     else:
-        state = scd2_history(batch.limit(0), list(keys), cursor, delete_flag, keep_first_ingest=True)
-    refreshed = refresh_from_state(state, batch, keys, cursor, delete_flag)
-    _bucketed_write(refreshed, hist_path, keys, buckets, dynamic=True)
-    latest = (spark.read.parquet(hist_path).filter(F.col(KEY_BUCKET).isin(touched))
-              .filter(F.col("is_current")).drop(KEY_BUCKET))
-    _bucketed_write(latest, latest_path, keys, buckets, dynamic=True)
+        prior = state.join(batch.select(*keys).distinct(), list(keys), "left_semi").select(state.columns)
+    return write_version(refresh_from_state(prior, batch, keys, cursor, delete_flag), f"{root.rstrip('/')}/chains", version)
 
 
-def read_bucketed_history(spark: SparkSession, root: str) -> DataFrame:
-    """The history of a bucketed state, with the contract columns only."""
-    return spark.read.parquet(f"{root.rstrip('/')}/history").drop(KEY_BUCKET, FIRST_INGEST)
+def _chains(spark: SparkSession, root: str, before: int | None) -> tuple[int | None, list[int]]:
+    """The compacted version to start from, and the versions of chains written after it."""
+    earlier = lambda name: [v for v in committed_versions(spark, f"{root.rstrip('/')}/{name}") if before is None or v < before]
+    whole = earlier("whole")
+    return whole[-1] if whole else None, [v for v in earlier("chains") if not whole or v > whole[-1]]
 
 
-def read_bucketed_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current table of a bucketed state: newest versions that are not deletes."""
-    latest = spark.read.parquet(f"{root.rstrip('/')}/latest").drop(KEY_BUCKET, FIRST_INGEST)
-    return scd2_current(latest)
+def read_history_log(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """The history state of a log (or as it was before a version), None when nothing is written.
+
+    A key's newest chain counts; keys without one since the last compaction come
+    from there.
+    """
+    keys, root = list(keys), root.rstrip("/")
+    whole, chains = _chains(spark, root, before)
+    base = None if whole is None else spark.read.parquet(f"{root}/whole/v={whole}")
+    if not chains:
+        return base
+    written = reduce(DataFrame.unionByName, [spark.read.parquet(f"{root}/chains/v={v}").withColumn(_VERSION, F.lit(v)) for v in chains])
+    newest = written.groupBy(*keys).agg(F.max(_VERSION).alias(_VERSION))
+    changed = written.join(newest, [*keys, _VERSION], "left_semi").drop(_VERSION)
+    return changed if base is None else base.join(newest, keys, "left_anti").unionByName(changed)
+
+
+def compact_history_log(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> None:
+    """Write the state of a history log as one table, from which later reads start."""
+    chains = _chains(spark, root, before)[1]
+    if chains:
+        write_version(read_history_log(spark, root, keys, before), f"{root.rstrip('/')}/whole", chains[-1])

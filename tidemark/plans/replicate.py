@@ -1,16 +1,19 @@
 """Replication cycles: mirror, snapshots, change capture and history mode.
 
 A cycle is one lazy plan per table (read, filter, stamp, write) with no
-shuffle.  Targets are Parquet folders; appends add files, overwrites replace
-the folder through the commit protocol, so a failed cycle leaves the previous
-target intact and a retried cycle gives the same result.
+shuffle.  A mirror is a table whose versions replace each other, a landing log one
+whose versions add up (see :mod:`tidemark.sources.tables`); the version of a cycle
+is its time.  A failed cycle therefore changes nothing that readers see, and a
+repeated one replaces only its own rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,68 +22,74 @@ from pyspark.sql import types as T
 from tidemark.functions.cursor import version_time
 from tidemark.operators.lineage import stamp_lineage
 from tidemark.operators.scd2 import with_version_time
-from tidemark.plans.history import (CUSTOMER_HISTORY_SQL, build_history_tables,
-                                    refresh_bucketed_history)
+from tidemark.plans.history import (CUSTOMER_HISTORY_SQL, build_history_tables, build_table_history,
+                                    refresh_history_log)
 from tidemark.plans.oracle_sql import version_time_sql
 from tidemark.session import fresh_dir
 from tidemark.sources import catalog as CAT
 from tidemark.sources.extract import extract_incremental
-from tidemark.sources.tables import path_exists, read_table
+from tidemark.sources.tables import (committed_versions, path_exists, publish, read_latest_version, read_log,
+                                     read_table, write_version)
 
 SYSTEM = "SRC_ERP"
 SCHEMA = "sales"
 
+log = logging.getLogger(__name__)
+T_ = TypeVar("T_")
 
-def land_append(df: DataFrame, target: str) -> None:
-    """Append to the landing folder, creating it on first use."""
-    df.write.mode("append").parquet(target)
 
-
-def land_overwrite(df: DataFrame, target: str) -> None:
-    """Replace the landing folder's content once per cycle (empty source, empty target)."""
-    df.write.mode("overwrite").parquet(target)
+def cycle_version(at: dt.datetime) -> int:
+    """The version number of the cycle at ``at``, to the second."""
+    return int(at.strftime("%Y%m%d%H%M%S"))
 
 
 def replicate_mirror(source: DataFrame, target: str, table: str, at: dt.datetime,
-                     system: str = SYSTEM, schema: str = SCHEMA, mode: str = "gold_mirror") -> None:
-    """Mirror mode: the target becomes the stamped snapshot; hard deletes propagate."""
-    land_overwrite(stamp_lineage(source, system, schema, table, mode, at), target)
+                     system: str = SYSTEM, schema: str = SCHEMA, mode: str = "gold_mirror") -> str:
+    """Mirror mode: the target becomes the stamped snapshot; hard deletes propagate.
+
+    Read the mirror with :func:`tidemark.sources.tables.read_latest_version`.
+    """
+    return publish(stamp_lineage(source, system, schema, table, mode, at), target)
 
 
 def replicate_snapshot(source: DataFrame, target: str, table: str, at: dt.datetime,
-                       system: str = SYSTEM, schema: str = SCHEMA, mode: str = "snapshot") -> None:
+                       system: str = SYSTEM, schema: str = SCHEMA, mode: str = "snapshot") -> str:
     """Snapshot mode: append a stamped full copy, keeping earlier copies."""
-    land_append(stamp_lineage(source, system, schema, table, mode, at), target)
+    return write_version(stamp_lineage(source, system, schema, table, mode, at), target, cycle_version(at))
 
 
-def high_watermark(spark: SparkSession, target: str, cursor: str) -> dt.datetime | None:
-    """Highest committed cursor of a landing folder (None when it does not exist or is empty)."""
-    if not path_exists(spark, target):
-        return None
-    landed = spark.read.parquet(target)
-    return landed.agg(F.max(version_time(landed, cursor))).first()[0]
+def high_watermark(spark: SparkSession, target: str, cursor: str, before: int | None = None) -> dt.datetime | None:
+    """Highest cursor in the landing log at ``target`` (None without any readable one).
+
+    Every cycle lands only rows past the mark of those before it, so the newest
+    cycle that has a cursor holds the highest; earlier ones are not read.
+    """
+    for version in reversed(committed_versions(spark, target)):
+        if before is None or version < before:
+            landed = spark.read.parquet(f"{target.rstrip('/')}/v={version}")
+            mark = landed.agg(F.max(version_time(landed, cursor))).first()[0]
+            if mark is not None:
+                return mark
+    return None
 
 
 def replicate_cdc(source: DataFrame, target: str, table: str, cursor: str, at: dt.datetime,
                   until: dt.datetime | None = None, system: str = SYSTEM, schema: str = SCHEMA,
                   mode: str = "cdc") -> int:
-    """Change capture: append rows whose cursor passed the target's mark, up to ``until``.
+    """Change capture: append rows whose cursor passed the mark of earlier cycles, up to ``until``.
 
-    The mark is read from the committed target, so it can never run ahead of
-    what landed.  Returns the number of appended rows; an idle cycle appends
-    nothing (and writes no files).
+    The mark is read from committed cycles, so it can never run ahead of what
+    landed.  The first cycle without ``until`` lands every row; afterwards rows
+    without a cursor never count as new.  Returns the number of appended rows; an
+    idle cycle appends none.
     """
-    spark = source.sparkSession
-    mark = high_watermark(spark, target, cursor)
+    spark, version = source.sparkSession, cycle_version(at)
+    mark = high_watermark(spark, target, cursor, version)
     batch = extract_incremental(source, cursor, mark, until)
-    stamped = stamp_lineage(batch, system, schema, table, mode, at)
-    path = f"{target.rstrip('/')}-staging-{at.strftime('%Y%m%d%H%M%S')}"
-    stamped.write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path)
-    n = staged.count()
-    if n:
-        land_append(staged, target)
-    return n
+    if mark is None and any(v < version for v in committed_versions(spark, target)):
+        batch = batch.filter(F.col(cursor).isNotNull())
+    path = write_version(stamp_lineage(batch, system, schema, table, mode, at), target, version)
+    return spark.read.parquet(path).count()
 
 
 def high_watermarks(logs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -113,8 +122,8 @@ def mirror_changed(sources: Mapping[str, tuple[DataFrame, str]], cursor: str, at
     for table, (src, target) in sources.items():
         has_cursor = cursor in src.columns
         s = change_probe(src, cursor if has_cursor else None).first()
-        if path_exists(spark, target):
-            mirror = spark.read.parquet(target)
+        if committed_versions(spark, target):
+            mirror = read_latest_version(spark, target)
             t = change_probe(mirror, cursor if cursor in mirror.columns else None).first()
             t_rows, t_max = t["rows"], t["max_cursor"]
         else:
@@ -132,92 +141,120 @@ def mirror_changed(sources: Mapping[str, tuple[DataFrame, str]], cursor: str, at
     return spark.createDataFrame(rows, schema_)
 
 
-def replicate_schema(spark: SparkSession, tables: DataFrame, resolve_source: Callable[[str], DataFrame],
-                     target_root: str, mode: str, at: dt.datetime, cursor: str = "updated_at",
-                     batch_size: int = 50) -> DataFrame:
-    """Run one mode over every discovered table; a failing table does not stop the rest.
+def each_table(names: Sequence[str], run: Callable[[str], T_], batch_size: int = 50) -> dict[str, T_ | None]:
+    """``run`` for every table, ``batch_size`` at a time as concurrent Spark jobs.
 
-    ``tables`` holds the discovered (table_schema, table_name) rows; only
-    their names reach the driver.  Tables run as concurrent Spark jobs,
-    ``batch_size`` at a time.  Returns (table_name, status, rows_landed), the
-    rows landed by this run.
+    A table that fails gives None and its error goes to the log; the rest go on.
     """
-    names = sorted({r.table_name for r in tables.select("table_name").distinct().collect()})
 
-    def run(name: str):
+    def isolated(name: str) -> T_ | None:
         try:
-            target = f"{target_root.rstrip('/')}/{name}"
-            src = resolve_source(name)
-            if mode in ("cdc", "scd2"):
-                return name, "ok", replicate_cdc(src, target, name, cursor, at, mode=mode)
-            if mode == "gold_mirror":
-                replicate_mirror(src, target, name, at, mode=mode)
-            elif mode == "snapshot":
-                replicate_snapshot(src, target, name, at, mode=mode)
-            else:
-                raise ValueError(f"unknown replication mode {mode!r}")
-            return name, "ok", spark.read.parquet(target).count()
+            return run(name)
         except Exception:
-            return name, "failed", 0
+            log.exception("table %s failed", name)
+            return None
 
-    results = []
+    results = {}
     for i in range(0, len(names), batch_size):
         with ThreadPoolExecutor(max_workers=batch_size) as pool:
-            results.extend(pool.map(run, names[i:i + batch_size]))
-    return spark.createDataFrame(results, "table_name string, status string, rows_landed long")
+            results |= zip(names[i:i + batch_size], pool.map(isolated, names[i:i + batch_size]))
+    return results
+
+
+def replicate_schema(spark: SparkSession, tables: DataFrame, resolve_source: Callable[[str], DataFrame],
+                     target_root: str, mode: str, at: dt.datetime, cursor: str = "updated_at",
+                     batch_size: int = 50) -> DataFrame:
+    """Run one mode over every discovered table; a failing table does not stop the rest.
+
+    ``tables`` holds the discovered (table_schema, table_name) rows; only
+    their names reach the driver.  Tables land below ``<target_root>/<schema>/<table>``;
+    mode ``scd2`` also builds their history and current tables there.  Returns
+    (table_name, status, rows_landed), the rows landed by this run.
+    """
+    names = sorted({(r.table_schema, r.table_name) for r in tables.select("table_schema", "table_name").distinct().collect()})
+
+    def run(name: tuple[str, str]) -> int:
+        schema, table = name
+        root = f"{target_root.rstrip('/')}/{schema}/{table}"
+        source, target = resolve_source(table), f"{root}/landing"
+        if mode in ("cdc", "scd2"):
+            landed = replicate_cdc(source, target, table, cursor, at, schema=schema, mode=mode)
+            if mode == "scd2":
+                build_table_history(read_log(spark, target), f"{root}/tables", cursor)
+            return landed
+        if mode not in ("gold_mirror", "snapshot"):
+            raise ValueError(f"unknown replication mode {mode!r}")
+        cycle = replicate_mirror if mode == "gold_mirror" else replicate_snapshot
+        return spark.read.parquet(cycle(source, target, table, at, schema=schema, mode=mode)).count()
+
+    results = each_table(names, run, batch_size)
+    return spark.createDataFrame([(table, "failed" if n is None else "ok", n or 0) for (_, table), n in results.items()],
+                                 "table_name string, status string, rows_landed long")
+
+
+def build_schema_history(landed: Mapping[str, DataFrame], target_root: str, include: Sequence[str] | None = None,
+                         exclude: Sequence[str] = (), batch_size: int = 50) -> dict[str, dict[str, str] | None]:
+    """History and current tables of every landed table, without settings per table.
+
+    ``include`` and ``exclude`` name tables.  Returns the paths written for each
+    table, None for one that failed.
+    """
+    names = sorted(n for n in landed if (include is None or n in include) and n not in exclude)
+    return each_table(names, lambda name: build_table_history(landed[name], f"{target_root.rstrip('/')}/{name}"), batch_size)
 
 
-def create_landing_tables(spark: SparkSession, columns: DataFrame, target_root: str) -> DataFrame:
+def create_landing_tables(spark: SparkSession, columns: DataFrame, target_root: str, batch_size: int = 50) -> DataFrame:
     """Create an empty landing folder per table from its landing columns; never replace one.
 
     ``columns`` is :func:`tidemark.sources.catalog.landing_columns` output; the
     table definitions are metadata and are brought to the driver to issue one
     create per table.  Returns (table_name, column_count, created).
     """
-    defs: dict[str, list] = {}
+    defs: dict[tuple[str, str], list] = {}
     for r in columns.orderBy("table_schema", "table_name", "position").collect():
-        defs.setdefault(r.table_name, []).append((r.column_name, r.spark_type))
-    results = []
-    for name, cols in sorted(defs.items()):
-        target = f"{target_root.rstrip('/')}/{name}"
-        created = not path_exists(spark, target)
-        if created:
-            ddl = ", ".join(f"`{c}` {t}" for c, t in cols)
-            spark.createDataFrame([], ddl).write.mode("errorifexists").parquet(target)
-        results.append((name, len(cols), created))
-    return spark.createDataFrame(results, "table_name string, column_count int, created boolean")
+        defs.setdefault((r.table_schema, r.table_name), []).append((r.column_name, r.spark_type))
+
+    def create(name: tuple[str, str]) -> bool:
+        target = "/".join([target_root.rstrip("/"), *name])
+        if path_exists(spark, target):
+            return False
+        ddl = ", ".join(f"`{c}` {t}" for c, t in defs[name])
+        spark.createDataFrame([], ddl).write.mode("errorifexists").parquet(target)
+        return True
+
+    made = each_table(sorted(defs), create, batch_size)
+    return spark.createDataFrame([(name[1], len(defs[name]), bool(new)) for name, new in made.items()],
+                                 "table_name string, column_count int, created boolean")
 
 
 def replicate_scd2_cycle(source: DataFrame, landing: DataFrame, target_dir: str, at: dt.datetime,
                          keys=("customer_id",), cursor: str = "updated_at",
                          as_landed: Callable[[DataFrame], DataFrame] | None = None,
                          system: str = SYSTEM, schema: str = SCHEMA, table: str = "customers",
-                         state_root: str | None = None, buckets: int = 1024) -> dict:
+                         state_root: str | None = None) -> dict:
     """History mode: a change-capture cycle into the landing log, then history and current.
 
-    The mark is the highest version time already in the landing log; new
-    source rows are converted to the landing encoding by ``as_landed``,
-    stamped and appended as a new part of the log.  With ``state_root`` naming
-    an existing bucketed history state, only the cycle's rows are folded into
-    it (touched buckets are rewritten); otherwise history and current are
-    built from the whole grown log.
+    The log is ``landing`` and what earlier cycles added below ``target_dir``; its
+    highest version time is the mark.  New source rows are converted to the landing
+    encoding by ``as_landed``, stamped and added as this cycle's part.  With
+    ``state_root`` naming a history log, only the cycle's rows are folded into it;
+    otherwise history and current are built from the whole grown log.
     """
-    spark = source.sparkSession
-    mark = with_version_time(landing, cursor).agg(F.max("_tm_vts")).first()[0]
+    spark, version, log_root = source.sparkSession, cycle_version(at), f"{target_dir.rstrip('/')}/landing"
+    earlier = read_log(spark, log_root, version)
+    landed = landing if earlier is None else landing.unionByName(earlier)
+    mark = with_version_time(landed, cursor).agg(F.max("_tm_vts")).first()[0]
     batch = extract_incremental(source, cursor, mark, None) if mark else source.filter(
         F.col(cursor).isNotNull())
     if as_landed:
         batch = as_landed(batch)
-    part = f"{target_dir.rstrip('/')}/landing_cycle"
-    stamp_lineage(batch, system, schema, table, "scd2", at).write.mode("overwrite").parquet(part)
+    part = write_version(stamp_lineage(batch, system, schema, table, "scd2", at), log_root, version)
     cycle = spark.read.parquet(part)
-    if state_root and path_exists(spark, f"{state_root.rstrip('/')}/history"):
-        refresh_bucketed_history(cycle, state_root, list(keys), buckets, cursor)
+    if state_root:
+        refresh_history_log(cycle, state_root, version, list(keys), cursor)
         return {"landing_cycle": part, "state": state_root}
-    grown = landing.unionByName(cycle)
-    paths = build_history_tables(grown, f"{target_dir.rstrip('/')}/tables", list(keys), cursor)
-    paths["landing_cycle"] = part
-    return paths
+    paths = build_history_tables(landed.unionByName(cycle), f"{target_dir.rstrip('/')}/tables", list(keys), cursor)
+    return paths | {"landing_cycle": part}
 
 
 # Cycle times of the registered replication jobs.
@@ -239,7 +276,7 @@ def replicate_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_dir(spark, "products_snapshots")
     for at in SNAPSHOT_CYCLES:
         replicate_snapshot(_src(spark, tables_dir, "src_products"), target, "products", at)
-    return spark.read.parquet(target)
+    return read_log(spark, target)
 
 
 def replicate_cdc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +284,7 @@ def replicate_cdc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_dir(spark, "orders_cdc")
     for at, until in CDC_CYCLES:
         replicate_cdc(_src(spark, tables_dir, "src_orders"), target, "orders", "updated_at", at, until)
-    return spark.read.parquet(target)
+    return read_log(spark, target)
 
 
 def customers_as_landed(src: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Reading and writing Parquet tables by path.
 
 Writes go through Spark's file commit protocol, so a task lost mid-write is
-retried without leaving partial files.  Versioned tables keep one folder per
-version (``<root>/v=<n>``); a retried version overwrites only its own folder,
-so writing the same version twice is safe and readers take the highest
-committed version.
+retried without leaving partial files.  Tables that are replaced or grow keep one
+folder per version (``<root>/v=<n>``), which counts once its write has completed.
+A retried version overwrites only its own folder, so a failed write leaves what
+readers see as it was.  A replaced table is its highest committed version, a log is
+all of them together.
 """
 
 from __future__ import annotations
@@ -58,6 +59,18 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return write_table(df, f"{root.rstrip('/')}/v={version}", "overwrite")
 
 
+def publish(df: DataFrame, root: str) -> str:
+    """Replace the table at ``root`` by ``df`` as its next version; return the version's path."""
+    versions = committed_versions(df.sparkSession, root)
+    return write_version(df, root, versions[-1] + 1 if versions else 1)
+
+
+def read_log(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """All committed versions of the log at ``root`` together (or those below ``before``), None without any."""
+    paths = [f"{root.rstrip('/')}/v={v}" for v in committed_versions(spark, root) if before is None or v < before]
+    return spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
+
+
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     versions = committed_versions(spark, root)
     if not versions:

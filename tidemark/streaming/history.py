@@ -1,12 +1,11 @@
 """Keep a type-2 history and its current table fresh from a landing log stream.
 
-Every micro-batch is folded into a bucketed history state with
-:func:`tidemark.plans.history.refresh_bucketed_history`: the keys it touches
-are rebuilt from their stored versions plus the new rows, so late rows,
-replays and tombstones are placed correctly (there is deliberately no
-event-time cutoff), and only the buckets of touched keys are read and
-rewritten.  The landing log is not re-read.  A retried micro-batch folds the
-same rows again and leaves the same state.
+Every micro-batch is folded into a history log with
+:func:`tidemark.plans.history.refresh_history_log`: the keys it touches are rebuilt
+from their stored versions plus the new rows, so late rows, replays and tombstones
+are placed correctly (there is deliberately no event-time cutoff), and only their
+chains are written.  The landing log is not re-read.  A micro-batch is its own
+version of the state, so a retried one replaces only what it wrote itself.
 """
 
 from __future__ import annotations
@@ -17,24 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.history import refresh_bucketed_history
+from tidemark.plans.history import refresh_history_log
 from tidemark.streaming.landing import DEFAULT_TRIGGER, read_feed_stream
 
 
 def stream_scd2(spark: SparkSession, landing_dir: str, schema: T.StructType, root: str,
-                checkpoint: str, keys: Sequence[str], buckets: int = 1024,
+                checkpoint: str, keys: Sequence[str],
                 cursor: str | None = "updated_at", delete_flag: str | None = "is_deleted",
                 trigger: str | None = DEFAULT_TRIGGER, max_files_per_trigger: int | None = None,
                 available_now: bool = False) -> StreamingQuery:
     """Start the refresh stream; the first micro-batch builds history from what exists.
 
-    History and current live under ``root`` (see
-    :func:`tidemark.plans.history.read_bucketed_history` and
-    :func:`tidemark.plans.history.read_bucketed_current`).
+    Read the state under ``root`` with :func:`tidemark.plans.history.read_history_log`.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        refresh_bucketed_history(batch, root, keys, buckets, cursor, delete_flag)
+        batch.persist()
+        try:
+            refresh_history_log(batch, root, batch_id + 1, keys, cursor, delete_flag)
+        finally:
+            batch.unpersist()
 
     stream = read_feed_stream(spark, landing_dir, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
