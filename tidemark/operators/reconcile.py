@@ -116,10 +116,14 @@ def row_count_parity(pairs: Mapping[str, tuple[DataFrame, DataFrame | None]],
                       F.coalesce(ok, F.lit(False)).alias("passed"))
 
 
+def row_text(cols: Sequence[str]) -> Column:
+    """The values joined by ``|``, NULL as empty text."""
+    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
+
 def checksum_row_value(cols: Sequence[str]) -> Column:
     """Row value for an order-insensitive checksum: the first 15 hex digits of the row's MD5."""
-    text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("decimal(38,0)")
+    return F.conv(F.substring(F.md5(row_text(cols)), 1, 15), 16, 10).cast("decimal(38,0)")
 
 
 def table_checksums(tables: Mapping[str, DataFrame], cols: Sequence[str]) -> DataFrame:

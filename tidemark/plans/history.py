@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.repair import repair_history
 from tidemark.operators.scd2 import (FIRST_INGEST, history_by_ingest_time, latest_versions,
                                      refresh_from_state, resolve, scd2_current, scd2_history,
                                      unversioned_rows)
@@ -30,6 +31,13 @@ CUSTOMER_CURRENT_SQL = (
 ORDER_HISTORY_SQL = order_history_sql()
 UNVERSIONED_ROWS_SQL = (f"SELECT * FROM landing_customers WHERE ({version_time_sql('updated_at')}) IS NULL")
 _ORDER_REST = ", ".join(f"{c} NULLS FIRST" for c in ORDER_DATA if c not in ("order_id", "updated_at"))
+REPAIR_HISTORY_SQL = """
+WITH v AS (SELECT * EXCLUDE (effective_to, is_current, version), min(version) AS stored FROM tgt_customer_history GROUP BY ALL)
+SELECT * EXCLUDE (stored), coalesce(lead(effective_from) OVER w, TIMESTAMP '9999-12-31') AS effective_to,
+       lead(effective_from) OVER w IS NULL AS is_current, CAST(row_number() OVER w AS INT) AS version
+FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY effective_from, stored, company_name NULLS FIRST, industry NULLS FIRST,
+  annual_revenue NULLS FIRST, employee_count NULLS FIRST, region NULLS FIRST, created_at NULLS FIRST, updated_at NULLS FIRST,
+  is_deleted NULLS FIRST)"""
 HISTORY_BY_INGEST_TIME_SQL = f"""
 WITH r AS (
   SELECT {", ".join(ORDER_DATA)}, ingested_at AS t,
@@ -141,6 +149,12 @@ def order_history_by_ingest_job(spark: SparkSession, tables_dir: str) -> DataFra
     return history_by_ingest_time(landing, ["order_id"])
 
 
+def repair_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replica's customer history with faulty ranges, flags and numbers rebuilt, as a new version."""
+    repaired = repair_history(read_table(spark, tables_dir, "tgt_customer_history"), ["customer_id"])
+    return spark.read.parquet(publish(repaired, fresh_dir(spark, "repaired-history")))
+
+
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer history as a DataFrame, without writing it (for derived reports)."""
     return scd2_history(read_table(spark, tables_dir, "landing_customers"), ["customer_id"])

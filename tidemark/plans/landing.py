@@ -12,9 +12,10 @@ from tidemark.functions.cursor import parse_text_cursor, soft_delete_flag
 from tidemark.operators import landing_monitor as M
 from tidemark.operators.scd2 import LINEAGE_COLUMNS, normalised_versions, with_version_time
 from tidemark.plans.oracle_sql import CUSTOMER_DATA, flag_sql, version_time_sql
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, materialize
 from tidemark.sources import catalog as CAT
 from tidemark.sources import codec
+from tidemark.sources.avro import avro_to_json
 from tidemark.sources.conform import cast_to, conform_types
 from tidemark.sources.extract import extract_incremental, extract_pages
 from tidemark.sources.tables import read_table, write_table
@@ -156,6 +157,14 @@ def feed_reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codec.reject_summary(routed)
 
 
+def avro_records_to_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the fetched Avro pages as JSON, each page once; unreadable pages go to rejects."""
+    pages = read_table(spark, tables_dir, "avro_batches").drop("fetched_at").dropDuplicates(["batch_id", "source_table", "content"])
+    decoded = materialize(avro_to_json(pages), "avro-records")
+    write_table(decoded.filter("error IS NOT NULL").drop("record"), fresh_dir(spark, "avro-rejects"))
+    return decoded.filter("error IS NULL").drop("error")
+
+
 def records_to_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source customers re-encoded as JSON text, written as JSON files and read back."""
     src = read_table(spark, tables_dir, "src_customers")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.enrich import ENRICHMENT_RULES
 from tidemark.operators import checks as C
 from tidemark.operators import reconcile as RC
-from tidemark.operators.scd2 import latest_versions
+from tidemark.operators.scd2 import LINEAGE_COLUMNS, dedup_versions, latest_versions, normalised_versions
 from tidemark.plans.history import ORDER_HISTORY_SQL, order_history
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table, write_table
@@ -125,8 +125,49 @@ def unreplicated_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich(df: DataFrame, expressions: dict[str, str]) -> DataFrame:
-    """Add computed columns given as SQL expressions (evaluated by Spark per row)."""
-    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    """Add computed columns, each an SQL expression over the columns of ``df``, in the order given."""
+    return df.select("*", *[F.expr(sql).alias(name) for name, sql in expressions.items()])
+
+
+def computed_columns_job(spark: SparkSession, tables_dir: str, expressions: dict[str, str] | None = None) -> DataFrame:
+    """Land the source orders with computed columns and return the landed table."""
+    landed = enrich(read_table(spark, tables_dir, "src_orders"), expressions or ORDER_EXPRESSIONS)
+    return spark.read.parquet(write_table(landed, fresh_dir(spark, "computed-orders")))
+
+
+ORDER_EXPRESSIONS = {
+    "computed_total": "quantity * unit_price",
+    "total_gap": "total_amount - quantity * unit_price",
+    "is_open": "order_status NOT IN ('completed', 'cancelled')",
+}
+
+
+def newest_versions(landing: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """``values`` of the newest live version of every key in a change log, by grouping alone.
+
+    Versions of equal time follow each other by first ingestion (none first), then
+    live before deleted, then by the text of their values.
+    """
+    rows, data = normalised_versions(landing, "is_deleted", "updated_at", "ingested_at", LINEAGE_COLUMNS)
+    versions = dedup_versions(rows, data).withColumns(values)
+    order = F.struct("_tm_vts", "_tm_first_ingest", "is_deleted", RC.row_text(values).alias("text"), F.struct(*values).alias("row"))
+    return versions.groupBy(key).agg(F.max(order).alias("newest")).filter(~F.col("newest.is_deleted")).select("newest.row.*")
+
+
+def current_checksums_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source snapshot against the current table built from the landing log, by checksums of typed values."""
+    revenue = F.when(F.col("annual_revenue").rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$"), F.col("annual_revenue")).try_cast("decimal(15,2)")
+    landing = read_table(spark, tables_dir, "landing_customers")
+    source = read_table(spark, tables_dir, "src_customers").filter(~F.coalesce("is_deleted", F.lit(False)))
+    values = {c: F.col(c) for c in CHECKSUM_COLUMNS} | {"annual_revenue": revenue}
+    current = newest_versions(landing, "customer_id", values)
+    return RC.table_checksums({"source": source, "current": current}, CHECKSUM_COLUMNS)
+
+
+CHECKSUM_COLUMNS = ["customer_id", "company_name", "industry", "annual_revenue", "employee_count", "region"]
+COMPUTED_COLUMNS_SQL = """
+SELECT *, quantity * unit_price AS computed_total, total_amount - quantity * unit_price AS total_gap,
+       order_status NOT IN ('completed', 'cancelled') AS is_open FROM src_orders"""
 
 
 def enrich_customers(customers: DataFrame) -> DataFrame:
