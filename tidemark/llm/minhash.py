@@ -15,6 +15,7 @@ class that is compared once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ COORDINATES = 128
 BAND_ROWS = 4  #: a pair of similarity 0.8 shares none of the 32 bands with a probability of 5e-8
 SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
+LEADER_ROUNDS = 3
 
 
 def sketches(values: np.ndarray, sets: np.ndarray) -> np.ndarray:
@@ -105,13 +107,59 @@ def _shingles_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFra
     return materialize(chosen.mapInArrow(collect, "doc_id long, shingles array<long>"), "shingles")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Those of ``pairs`` (a, b) of doc_ids whose full shingle sets are at least ``percent`` similar."""
-    shingles = _shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle_words)
-    side = lambda name: shingles.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
+def compare_pairs(shingles: DataFrame, pairs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """``pairs`` (doc, leader) of doc_ids, compared by their full shingle sets.
+
+    Adds the document's set size n, the number of shingles in both, whether the two
+    are linked, and the rest: the document's shingles that its leader lacks.
+    """
+    pairs = (pairs.join(shingles.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("own")), "doc")
+             .join(shingles.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("led")), "leader"))
+    both = F.size("own") - F.size("rest")
+    return (pairs.withColumn("rest", F.array_except("own", "led"))
+            .select("doc", "leader", F.size("own").alias("n"), both.alias("both"),
+                    (100 * both >= percent * (F.size("led") + F.size("rest"))).alias("linked"), "rest"))
+
+
+def _leaders(buckets: DataFrame) -> DataFrame:
+    """For each document the most central one that shares a band with it, possibly itself."""
+    first = buckets.groupBy("band").agg(F.min("rank").alias("first"))
+    return buckets.join(first, "band").groupBy("doc").agg(F.min("first").alias("first")).select("doc", F.col("first.doc").alias("leader"))
+
+
+def _open_pairs(compared: DataFrame, leaders: DataFrame, buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (doc, leader) of documents in different ``groups`` that may still be similar.
+
+    Let a document not be similar to its leader.  Another document of that leader can
+    then only be similar to it if it has one of the shingles that the leader lacks, or
+    if it is so small that the shingles shared with the leader are enough.  Documents
+    of different leaders are paired where they share a band.
+    """
+    group = groups.withColumnRenamed("node", "doc")
+    known = materialize(compared.join(group, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "compared")
+    other = lambda rows, *keys: rows.select(*keys, *[F.col(c).alias(f"other_{c}") for c in ("doc", "n", "both", "component") if c in rows.columns])
+    apart = F.col("component") != F.col("other_component")
+    alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
+
+    rest = known.select("leader", "doc", "n", "component", "linked", F.explode("rest").alias("shingle"))
+    mixed = (rest.groupBy("leader", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("linked").alias("settled"))
+             .where("low < high and not settled").select("leader", "shingle"))
+    rest = materialize(rest.join(mixed, ["leader", "shingle"]), "rest")
+    by_shingle = rest.where("not linked").join(other(rest, "leader", "shingle"), ["leader", "shingle"]).where(apart & alike)
+
+    least = F.ceil(F.col("n") * percent / 100)
+    most = F.floor(F.col("both") * (100 + percent) / percent - F.col("n"))
+    enough = F.least("both", "other_both") * (100 + percent) >= percent * (F.col("n") + F.col("size"))
+    by_size = (known.where(~F.col("linked") & (most >= least)).withColumn("size", F.explode(F.sequence(least.cast("int"), most.cast("int"))))
+               .join(other(known, "leader", F.col("n").alias("size")), ["leader", "size"]).where(apart & enough))
+
+    placed = buckets.join(leaders, "doc").join(group, "doc", "left").select("band", "doc", "n", "leader", F.coalesce("component", "doc").alias("component"))
+    shared = (placed.groupBy("band").agg(F.min("leader").alias("a"), F.max("leader").alias("b"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("a < b and low < high").select("band"))
+    placed = materialize(placed.join(shared, "band"), "placed")
+    by_band = placed.join(other(placed, "band", F.col("leader").alias("other_leader")), "band").where((F.col("leader") < F.col("other_leader")) & apart & alike)
+    pairs = [found.select("doc", F.col("other_doc").alias("leader")) for found in (by_shingle, by_size, by_band)]
+    return reduce(DataFrame.union, pairs).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -123,35 +171,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     and are returned each.  An empty table gives an empty result; other columns of
     ``docs`` are not read.
 
-    A first pass compares each class only with one leader, which settles groups of
-    any size in as many comparisons as they have members.  A second pass compares
-    what shares a band and is still apart.
+    A first pass compares each class only with its leader, the candidate that shares
+    most bands with others; those not similar to it choose among themselves again.
+    This settles most of a group of any size in as many comparisons as it has
+    members.  A second pass compares what is still apart and may be similar.
     """
     sketched = materialize(sketch_documents(docs, shingle_words), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = materialize(sketched.where("n_shingles > 0").groupBy(*same_set).agg(
         F.min("doc_id").alias("doc"), F.first("bands").alias("bands")), "classes")
-    buckets = classes.select("doc", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    order = F.struct(F.xxhash64("doc").alias("rank"), F.col("doc").alias("doc"))
-    leaders = buckets.groupBy("band").agg(F.count("*").alias("members"), F.min(order).alias("leader")).where("members > 1")
-    first_pairs = materialize(buckets.join(leaders, "band").groupBy("doc").agg(F.min("leader").alias("leader"))
-                              .select(F.col("doc").alias("a"), F.col("leader.doc").alias("b")).where("a != b"), "pairs")
-    links = materialize(similar_pairs(docs, first_pairs, shingle_words, percent), "links")
+    single = classes.select("doc", F.col("n_shingles").cast("int").alias("n"), F.explode("bands").alias("band"))
+    crowded = single.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = materialize(single.join(crowded, "band"), "buckets")
+    central = buckets.groupBy("doc").agg(F.sum("members").alias("others"))
+    buckets = materialize(buckets.drop("members").join(central, "doc").withColumn(
+        "rank", F.struct((-F.col("others")).alias("others"), F.xxhash64("doc").alias("hash"), "doc")).drop("others"), "buckets")
+
+    shingles = _shingles_of(docs, buckets.select(F.col("doc").alias("doc_id")), shingle_words)
+    leaders = materialize(_leaders(buckets), "leaders")
+    compared = materialize(compare_pairs(shingles, leaders.where("doc != leader"), percent), "compared")
+    rounds = [compared]
+    for _ in range(LEADER_ROUNDS - 1):
+        strays = buckets.join(rounds[-1].where("not linked").select("doc"), "doc", "left_semi")
+        rounds.append(materialize(compare_pairs(shingles, _leaders(strays).where("doc != leader"), percent), "compared"))
+    links = reduce(DataFrame.union, [found.where("linked").select(F.col("doc").alias("a"), F.col("leader").alias("b")) for found in rounds])
     groups = connected_components(links)
 
-    member = groups.withColumnRenamed("node", "doc")
-    placed = materialize(buckets.join(leaders.select("band"), "band").join(member, "doc", "left")
-                         .select("band", "doc", "n", F.coalesce("component", "doc").alias("component")), "placed")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    apart = placed.join(mixed, "band")
-    other = apart.select("band", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("other"))
-    close = (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent) & (F.col("component") < F.col("other"))
-    more_pairs = materialize(apart.join(other, "band").where(close).select(F.col("doc").alias("a"), "b").distinct()
-                             .join(first_pairs, ["a", "b"], "left_anti")
-                             .join(first_pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "pairs")
-    if not more_pairs.isEmpty():
-        more = similar_pairs(docs, more_pairs, shingle_words, percent)
-        groups = connected_components(links.union(more))
+    more = materialize(_open_pairs(compared, leaders, buckets, groups, percent), "open-pairs")
+    if not more.isEmpty():
+        found = compare_pairs(shingles, more, percent).where("linked").select("doc", "leader")
+        groups = connected_components(groups.union(found).toDF("a", "b"))
     components = (classes.select(*same_set, "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
                   .select(*same_set, F.coalesce("component", "doc").alias("component_id")))
     return (sketched.select("doc_id", *same_set).join(components, same_set, "left")
