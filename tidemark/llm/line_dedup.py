@@ -17,9 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.llm.selection import select_documents
+from tidemark.llm.selection import join_documents
 from tidemark.llm.words import hash_words, list_array, mix, set_sums, shingle_sets, text_slices
 from tidemark.session import materialize
 from tidemark.sources.tables import read_table
@@ -107,19 +108,24 @@ def _lines(docs: DataFrame, frequency: tuple[np.ndarray, np.ndarray], percent: i
 
 
 def _sets_of(docs: DataFrame, lines: DataFrame, frequency: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Token sets of all lines in the documents that ``lines`` names, by their place (doc_id, line)."""
+    """Token sets of the lines at the places (doc_id, line) that ``lines`` names, each place once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 lines = LineTokens(part.column(1), *frequency)
+                wanted = part.column(2)
+                places = np.repeat(np.arange(part.num_rows), pc.list_value_length(wanted)) << 32 | wanted.flatten().to_numpy()
+                chosen = np.flatnonzero(np.isin(lines.text << 32 | lines.line, places))
+                sizes = lines.sizes[chosen]
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                index = np.arange(ends[-1]) + np.repeat(lines.sets[:-1][chosen] - ends[:-1], sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(lines.text)), pa.array(lines.line.astype(np.int32)), list_array(lines.values.view(np.int64), lines.sets)],
-                    names=["doc_id", "line", "tokens"])
+                    [part.column(0).take(pa.array(lines.text[chosen])), pa.array(lines.line[chosen].astype(np.int32)),
+                     list_array(lines.values[index].view(np.int64), ends)], names=["doc_id", "line", "tokens"])
 
-    chosen = select_documents(docs.select(F.col("doc_id").cast("long"), "text"), lines.select("place.doc_id"))
-    return (chosen.mapInArrow(read, "doc_id long, line int, tokens array<long>")
-            .select(F.struct("doc_id", "line").alias("place"), "tokens").join(lines, "place", "left_semi"))
+    chosen = join_documents(docs.select(F.col("doc_id").cast("long"), "text"), lines.groupBy("place.doc_id").agg(F.collect_list("place.line").alias("lines")), "lines")
+    return chosen.mapInArrow(read, "doc_id long, line int, tokens array<long>").select(F.struct("doc_id", "line").alias("place"), "tokens")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, frequency: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:

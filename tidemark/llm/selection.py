@@ -1,4 +1,4 @@
-"""Choosing documents by a table of ids."""
+"""Choosing documents by a table of ids, without moving the texts while the table is small."""
 
 from __future__ import annotations
 
@@ -10,8 +10,15 @@ BROADCAST_IDS = 2_000_000  #: so many ids are sent to every task; beyond, docume
 
 
 def select_documents(docs: DataFrame, ids: DataFrame, present: bool = True) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``ids`` (or is not), without moving the texts while the ids are few."""
+    """Rows of ``docs`` whose doc_id is in ``ids`` (or is not)."""
     ids = materialize(ids.select("doc_id").distinct(), "ids")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return docs.join(ids, "doc_id", "left_semi" if present else "left_anti").select(docs.columns)
+
+
+def join_documents(docs: DataFrame, lists: DataFrame, column: str) -> DataFrame:
+    """``docs`` with the array ``column`` of ``lists`` for its doc_id; documents without one are left out."""
+    lists = materialize(lists.select("doc_id", column), "lists")
+    size = lists.agg(F.count("*") + F.coalesce(F.sum(F.size(column)), F.lit(0))).first()[0]
+    return docs.join(F.broadcast(lists) if size <= BROADCAST_IDS else lists, "doc_id")
