@@ -164,10 +164,11 @@ def check_replay_idempotent(before: DataFrame, after: DataFrame) -> DataFrame:
     b = replay_counts(before).withColumnRenamed("value", "before_value")
     a = replay_counts(after).withColumnRenamed("value", "after_value")
     metrics = b.join(a, "metric").filter(F.col("before_value") != F.col("after_value"))
-    side = (before.exceptAll(after).select(F.lit(1).alias("b"), F.lit(0).alias("a"))
-            .unionByName(after.exceptAll(before).select(F.lit(0).alias("b"), F.lit(1).alias("a"))))
-    rows = (side.agg(F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("before_value"),
-                     F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("after_value"))
+    # Each distinct row weighs +1 per copy before and -1 per copy after.
+    weighed = before.withColumn("_tm_weight", F.lit(1)).unionByName(after.withColumn("_tm_weight", F.lit(-1)))
+    rest = weighed.groupBy(*before.columns).agg(F.sum("_tm_weight").alias("_tm_weight")).filter("_tm_weight <> 0")
+    only = lambda sign: F.coalesce(F.sum(F.greatest(F.lit(0), sign * F.col("_tm_weight"))), F.lit(0)).cast("long")
+    rows = (rest.agg(only(1).alias("before_value"), only(-1).alias("after_value"))
             .select(F.lit("differing_rows").alias("metric"), "before_value", "after_value")
             .filter(F.col("before_value") + F.col("after_value") > 0))
     return metrics.unionByName(rows)

@@ -14,7 +14,7 @@ from tidemark.functions.cursor import soft_delete_flag
 from tidemark.operators import checks as C
 from tidemark.operators import history_reports as R
 from tidemark.operators.asof import asof_lookup
-from tidemark.operators.scd2 import consecutive_changes, latest_versions, with_version_time
+from tidemark.operators.scd2 import consecutive_changes, latest_versions, scd2_history, with_version_time
 from tidemark.operators.sequence import SEQ
 from tidemark.plans.history import CUSTOMER_HISTORY_SQL, ORDER_HISTORY_SQL, customer_history, order_history
 from tidemark.plans.oracle_sql import flag_sql, version_time_sql
@@ -100,7 +100,8 @@ def version_trail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All versions of the inspected customers, in key and version order."""
-    return R.key_history(customer_history(spark, tables_dir), KEY, INSPECTED_CUSTOMERS)
+    landing = read_table(spark, tables_dir, "landing_customers").filter(F.col("customer_id").isin(INSPECTED_CUSTOMERS))
+    return R.key_history(scd2_history(landing, KEY), KEY)
 
 
 def one_row_per_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tidemark.operators import checks as C
 from tidemark.operators import reconcile as RC
 from tidemark.operators.scd2 import LINEAGE_COLUMNS, dedup_versions, latest_versions, normalised_versions
 from tidemark.plans.history import ORDER_HISTORY_SQL, order_history
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, materialize
 from tidemark.sources.tables import read_table, write_table
 
 KEY = ["customer_id"]
@@ -98,6 +100,9 @@ def customer_parity_checks(spark: SparkSession, tables_dir: str) -> dict[str, Da
 def reconcile_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer parity report: PASS/FAIL per check, with samples written beside it."""
     checks = customer_parity_checks(spark, tables_dir)
+    # Each check runs once; its violations feed both the samples and the counts.
+    found = materialize(reduce(DataFrame.unionByName, [df.select(F.lit(n).alias("check_name"), F.col("customer_id").cast("long")) for n, df in checks.items()]), "violations")
+    checks = {n: found.filter(F.col("check_name") == n).drop("check_name") for n in checks}
     samples = C.sample_violations({n: (df, ["customer_id"]) for n, df in checks.items()}, 3)
     write_table(samples, fresh_dir(spark, "reconcile_samples"))
     return C.validation_report(checks, total_name=None)

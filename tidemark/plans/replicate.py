@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,15 @@ from pyspark.sql import types as T
 
 from tidemark.functions.cursor import version_time
 from tidemark.operators.lineage import stamp_lineage
-from tidemark.operators.scd2 import with_version_time
+from tidemark.operators.scd2 import data_columns, with_version_time
 from tidemark.plans.history import (CUSTOMER_HISTORY_SQL, build_history_tables, build_table_history,
                                     refresh_history_log)
 from tidemark.plans.oracle_sql import version_time_sql
 from tidemark.session import fresh_dir
 from tidemark.sources import catalog as CAT
+from tidemark.sources.codec import JSON_OPTIONS
 from tidemark.sources.extract import extract_incremental
+from tidemark.sources.jdbc import database_tables, read_jdbc
 from tidemark.sources.tables import (committed_versions, path_exists, publish, read_latest_version, read_log,
                                      read_table, write_version)
 
@@ -192,6 +195,35 @@ def replicate_schema(spark: SparkSession, tables: DataFrame, resolve_source: Cal
                                  "table_name string, status string, rows_landed long")
 
 
+def replicate_database(spark: SparkSession, url: str, schema: str, target_root: str, at: dt.datetime,
+                       properties: Mapping[str, str] | None = None, cursor: str = "updated_at", ranges: int = 10) -> dict[str, str | None]:
+    """Mirror every base table that the database's catalog lists for ``schema``.
+
+    Each table is read in parallel ranges of its cursor.  Returns the landed path by
+    table name in lower case, None for a table that failed.
+    """
+    tables = {r.table_name.lower(): f"{r.table_schema}.{r.table_name}" for r in database_tables(spark, url, schema).collect()}
+
+    def run(name: str) -> str:
+        source = read_jdbc(spark, url, tables[name], cursor, ranges, properties)
+        return replicate_mirror(source, f"{target_root.rstrip('/')}/{schema.lower()}/{name}", name, at, schema=schema.lower())
+
+    return each_table(sorted(tables), run)
+
+
+def database_records(spark: SparkSession, landed: Mapping[str, str | None]) -> DataFrame:
+    """Every landed row as (source_table, key_value, record, ingested_at), the source columns as JSON."""
+    parts = []
+    for name, path in landed.items():
+        if path:
+            rows = spark.read.parquet(path)
+            rows = rows.toDF(*[c.lower() for c in rows.columns])
+            data = data_columns(rows)
+            parts.append(rows.select(F.lit(name).alias("source_table"), F.col(data[0]).cast("long").alias("key_value"),
+                                     F.to_json(F.struct(*data), JSON_OPTIONS).alias("record"), "ingested_at"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_schema_history(landed: Mapping[str, DataFrame], target_root: str, include: Sequence[str] | None = None,
                          exclude: Sequence[str] = (), batch_size: int = 50) -> dict[str, dict[str, str] | None]:
     """History and current tables of every landed table, without settings per table.
