@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.llm.selection import join_documents
+from tidemark.llm.selection import join_documents, small
 from tidemark.llm.words import hash_words, list_array, mix, set_sums, shingle_sets, text_slices
 from tidemark.session import materialize
 from tidemark.sources.tables import read_table
@@ -162,19 +162,19 @@ def surviving_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     earliest = postings.groupBy("token").agg(F.count("*").alias("members"), F.min(F.struct("place", "n", "at")).alias("head")).where("members > 1")
     shared = materialize(postings.join(earliest, "token"), "shared-tokens")
 
-    possible = _possible(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at"), percent)
-    first_pairs = materialize(shared.where((F.col("head.place") < F.col("place")) & possible)
-                              .groupBy(F.col("place").alias("later")).agg(F.min("head.place").alias("earlier")), "pairs")
-    repeats = materialize(_verified(docs, first_pairs, frequency, percent), "repeats")
-
-    left = (shared.where("head.place < place").select(F.col("place").alias("later"), "n", "at", "token")
-            .join(repeats, "later", "left_anti"))
-    other = shared.select("token", F.col("place").alias("earlier"), F.col("n").alias("other_n"), F.col("at").alias("other_at"))
-    more_pairs = materialize(
-        left.join(other, "token").where((F.col("earlier") < F.col("later")) & _possible(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"), percent))
-        .select("later", "earlier").distinct().join(first_pairs, ["later", "earlier"], "left_anti"), "pairs")
+    after_head = shared.where((F.col("head.place") < F.col("place")) & _possible(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at"), percent))
+    first_pairs = materialize(after_head.groupBy(F.col("place").alias("later")).agg(F.min("head.place").alias("earlier")), "pairs")
+    repeats = small(_verified(docs, first_pairs, frequency, percent))
+
+    # Only a token of more than two lines has candidates besides its earliest line.
+    heads = after_head.select(F.col("place").alias("later"), F.col("head.place").alias("earlier")).join(repeats, "later", "left_anti")
+    many = shared.where("members > 2").select("token", "place", "n", "at", F.col("head.place").alias("head"))
+    left = many.where("head < place").withColumnRenamed("place", "later").join(repeats, "later", "left_anti")
+    other = many.where("head < place").select("token", F.col("place").alias("earlier"), F.col("n").alias("other_n"), F.col("at").alias("other_at"))
+    between = left.join(other, "token").where((F.col("earlier") < F.col("later")) & _possible(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"), percent))
+    more_pairs = materialize(heads.union(between.select("later", "earlier")).distinct().join(small(first_pairs), ["later", "earlier"], "left_anti"), "pairs")
     if not more_pairs.isEmpty():
-        repeats = repeats.union(_verified(docs, more_pairs, frequency, percent))
+        repeats = small(repeats.union(_verified(docs, more_pairs, frequency, percent)))
     kept = classes.select("place").join(repeats.withColumnRenamed("later", "place"), "place", "left_anti")
     return kept.groupBy("place.doc_id").agg(F.array_sort(F.collect_list("place.line")).alias("kept_lines"))
 

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidemark.session import materialize
 
-BROADCAST_IDS = 2_000_000  #: so many ids are sent to every task; beyond, documents are exchanged by id
+BROADCAST_IDS = 2_000_000  #: so many ids are sent to every task; beyond, both sides are exchanged by id
+
+
+def small(table: DataFrame) -> DataFrame:
+    """``table`` written once, with a broadcast hint if it has at most ``BROADCAST_IDS`` rows."""
+    table = materialize(table, "ids")
+    return F.broadcast(table) if table.count() <= BROADCAST_IDS else table
 
 
 def select_documents(docs: DataFrame, ids: DataFrame, present: bool = True) -> DataFrame:
     """Rows of ``docs`` whose doc_id is in ``ids`` (or is not)."""
-    ids = materialize(ids.select("doc_id").distinct(), "ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "doc_id", "left_semi" if present else "left_anti").select(docs.columns)
+    return docs.join(small(ids.select("doc_id").distinct()), "doc_id", "left_semi" if present else "left_anti").select(docs.columns)
 
 
 def join_documents(docs: DataFrame, lists: DataFrame, column: str) -> DataFrame:
