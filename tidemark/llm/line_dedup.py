@@ -13,6 +13,7 @@ Lines with equal sets form one class, represented by the first of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -128,14 +129,51 @@ def _sets_of(docs: DataFrame, lines: DataFrame, frequency: tuple[np.ndarray, np.
     return chosen.mapInArrow(read, "doc_id long, line int, tokens array<long>").select(F.struct("doc_id", "line").alias("place"), "tokens")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, frequency: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
-    """Places of the lines ``later`` in ``pairs`` (later, earlier) that are similar enough to their partner."""
-    needed = pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct()
-    sets = materialize(_sets_of(docs, needed, frequency), "line-sets")
-    shared = F.size(F.array_intersect("tokens", "others"))
+def _compared(docs: DataFrame, pairs: DataFrame, frequency: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
+    """``pairs`` (later, earlier) of places, compared by the full token sets of their lines.
+
+    Adds the later line's set size n, the number of tokens in both, whether the two
+    are similar enough, and the rest: the later line's tokens that the earlier lacks.
+    """
+    sets = materialize(_sets_of(docs, pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct(), frequency), "line-sets")
+    both = F.size("tokens") - F.size("rest")
     return (pairs.join(sets.withColumnRenamed("place", "later"), "later")
             .join(sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("others")), "earlier")
-            .where(100 * shared >= percent * (F.size("tokens") + F.size("others") - shared)).select("later").distinct())
+            .withColumn("rest", F.array_except("tokens", "others"))
+            .select("later", "earlier", F.size("tokens").alias("n"), both.alias("both"),
+                    (100 * both >= percent * (F.size("others") + F.size("rest"))).alias("similar"), "rest"))
+
+
+def _open_pairs(shared: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (later, earlier) that may be similar although the later line is not similar to its leader.
+
+    A line's leader is the earliest line it was compared with.  Another line of that
+    leader can only be similar to it if it has one of the tokens that the leader
+    lacks, or if it is so small that the tokens shared with the leader are enough.
+    Lines of different leaders are paired where they share a prefix token.
+    """
+    known = compared.withColumnRenamed("earlier", "leader")
+    left = known.where("not similar")
+    rest = known.select("leader", F.col("later").alias("earlier"), F.col("n").alias("other_n"), F.explode("rest").alias("token"))
+    alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
+    before = F.col("earlier") < F.col("later")
+    by_token = left.select("leader", "later", "n", F.explode("rest").alias("token")).join(rest, ["leader", "token"]).where(before & alike)
+
+    least = F.ceil(F.col("n") * percent / 100)
+    most = F.floor(F.col("both") * (100 + percent) / percent - F.col("n"))
+    by_size = (left.where(most >= least).select("leader", "later", F.explode(F.sequence(least.cast("int"), most.cast("int"))).alias("size"))
+               .join(known.select("leader", F.col("later").alias("earlier"), F.col("n").alias("size")), ["leader", "size"]).where(before))
+
+    led = known.select(F.col("later").alias("place"), "leader", "similar")
+    placed = (shared.select("token", "place", "n", "at").join(small(led), "place", "left")
+              .withColumn("leader", F.coalesce("leader", "place")).withColumn("similar", F.coalesce("similar", F.lit(False))))
+    mixed = placed.groupBy("token").agg(F.min("leader").alias("low"), F.max("leader").alias("high"), F.min("similar").alias("settled"))
+    placed = materialize(placed.join(small(mixed.where("low < high and not settled").select("token")), "token"), "placed")
+    other = placed.select("token", F.col("place").alias("earlier"), F.col("n").alias("other_n"), F.col("at").alias("other_at"), F.col("leader").alias("other_leader"))
+    by_prefix = (placed.where("not similar").withColumnRenamed("place", "later").join(other, "token")
+                 .where(before & (F.col("leader") != F.col("other_leader")) & (F.col("leader") != F.col("earlier"))
+                        & _possible(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"), percent)))
+    return reduce(DataFrame.union, [found.select("later", "earlier") for found in (by_token, by_size, by_prefix)]).distinct()
 
 
 def _possible(n: Column, at: Column, other_n: Column, other_at: Column, percent: int) -> Column:
@@ -153,7 +191,7 @@ def surviving_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
     A first pass compares each class only with the earliest line that shares a
     prefix token, which settles most repeats in one comparison.  A second pass
-    compares those left with all other candidates.
+    compares those left with what may still be similar to them.
     """
     frequency = frequent_tokens(docs)
     classes = materialize(_lines(docs, frequency, percent).groupBy(*_CLASS).agg(
@@ -164,17 +202,12 @@ def surviving_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
     after_head = shared.where((F.col("head.place") < F.col("place")) & _possible(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at"), percent))
     first_pairs = materialize(after_head.groupBy(F.col("place").alias("later")).agg(F.min("head.place").alias("earlier")), "pairs")
-    repeats = small(_verified(docs, first_pairs, frequency, percent))
-
-    # Only a token of more than two lines has candidates besides its earliest line.
-    heads = after_head.select(F.col("place").alias("later"), F.col("head.place").alias("earlier")).join(repeats, "later", "left_anti")
-    many = shared.where("members > 2").select("token", "place", "n", "at", F.col("head.place").alias("head"))
-    left = many.where("head < place").withColumnRenamed("place", "later").join(repeats, "later", "left_anti")
-    other = many.where("head < place").select("token", F.col("place").alias("earlier"), F.col("n").alias("other_n"), F.col("at").alias("other_at"))
-    between = left.join(other, "token").where((F.col("earlier") < F.col("later")) & _possible(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"), percent))
-    more_pairs = materialize(heads.union(between.select("later", "earlier")).distinct().join(small(first_pairs), ["later", "earlier"], "left_anti"), "pairs")
+    compared = materialize(_compared(docs, first_pairs, frequency, percent), "compared")
+    repeats = compared.where("similar").select("later")
+    more_pairs = materialize(_open_pairs(shared, compared, percent), "pairs")
     if not more_pairs.isEmpty():
-        repeats = small(repeats.union(_verified(docs, more_pairs, frequency, percent)))
+        repeats = repeats.union(_compared(docs, more_pairs, frequency, percent).where("similar").select("later")).distinct()
+    repeats = small(repeats)
     kept = classes.select("place").join(repeats.withColumnRenamed("later", "place"), "place", "left_anti")
     return kept.groupBy("place.doc_id").agg(F.array_sort(F.collect_list("place.line")).alias("kept_lines"))
 
