@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.selection import select_documents
@@ -141,11 +141,18 @@ def _open_pairs(compared: DataFrame, leaders: DataFrame, buckets: DataFrame, gro
     apart = F.col("component") != F.col("other_component")
     alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
 
-    rest = known.select("leader", "doc", "n", "component", "linked", F.explode("rest").alias("shingle"))
-    mixed = (rest.groupBy("leader", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("linked").alias("settled"))
-             .where("low < high and not settled").select("leader", "shingle"))
-    rest = materialize(rest.join(mixed, ["leader", "shingle"]), "rest")
-    by_shingle = rest.where("not linked").join(other(rest, "leader", "shingle"), ["leader", "shingle"]).where(apart & alike)
+    # A pair needs some number of these shingles in common, so it shares one of the
+    # first few of either document; those without a partner come first, then the rare ones.
+    rest = known.select("leader", "doc", "n", "both", "component", "linked", F.size("rest").alias("extra"), F.explode("rest").alias("shingle"))
+    mixed = (rest.groupBy("leader", "shingle").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                                   F.min("linked").alias("settled"))
+             .where("low < high and not settled").select("leader", "shingle", "members"))
+    own = Window.partitionBy("doc")
+    place = F.col("extra") - F.count("*").over(own) + F.row_number().over(own.orderBy("members", "shingle"))
+    rest = materialize(rest.join(mixed, ["leader", "shingle"]).withColumn("place", place), "rest")
+    needed = F.ceil((F.col("n") + F.col("other_n")) * percent / (100 + percent)) - F.least("both", "other_both")
+    by_shingle = (rest.where("not linked").join(other(rest, "leader", "shingle"), ["leader", "shingle"])
+                  .where(apart & alike & (F.col("place") <= F.col("extra") - needed + 1)))
 
     least = F.ceil(F.col("n") * percent / 100)
     most = F.floor(F.col("both") * (100 + percent) / percent - F.col("n"))
