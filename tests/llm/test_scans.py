@@ -36,6 +36,15 @@ def test_names_and_constants_reveal_more():
     assert spans == {("constant", "a1b2c3d4e5f6g7"), ("named", "client_passphrase=correcthorse99x")}
 
 
+def test_camel_case_names_are_sensitive():
+    # Credentials made up for the test.
+    for name in ["privateKey", "awsAccessKey", "AWSAccessKey", "clientPassphrase", "PRIVATE_KEY"]:
+        assert secret_scan.name_score(name) >= 0.8
+        text = f'"{name}": "correcthorse99x"'
+        assert [(kind, text[a:b]) for kind, a, b in secret_scan.find_secrets(text)] == [("named", text[1:-1])]
+    assert secret_scan.name_score("monkeyBars") == 0
+
+
 def test_secret_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "\U0001f642 token=abcdefghijkl", 1)], "doc_id long, text string, spans int")
     got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in secret_scan.scan_secrets(docs).collect()}

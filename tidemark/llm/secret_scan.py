@@ -24,6 +24,7 @@ _OPERATOR = re.compile("[:=]")
 _LITERAL = re.compile(r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _SECRET_NAME = re.compile(r"(?:password|passwd|secret|token|api_?key)\Z", re.IGNORECASE | re.ASCII)
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*\Z")
+_NAME_BORDER = re.compile(r"[_.\-]+|(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX_RUN = re.compile("[0-9a-f]{16,}")
 
@@ -39,7 +40,7 @@ _LONGEST_NAME = 64
 
 def name_score(name: str) -> float:
     """0 to 1: how likely a literal assigned to ``name`` is a secret."""
-    return min(1.0, sum(NAME_SCORES.get(part, 0.0) for part in re.split(r"[_.\-]+|(?<=[a-z])(?=[A-Z])", name.lower())))
+    return min(1.0, sum(NAME_SCORES.get(part.lower(), 0.0) for part in _NAME_BORDER.split(name)))
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
