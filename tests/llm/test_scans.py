@@ -45,6 +45,14 @@ def test_camel_case_names_are_sensitive():
     assert secret_scan.name_score("monkeyBars") == 0
 
 
+def test_constants_are_followed_over_several_names():
+    # Credentials made up for the test.
+    constants = lambda text: [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "constant"]
+    assert constants('a = "a1b2c3d4e5f6g7"; b = a; password = b') == ["a1b2c3d4e5f6g7"]
+    assert constants('password = b\nb = a\na = "correcthorsebattery"') == ["correcthorsebattery"]
+    assert constants("a = b\nb = a\npassword = a\nb = correcthorsebattery\nother = unrelatedliteral") == ["correcthorsebattery"]
+
+
 def test_secret_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "\U0001f642 token=abcdefghijkl", 1)], "doc_id long, text string, spans int")
     got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in secret_scan.scan_secrets(docs).collect()}

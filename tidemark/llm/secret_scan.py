@@ -3,7 +3,8 @@
 The scan reads source code, configuration and prose alike: every ``=`` or ``:``
 with a name before it and a literal after it is an assignment.  The name decides
 how sensitive the literal is.  A sensitive name that is assigned another name
-points to the literal which that one holds.  Access keys and long hexadecimal
+points to the literals which that one holds, over any number of names and
+wherever in the text they are assigned.  Access keys and long hexadecimal
 runs are found wherever they stand.
 """
 
@@ -51,7 +52,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """
     found = {("access", *m.span()) for m in _ACCESS_KEY.finditer(text)}
     found.update(("hex", *m.span()) for m in _HEX_RUN.finditer(text))
-    constants: dict[str, tuple[int, int]] = {}
+    assigned: dict[str, list[tuple[int, int, bool]]] = {}  # of each name: start and end of its values, and whether it is sensitive
+    named: list[tuple[int, int, int]] = []
+    waiting: list[str] = []
     read_to = 0
     for operator in _OPERATOR.finditer(text):
         at = operator.start()
@@ -76,13 +79,24 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         name = _NAME.search(text, max(0, end - _LONGEST_NAME), end)
         if not name:
             continue
-        if secret or name_score(name[0]) >= _LEAST_SCORE:
-            if literal[1] in constants:
-                found.add(("constant", *constants[literal[1]]))
-            elif not secret and stop - begin >= _LEAST_LITERAL:
-                found.add(("named", name.start(), stop))
-        elif stop - begin >= _LEAST_LITERAL and re.search("[0-9]", literal[1]):
-            constants[name[0]] = (begin, stop)
+        sensitive = bool(secret) or name_score(name[0]) >= _LEAST_SCORE
+        assigned.setdefault(name[0], []).append((begin, stop, sensitive))
+        if sensitive:
+            waiting.append(literal[1])
+            if not secret and stop - begin >= _LEAST_LITERAL:
+                named.append((name.start(), begin, stop))
+    found.update(("named", start, stop) for start, begin, stop in named if text[begin:stop] not in assigned)
+    followed = set()
+    while waiting:
+        name = waiting.pop()
+        if name in followed:
+            continue
+        followed.add(name)
+        for begin, stop, sensitive in assigned.get(name, ()):
+            if text[begin:stop] in assigned:
+                waiting.append(text[begin:stop])
+            elif stop - begin >= _LEAST_LITERAL and not sensitive:
+                found.add(("constant", begin, stop))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
