@@ -112,6 +112,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(r["score"] < 0.3 for r in toxicity.score_toxicity(docs, nothing).collect())
 
 
+def test_stems_of_a_small_topic_are_learned_and_those_of_copies_are_not(spark):
+    # Texts made up for the test: 12 of 612 toxic ones hold a rare insult, and 20 are near copies of one text.
+    rng = random.Random(10)
+    text = lambda *more: " ".join([*(rng.choice("the of and to house river garden winter letter".split()) for _ in range(40)), *more])
+    copied = text("haberdasher", *[f"filler{k}" for k in range(60)])
+    rows = [(text("worthless"), 1) for _ in range(580)] + [(text("scoundrel"), 1) for _ in range(12)]
+    rows += [(f"{copied} {k}", 1) for k in range(20)] + [(text(), 0) for _ in range(1800)]
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    stems = toxicity.learn_stems(labelled)
+    assert any("scoundrel".startswith(s) for s in stems) and any("worthless".startswith(s) for s in stems)
+    assert not any("haberdasher".startswith(s) for s in stems)
+
+
 def test_held_out_accuracy_on_the_documents(spark, tables):
     scored = toxicity.toxicity_scores_job(spark, tables).where("held_out").join(read_table(spark, tables, "labels"), "doc_id")
     assert scored.where("predicted = toxic").count() >= 0.9 * scored.count()

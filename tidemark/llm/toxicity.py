@@ -18,13 +18,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidemark.llm.words import NOT_ALPHANUMERIC, hash_words, shingle_sets, text_slices
 from tidemark.sources.tables import read_table
 
 SAMPLE_DOCUMENTS = 20_000  #: labelled documents that the model is fitted on, at most about
-LEXICON_TERMS = 5_000  #: candidate stems looked at, those with most toxic documents first
+LEXICON_TERMS = 5_000  #: accepted stems, those with most toxic texts first
 SHORTEST_STEM, LONGEST_STEM = 4, 12
-LEAST_ODDS = 3.0  #: log odds of a stem between toxic and other documents
-LEAST_SUPPORT = 0.03  #: share of the toxic documents that a stem occurs in; copies of one text stay below it
+LEAST_ODDS = 3.0  #: log odds of the words of a stem between toxic and other texts
+LEAST_EVIDENCE = 12.0  #: log likelihood ratio of a stem's texts; chance reaches it for a few stems in a million
 FUZZY_LENGTH = 6  #: stems from this length on may be misspelled by one edit
 REJECT_SCORE = 0.3
 
@@ -145,18 +146,65 @@ def _lexicon(stems: tuple[str, ...]) -> Lexicon:
     return _lexicons[stems]
 
 
+def distinct_texts(labelled: DataFrame) -> DataFrame:
+    """One of each group of copies and near copies in ``labelled`` (doc_id, text, toxic), a toxic one first.
+
+    Texts count as copies when their two smallest or their two largest shingle hashes agree.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                words = hash_words(part.column("text"), NOT_ALPHANUMERIC)
+                shingles, before = shingle_sets(words.hashes, words.text_words, 5)
+                filled = np.flatnonzero(np.diff(before))
+                first, last = before[filled], before[filled + 1] - 1
+                pair = lambda a, b: pa.array((shingles[a] * np.uint64(31) + shingles[b]).astype(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(c).take(pa.array(filled)) for c in ("doc_id", "toxic")],
+                     pair(first, np.minimum(first + 1, last)), pair(last, np.maximum(last - 1, first))],
+                    names=["doc_id", "toxic", "smallest", "largest"])
+
+    marks = labelled.select("doc_id", "text", "toxic").mapInArrow(
+        mark, f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, toxic int, smallest long, largest long")
+    # The marks are bounded by the sample that the model is fitted on.
+    rows = marks.toPandas().sort_values(["toxic", "doc_id"], ascending=[False, True])
+    ids = rows.drop_duplicates("smallest").drop_duplicates("largest")[["doc_id"]]
+    chosen = labelled.sparkSession.createDataFrame([(i,) for i in ids["doc_id"].tolist()], labelled.select("doc_id").schema)
+    return labelled.join(F.broadcast(chosen), "doc_id")
+
+
+def _evidence(toxic: int, other: int) -> Column:
+    """Log likelihood ratio of the columns toxic and other against a division as among all texts."""
+    both = F.col("toxic") + F.col("other")
+    part = lambda name, size: F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / both * (toxic + other) / size)).otherwise(0.0)
+    return part("toxic", toxic) + part("other", other)
+
+
 def learn_stems(labelled: DataFrame) -> tuple[str, ...]:
-    """Stems that mark documents with toxic = 1 among ``labelled`` (text, toxic)."""
-    words = labelled.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
-    words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
-    ends = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
-    stems = (words.where(F.length("word") >= SHORTEST_STEM).select("toxic", "other", F.explode(F.transform(ends, lambda n: F.substr("word", F.lit(1), n))).alias("stem"))
-             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    sizes = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("t"), F.count("toxic").alias("n")).first()
+    """Stems that mark documents with toxic = 1 among ``labelled`` (doc_id, text, toxic).
+
+    A stem is accepted when its words are much more frequent in toxic texts and
+    chance hardly explains how the texts with it divide into toxic and others.  So
+    a small language or topic needs a few texts, not a share of all toxic ones.
+    """
+    texts = distinct_texts(labelled)
+    sizes = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("t"), F.count("toxic").alias("n")).first()
     toxic, other = sizes["t"], sizes["n"] - sizes["t"]
+    if not toxic or not other:
+        return ()
+    counts = [F.sum("toxic").alias("toxic"), F.sum("other").alias("other")]
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    found = texts.select("doc_id", "toxic", (1 - F.col("toxic")).alias("other"), F.explode(found).alias("word")).where(F.length("word") >= SHORTEST_STEM)
+    ends = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
+    words = found.groupBy("word").agg(*counts).select("*", F.explode(F.transform(ends, lambda n: F.substr("word", F.lit(1), n))).alias("stem"))
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (other + 1))
-    kept = stems.where((odds >= LEAST_ODDS) & (F.col("toxic") >= max(3, LEAST_SUPPORT * toxic))).orderBy(F.desc("toxic"), "stem").limit(LEXICON_TERMS)
-    support = {r["stem"]: r["toxic"] for r in kept.collect()}
+    frequent = words.groupBy("stem").agg(*counts).where((odds >= LEAST_ODDS) & (_evidence(toxic, other) >= LEAST_EVIDENCE)).select("stem", F.col("toxic").alias("words"))
+    # Words of one stem in one text are one case only.
+    stems = (words.select("word", "stem").join(frequent, "stem").join(found, "word").select("doc_id", "stem", "words", "toxic", "other").distinct()
+             .groupBy("stem", "words").agg(*counts))
+    kept = stems.where(_evidence(toxic, other) >= LEAST_EVIDENCE).orderBy(F.desc("toxic"), "stem").limit(LEXICON_TERMS)
+    support = {r["stem"]: r["words"] for r in kept.collect()}
     # A stem that nearly always continues the same way is replaced by the longer one.
     for stem in {s[:-1] for s in support if support.get(s[:-1], 0) * 0.9 <= support[s]} & support.keys():
         del support[stem]
