@@ -77,6 +77,14 @@ def test_licence_names_and_notices(spark):
     assert notices(len(texts) - 2) == {("mit", 0)} and ("mit", 5000) in notices(len(texts) - 1)
 
 
+def test_a_notice_counts_only_with_the_name_of_its_licence(spark):
+    texts = ["This work is licensed under the MIT License", "This work is licensed under the GNU General Public License, version 3",
+             "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: {p["label"] for p in r["places"]} for r in licenses.scan_licenses(docs).collect()}
+    assert got[0] == {"mit"} and got[1] == {"gpl"} and "gpl" not in got[2]
+
+
 def test_misspelled_stems():
     lexicon = toxicity.Lexicon(["worthless", "idiot"])
     kinds = {w: lexicon[w] for w in ["worthless", "worthlessly", "worthles", "wortless", "worthlless", "wxrthless", "worth", "idiot", "idoit", "thesis"]}

@@ -43,6 +43,12 @@ NOTICES = [
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 ]
 
+# What a licence is called in its notices; a notice that has these words counts only with them.
+CALLED = {
+    "gpl": "gnu general public license", "lgpl": "gnu lesser general public license", "apache": "apache license", "mit": "mit license",
+    "mpl": "mozilla public license", "cc-by": "cc by", "cc-by-nc": "cc by nc", "cc-by-sa": "attribution sharealike",
+}
+
 LEAST_RUN = 4  #: words in a run that counts towards a notice
 LARGEST_GAP = 6  #: words between runs of one chain
 LEAST_COVER = 0.5  #: share of a notice's words that a chain must hold
@@ -58,6 +64,7 @@ class LicenseAutomaton:
         self.templates = [ids[a:b].tolist() for a, b in zip(words.text_words[:-1], words.text_words[1:])]
         self.labels = [*names.values(), *[label for label, _ in notices]]
         self.n_names = len(names)
+        self.called = [self._place(text, CALLED.get(label)) for text, label in zip(texts, self.labels)]
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.ends: list[dict[int, int]] = [{}]  #: of each state, by template: words up to its first end there
@@ -79,6 +86,12 @@ class LicenseAutomaton:
         for template in self.templates[:self.n_names]:
             self.names_pair[template[0], template[1]] = True
 
+    @staticmethod
+    def _place(text: str, called: str | None) -> tuple[int, int]:
+        """The first word of ``called`` in ``text`` and the one after its last; (0, 0) where it is missing."""
+        words, wanted = (hash_words(pa.array([t or ""]), NOT_ALPHANUMERIC).hashes.tolist() for t in (text, called))
+        return next(((k, k + len(wanted)) for k in range(len(words)) if wanted and words[k:k + len(wanted)] == wanted), (0, 0))
+
     def _state(self, words: list[int]) -> int:
         state = 0
         for word in words:
@@ -140,7 +153,7 @@ class LicenseAutomaton:
         return names, runs
 
     def notices(self, runs: list[tuple]) -> list[tuple]:
-        """Chains (template, start, end, share) of runs that cover a notice well enough."""
+        """Chains (template, start, end, share) of runs that cover a notice well enough, with the licence's name if it has one."""
         chains: dict[int, list[int]] = {}
         done = []
         for start, end, state in runs:
@@ -149,15 +162,18 @@ class LicenseAutomaton:
                     continue
                 chain = chains.get(number)
                 begin = place - (end - start)
+                first, after = self.called[number]
+                called = first == after or begin <= first and after <= place
                 if chain and start - chain[1] <= LARGEST_GAP and place > chain[2]:
                     chain[3] += (end - start) - max(0, chain[2] - begin)
                     chain[1:3] = end, place
+                    chain[4] |= called
                 else:
                     if chain:
                         done.append((number, chain))
-                    chains[number] = [start, end, place, end - start]
+                    chains[number] = [start, end, place, end - start, called]
         done += chains.items()
-        shares = [(number, c[0], c[1], min(1.0, c[3] / len(self.templates[number]))) for number, c in done]
+        shares = [(number, c[0], c[1], min(1.0, c[3] / len(self.templates[number]))) for number, c in done if c[4]]
         return [x for x in shares if x[3] >= LEAST_COVER]
 
 
