@@ -20,15 +20,16 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm.words import WHITE_SPACE, text_slices
+from tidemark.sources.tables import read_table
 
 DELETE, INSERT, KEEP, REROLE = "DIKR"
 DELETE_COST, INSERT_COST, REROLE_COST, TRUNCATED_COST = 3, 2, 2, 1
@@ -103,27 +104,34 @@ def repaired_turns(edits: str, turns: Iterator[tuple[str, str]]) -> Iterator[tup
             yield _ROLES[last], text
 
 
-def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, Iterator[tuple]]]:
+def _conversations(batches: Iterator[pa.RecordBatch], sized_by: str) -> Iterator[tuple[object, Iterator[tuple]]]:
     """Consecutive rows of each conversation; the first column is its id."""
-    rows = (row for batch in batches for part in text_slices(batch) for row in zip(*(c.to_pylist() for c in part.columns)))
+    rows = (row for batch in batches for part in text_slices(batch, sized_by) for row in zip(*(c.to_pylist() for c in part.columns)))
     return groupby(rows, key=itemgetter(0))
 
 
-def _batches(records: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """``records`` in batches of about two megabytes."""
-    held, size = [], 0
-
-    def batch() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-
-    for record in records:
-        held.append(record)
-        size += 100 + sum(len(v) for v in record if isinstance(v, str))
-        if size > 1 << 21:
+def _per_conversation(summary: Callable[[Iterator[tuple]], tuple], sized_by: str, fields: str):
+    """A function over Arrow batches that gives one row, its id and ``fields``, for each conversation."""
+    names = ["conv_id", *(f.split()[0] for f in fields.split(","))]
+    kinds = [pa.string() if f.endswith("string") else pa.int64() for f in fields.split(",")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = iter(batches)
+        first = next(batches, None)
+        if first is None:
+            return
+        types, held, size = [first.schema.field("conv_id").type, *kinds], [], 0
+        batch = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names=names)
+        for conv_id, rows in _conversations(chain([first], batches), sized_by):
+            held.append((conv_id, *summary(rows)))
+            size += 100 + sum(len(v) for v in held[-1] if isinstance(v, str))
+            if size > 1 << 21:
+                yield batch()
+                held, size = [], 0
+        if held:
             yield batch()
-            held, size = [], 0
-    if held:
-        yield batch()
+
+    return run
 
 
 def _report(rows: Iterator[tuple]) -> tuple:
@@ -131,7 +139,7 @@ def _report(rows: Iterator[tuple]) -> tuple:
     turns, seen, counts = [], set(), [0, 0, 0]
     first = latest = None
     distinct = illegal = 0
-    for _, named, turn, _, initial, blank, unfinished, digest in rows:
+    for _, named, turn, initial, blank, unfinished, digest in rows:
         if named:
             continue
         if turn is not None and turn != latest:
@@ -182,16 +190,16 @@ def repair_conversations(rows: DataFrame, conversations: DataFrame | None = None
         names = conversations.select("conv_id", F.lit(True).alias("named")).distinct()
         marked = marked.unionByName(names, allowMissingColumns=True)
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _batches(((conv_id, *_report(found)) for conv_id, found in _conversations(batches)), reports_schema)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _batches(((conv_id, *_finished(found)) for conv_id, found in _conversations(batches)), finished_schema)
-
-    reports_schema, finished_schema = (to_arrow_schema(_parse_datatype_string(f"{key}, {c}")) for c in (_REPORT, f"{_REPORT}, repaired_sha256 string"))
-    order = ["conv_id", F.desc("named"), "turn", "role", "text"]
-    in_order = lambda table: table.repartition("conv_id").sortWithinPartitions(*order)
-    reports = in_order(marked).select("conv_id", "named", "turn", "text", "initial", "blank", "unfinished", "digest").mapInArrow(report, f"{key}, {_REPORT}")
+    in_order = lambda table: table.repartition("conv_id").sortWithinPartitions("conv_id", F.desc("named"), "turn", "role", "text")
+    # Only the marks of a row take part in the first pass; texts follow in the second.
+    reports = (in_order(marked).select("conv_id", "named", "turn", "initial", "blank", "unfinished", "digest")
+               .mapInArrow(_per_conversation(_report, "digest", _REPORT), f"{key}, {_REPORT}"))
     # Every report stands at the head of its conversation's rows.
     headed = in_order(turns.unionByName(reports.withColumn("named", F.lit(True)), allowMissingColumns=True))
-    return headed.select("conv_id", "named", "role", "text", *reports.columns[1:]).mapInArrow(finish, f"{key}, {_REPORT}, repaired_sha256 string")
+    finished = f"{_REPORT}, repaired_sha256 string"
+    return headed.select("conv_id", "named", "role", "text", *reports.columns[1:]).mapInArrow(_per_conversation(_finished, "text", finished), f"{key}, {finished}")
+
+
+def repaired_conversations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest repair of every stored conversation."""
+    return repair_conversations(read_table(spark, tables_dir, "conversations"))
