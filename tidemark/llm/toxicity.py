@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -248,14 +247,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, reject_score: float = REJECT_SCORE) -> DataFrame:
-    """``docs`` with its columns, but without the documents that score ``reject_score`` or more."""
+    """``docs`` with its columns, but without the documents that score ``reject_score`` or more.
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    A task holds a few megabytes of text at a time, or one longer text.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = _lexicon(model.stems)
-        return pd.Series(model.scores(np.array([count_hits(t or "", lexicon) for t in texts]).reshape(-1, 3)))
+        for batch in batches:
+            for part in text_slices(batch):
+                counts = np.array([count_hits(t.as_py() or "", lexicon) for t in part.column("text")], dtype=np.int64).reshape(-1, 3)
+                yield part.filter(pa.array(model.scores(counts) < reject_score))
 
-    return docs.where(score("text") < reject_score)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def is_held_out() -> Column:
