@@ -1,11 +1,13 @@
 """Refresh from stored history state: exact, repeatable, and confined to touched keys."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_spark
-from tidemark.operators.scd2 import FIRST_INGEST, refresh_from_state, scd2_history
-from tidemark.plans.history import read_history_log, refresh_history_log
+from tidemark.operators.scd2 import FIRST_INGEST, refresh_from_state, scd2_current, scd2_history
+from tidemark.plans.history import read_current_log, read_history_log, refresh_current_log, refresh_history_log
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table
 
@@ -55,3 +57,20 @@ def test_a_refresh_that_died_while_writing_is_repeated(spark, tables):
     refresh_history_log(second, root, 2, KEY)
     refresh_history_log(third, root, 3, KEY)
     assert_same_rows(rows_of_spark(read_history_log(spark, root, KEY).drop(FIRST_INGEST)), rows_of_spark(scd2_history(land, KEY)), "after")
+
+
+def test_current_log_follows_the_touched_keys(spark):
+    schema = "id long, v string, updated_at string, is_deleted boolean, ingested_at timestamp_ntz"
+    root, at = fresh_dir(spark, "t-current"), dt.datetime(2026, 1, 1)
+    batches = [[(i, "a", "2026-01-01 00:00:00", False, at) for i in range(6)],
+               [(1, "b", "2026-01-02 00:00:00", False, at), (2, "a", "2026-01-02 00:00:00", True, at)],
+               [(1, "late", "2025-12-01 00:00:00", False, at), (2, "back", "2026-01-03 00:00:00", False, at), (3, "a", "2026-01-05 00:00:00", True, at)]]
+    landed = None
+    for version, rows in enumerate(batches, 1):
+        batch = spark.createDataFrame(rows, schema)
+        landed = batch if landed is None else landed.unionByName(batch)
+        chains = spark.read.parquet(refresh_history_log(batch, root, version, ["id"]))
+        for _ in range(2):  # a repeated write changes nothing
+            written = refresh_current_log(chains, f"{root}/current", version, ["id"], compact_every=2)
+        assert sorted(r.id for r in spark.read.parquet(written).collect()) == sorted({r[0] for r in rows})
+        assert_same_rows(rows_of_spark(read_current_log(spark, f"{root}/current", ["id"])), rows_of_spark(scd2_current(scd2_history(landed, ["id"]))), "current")

@@ -11,7 +11,7 @@ from tidemark.operators.scd2 import FIRST_INGEST, scd2_history
 from tidemark.plans import replicate as REP
 from tidemark.plans.history import read_history_log, refresh_history_log
 from tidemark.session import fresh_dir
-from tidemark.sources.tables import read_latest_version, read_log, read_table
+from tidemark.sources.tables import read_latest_version, read_log, read_table, write_version
 
 
 def _src(spark, rows):
@@ -133,3 +133,25 @@ def test_history_mode_cycle_folds_into_existing_state(spark, tables):
     grown = landing.unionByName(spark.read.parquet(paths["landing_cycle"]))
     assert_same_rows(rows_of_spark(read_history_log(spark, state, ["customer_id"]).drop(FIRST_INGEST)),
                      rows_of_spark(scd2_history(grown, ["customer_id"])), "cycle into state")
+
+
+def test_a_log_stays_readable_when_columns_change_their_type(spark):
+    root = fresh_dir(spark, "t-wider")
+    for version, (schema, row) in enumerate([("id int, price decimal(6,2), code int", (1, decimal.Decimal("1.50"), 7)),
+                                             ("id long, price decimal(12,4), code string", (2**40, decimal.Decimal("2.1234"), "x9")),
+                                             ("id int, added boolean", (3, True))], 1):
+        write_version(spark.createDataFrame([row], schema), root, version)
+    log = read_log(spark, root)
+    assert dict(log.dtypes) == {"id": "bigint", "price": "decimal(12,4)", "code": "string", "added": "boolean"}
+    assert {tuple(r) for r in log.collect()} == {(1, decimal.Decimal("1.5"), "7", None), (2**40, decimal.Decimal("2.1234"), "x9", None), (3, None, None, True)}
+
+
+def test_tables_without_cursor_are_replicated_in_every_cycle(spark):
+    root = fresh_dir(spark, "t-nocursor")
+    names = spark.createDataFrame([("a", "things")], "table_schema string, table_name string")
+    for day, value in ((1, "old"), (2, "old"), (3, "new")):
+        rows = spark.createDataFrame([(1, value), (2, "same")], "id long, v string")
+        (done,) = REP.replicate_schema(spark, names, lambda _: rows, root, "scd2", T(f"2026-01-0{day}")).collect()
+        assert (done.status, done.rows_landed) == ("ok", 2)
+    history = read_latest_version(spark, f"{root}/a/things/tables/history")
+    assert sorted((r.id, r.v, r.version) for r in history.collect()) == [(1, "new", 2), (1, "old", 1), (2, "same", 1)]

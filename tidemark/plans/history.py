@@ -254,6 +254,24 @@ def read_history_log(spark: SparkSession, root: str, keys: Sequence[str], before
     return changed if base is None else base.join(newest, keys, "left_anti").unionByName(changed)
 
 
+def refresh_current_log(chains: DataFrame, root: str, version: int, keys: Sequence[str], compact_every: int = COMPACT_EVERY) -> str:
+    """Note the newest version of every key in ``chains`` as version ``version`` of the current log under ``root``.
+
+    ``chains`` is what :func:`refresh_history_log` wrote, so the rows written follow the
+    keys of its batch.  A deleted key leaves its delete, which hides its earlier rows.
+    """
+    spark = chains.sparkSession
+    if len(_chains(spark, root, version)[1]) >= compact_every:
+        compact_history_log(spark, root, keys, version)
+    return write_version(chains.filter("is_current").drop(FIRST_INGEST), f"{root.rstrip('/')}/chains", version)
+
+
+def read_current_log(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """The current table of a log (or as it was before a version), None when nothing is written."""
+    newest = read_history_log(spark, root, keys, before)
+    return None if newest is None else scd2_current(newest)
+
+
 def compact_history_log(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> None:
     """Write the state of a history log as one table, from which later reads start."""
     chains = _chains(spark, root, before)[1]

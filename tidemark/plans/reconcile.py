@@ -119,14 +119,13 @@ def hard_deleted_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unreplicated_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source orders whose latest change has not landed yet."""
     landed = (read_table(spark, tables_dir, "landing_orders").groupBy("order_id")
-              .agg(F.max("updated_at").alias("landed_max"), F.lit(True).alias("_landed")))
+              .agg(F.max("updated_at").alias("landed_max")))
     src = read_table(spark, tables_dir, "src_orders").select(
         "order_id", F.col("updated_at").alias("source_updated_at"))
     j = src.join(landed, "order_id", "left")
-    newer = F.col("source_updated_at").isNotNull() & (
-        F.col("landed_max").isNull() | (F.col("source_updated_at") > F.col("landed_max")))
-    return j.filter(newer | F.col("_landed").isNull()).select("order_id", "source_updated_at",
-                                                               "landed_max")
+    # Without a landed cursor nothing shows that the source row has arrived.
+    waiting = F.col("landed_max").isNull() | (F.col("source_updated_at") > F.col("landed_max"))
+    return j.filter(waiting).select("order_id", "source_updated_at", "landed_max")
 
 
 def enrich(df: DataFrame, expressions: dict[str, str]) -> DataFrame:
@@ -269,8 +268,7 @@ UNREPLICATED_CHANGES_SQL = """
 WITH l AS (SELECT order_id, max(updated_at) AS landed_max FROM landing_orders GROUP BY order_id)
 SELECT s.order_id, s.updated_at AS source_updated_at, l.landed_max
 FROM src_orders s LEFT JOIN l USING (order_id)
-WHERE (s.updated_at IS NOT NULL AND (l.landed_max IS NULL OR s.updated_at > l.landed_max))
-   OR l.order_id IS NULL"""
+WHERE l.landed_max IS NULL OR s.updated_at > l.landed_max"""
 ENRICH_CUSTOMERS_SQL = """
 SELECT customer_id, company_name, upper(nullif(company_name, '')) AS company_name_upper, industry,
        annual_revenue, employee_count, region, upper(substr(nullif(region, ''), 1, 1)) AS region_code,

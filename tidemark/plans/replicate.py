@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.cursor import version_time
 from tidemark.operators.lineage import stamp_lineage
-from tidemark.operators.scd2 import data_columns, with_version_time
+from tidemark.operators.scd2 import data_columns, resolve, with_version_time
 from tidemark.plans.history import (CUSTOMER_HISTORY_SQL, build_history_tables, build_table_history,
                                     refresh_history_log)
 from tidemark.plans.oracle_sql import version_time_sql
@@ -171,7 +171,8 @@ def replicate_schema(spark: SparkSession, tables: DataFrame, resolve_source: Cal
 
     ``tables`` holds the discovered (table_schema, table_name) rows; only
     their names reach the driver.  Tables land below ``<target_root>/<schema>/<table>``;
-    mode ``scd2`` also builds their history and current tables there.  Returns
+    mode ``scd2`` also builds their history and current tables there.  A table without the
+    cursor column cannot tell its changes, so it lands whole in every cycle.  Returns
     (table_name, status, rows_landed), the rows landed by this run.
     """
     names = sorted({(r.table_schema, r.table_name) for r in tables.select("table_schema", "table_name").distinct().collect()})
@@ -181,7 +182,10 @@ def replicate_schema(spark: SparkSession, tables: DataFrame, resolve_source: Cal
         root = f"{target_root.rstrip('/')}/{schema}/{table}"
         source, target = resolve_source(table), f"{root}/landing"
         if mode in ("cdc", "scd2"):
-            landed = replicate_cdc(source, target, table, cursor, at, schema=schema, mode=mode)
+            if resolve(source, cursor):
+                landed = replicate_cdc(source, target, table, cursor, at, schema=schema, mode=mode)
+            else:
+                landed = spark.read.parquet(replicate_snapshot(source, target, table, at, schema=schema, mode=mode)).count()
             if mode == "scd2":
                 build_table_history(read_log(spark, target), f"{root}/tables", cursor)
             return landed

@@ -10,7 +10,11 @@ all of them together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import AtomicType, StringType, StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -54,9 +58,31 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(versions)
 
 
+_SCHEMA_FILE = "_schema.json"
+
+
 def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``; safe to repeat."""
-    return write_table(df, f"{root.rstrip('/')}/v={version}", "overwrite")
+    """Write ``df`` as version ``version`` of the table at ``root``, with its schema beside it; safe to repeat."""
+    path = write_table(df, f"{root.rstrip('/')}/v={version}", "overwrite")
+    fs, file = _fs(df.sparkSession, f"{path}/{_SCHEMA_FILE}")
+    out = fs.create(file, True)
+    try:
+        out.write(bytearray(df.schema.json().encode()))
+    finally:
+        out.close()
+    return path
+
+
+def version_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema noted beside a version, or that of its files where none is."""
+    fs, file = _fs(spark, f"{path}/{_SCHEMA_FILE}")
+    if not fs.exists(file):
+        return spark.read.parquet(path).schema
+    stream = fs.open(file)
+    try:
+        return StructType.fromJson(json.loads(bytes(stream.readAllBytes()).decode()))
+    finally:
+        stream.close()
 
 
 def publish(df: DataFrame, root: str) -> str:
@@ -66,9 +92,24 @@ def publish(df: DataFrame, root: str) -> str:
 
 
 def read_log(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """All committed versions of the log at ``root`` together (or those below ``before``), None without any."""
-    paths = [f"{root.rstrip('/')}/v={v}" for v in committed_versions(spark, root) if before is None or v < before]
-    return spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
+    """All committed versions of the log at ``root`` together (or those below ``before``), None without any.
+
+    Versions are read with the schema they were written with.  A column that changed takes
+    the widest of its types, text where one of them is text; versions without it have NULL.
+    """
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for version in committed_versions(spark, root):
+        if before is None or version < before:
+            path = f"{root.rstrip('/')}/v={version}"
+            schema = version_schema(spark, path)
+            groups.setdefault(schema.simpleString(), (schema, []))[1].append(path)
+    if not groups:
+        return None
+    texts = {f.name for schema, _ in groups.values() for f in schema if isinstance(f.dataType, StringType)}
+    parts = [spark.read.schema(schema).parquet(*paths).select(
+        *[F.col(f"`{f.name}`").cast("string").alias(f.name) if f.name in texts and isinstance(f.dataType, AtomicType) else F.col(f"`{f.name}`") for f in schema])
+        for schema, paths in groups.values()]
+    return reduce(lambda log, part: log.unionByName(part, allowMissingColumns=True), parts)
 
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ Every micro-batch is folded into a history log with
 :func:`tidemark.plans.history.refresh_history_log`: the keys it touches are rebuilt
 from their stored versions plus the new rows, so late rows, replays and tombstones
 are placed correctly (there is deliberately no event-time cutoff), and only their
-chains are written.  The landing log is not re-read.  A micro-batch is its own
+chains and current rows are written.  The landing log is not re-read.  A micro-batch is its own
 version of the state, so a retried one replaces only what it wrote itself.
 """
 
@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.lineage import stamp_lineage
-from tidemark.operators.scd2 import scd2_current
-from tidemark.plans.history import read_history_log, refresh_history_log
+from tidemark.plans.history import refresh_current_log, refresh_history_log
 from tidemark.session import materialize
 from tidemark.sources.codec import decode_records, route_records
 from tidemark.sources.tables import write_version
@@ -34,13 +33,15 @@ def stream_scd2(spark: SparkSession, landing_dir: str, schema: T.StructType, roo
                 available_now: bool = False) -> StreamingQuery:
     """Start the refresh stream; the first micro-batch builds history from what exists.
 
-    Read the state under ``root`` with :func:`tidemark.plans.history.read_history_log`.
+    Read the history under ``root`` with :func:`tidemark.plans.history.read_history_log` and
+    the current table under ``<root>/current`` with :func:`tidemark.plans.history.read_current_log`.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            refresh_history_log(batch, root, batch_id + 1, keys, cursor, delete_flag)
+            chains = refresh_history_log(batch, root, batch_id + 1, keys, cursor, delete_flag)
+            refresh_current_log(spark.read.parquet(chains), f"{root}/current", batch_id + 1, keys)
         finally:
             batch.unpersist()
 
@@ -58,7 +59,8 @@ def stream_feed_history(spark: SparkSession, source_dir: str, schema: T.StructTy
     """Route a mixed record feed and keep a landing log, a history and a current table per source table.
 
     Below ``root`` are ``rejects`` (with the raw payload), and for each table
-    ``landing/<table>``, ``history/<table>`` and ``current/<table>``.  The key is a table's
+    ``landing/<table>``, ``history/<table>`` and ``current/<table>``, the last two read as for
+    :func:`stream_scd2`.  The key is a table's
     first column; records without key or cursor are landed but enter no history.
     Every micro-batch writes versions of its own, so a repeated one changes nothing.
     """
@@ -73,8 +75,8 @@ def stream_feed_history(spark: SparkSession, source_dir: str, schema: T.StructTy
             landed = spark.read.parquet(write_version(stamped, f"{root}/landing/{table}", version))
             keys, state = [columns[0].name], f"{root}/history/{table}"
             flag = delete_flag if delete_flag in columns.fieldNames() else None
-            refresh_history_log(landed.filter(F.col(keys[0]).isNotNull()), state, version, keys, cursor, flag)
-            write_version(scd2_current(read_history_log(spark, state, keys, version + 1)), f"{root}/current/{table}", version)
+            chains = refresh_history_log(landed.filter(F.col(keys[0]).isNotNull()), state, version, keys, cursor, flag)
+            refresh_current_log(spark.read.parquet(chains), f"{root}/current/{table}", version, keys)
 
     stream = read_feed_stream(spark, source_dir, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
