@@ -145,6 +145,25 @@ def test_repeated_lines(docs, rows):
         i: text and "\n".join(x for k, x in enumerate(text.split("\n")) if k in kept[i] or not words(x)) for i, text, *_ in rows}
 
 
+def test_lines_that_are_similar_to_each_other_but_not_to_their_leader(spark):
+    """Made-up lines around one text: each family differs from it by much and within itself by little."""
+    rng = random.Random(5)
+    text, lines = [f"w{i}" for i in range(90)], []
+    lines.append(" ".join(text))
+    for family in range(6):
+        own = text[:rng.randint(30, 70)] + [f"f{family}x{i}" for i in range(rng.randint(5, 50))]
+        for _ in range(8):
+            changed = list(own)
+            for _ in range(rng.randint(0, 3)):
+                changed[rng.randrange(len(changed))] = f"n{rng.randrange(50)}"
+            lines.append(" ".join(changed[rng.randint(0, 6):]))
+    sets = [shingles(line, 5) for line in lines]
+    first = [i for i, s in enumerate(sets) if not any(similar(s, other) for other in sets[:i])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert 1 < len(first) < len(lines)
+    assert sorted(r.doc_id for r in line_dedup.surviving_lines(docs).collect()) == first
+
+
 def targets(sizes):
     """Targets by the definition: share by weight, cap, and share the excess again."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))

@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidemark.llm.selection import join_documents, small
 from tidemark.llm.words import hash_words, list_array, mix, set_sums, shingle_sets, text_slices
@@ -133,7 +133,9 @@ def _compared(docs: DataFrame, pairs: DataFrame, frequency: tuple[np.ndarray, np
     """``pairs`` (later, earlier) of places, compared by the full token sets of their lines.
 
     Adds the later line's set size n, the number of tokens in both, whether the two
-    are similar enough, and the rest: the later line's tokens that the earlier lacks.
+    are similar enough, and the rest: the first of the later line's tokens that the
+    earlier lacks.  Another line that is similar to the later one, but not by the tokens
+    that both share with the earlier, has one of these among its own.
     """
     sets = materialize(_sets_of(docs, pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct(), frequency), "line-sets")
     both = F.size("tokens") - F.size("rest")
@@ -141,7 +143,8 @@ def _compared(docs: DataFrame, pairs: DataFrame, frequency: tuple[np.ndarray, np
             .join(sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("others")), "earlier")
             .withColumn("rest", F.array_except("tokens", "others"))
             .select("later", "earlier", F.size("tokens").alias("n"), both.alias("both"),
-                    (100 * both >= percent * (F.size("others") + F.size("rest"))).alias("similar"), "rest"))
+                    (100 * both >= percent * (F.size("others") + F.size("rest"))).alias("similar"),
+                    F.slice("rest", F.lit(1), (F.size("tokens") - F.ceil(F.size("tokens") * percent / 100) + 1).cast("int")).alias("rest")))
 
 
 def _open_pairs(shared: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
@@ -154,10 +157,14 @@ def _open_pairs(shared: DataFrame, compared: DataFrame, percent: int) -> DataFra
     """
     known = compared.withColumnRenamed("earlier", "leader")
     left = known.where("not similar")
-    rest = known.select("leader", F.col("later").alias("earlier"), F.col("n").alias("other_n"), F.explode("rest").alias("token"))
+    rest = known.select("leader", F.col("later").alias("earlier"), F.col("n").alias("other_n"), F.col("both").alias("other_both"), F.posexplode("rest").alias("other_at", "token"))
     alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
     before = F.col("earlier") < F.col("later")
-    by_token = left.select("leader", "later", "n", F.explode("rest").alias("token")).join(rest, ["leader", "token"]).where(before & alike)
+    # At the first token in both rests, what follows there and the leader's tokens must suffice.
+    follow = F.least(F.col("n") - F.col("both") - F.col("at"), F.col("other_n") - F.col("other_both") - F.col("other_at"))
+    enough = (follow + F.least("both", "other_both")) * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))
+    by_token = (left.select("leader", "later", "n", "both", F.posexplode("rest").alias("at", "token")).join(rest, ["leader", "token"])
+                .where(before & alike & enough))
 
     least = F.ceil(F.col("n") * percent / 100)
     most = F.floor(F.col("both") * (100 + percent) / percent - F.col("n"))
@@ -197,8 +204,10 @@ def surviving_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     classes = materialize(_lines(docs, frequency, percent).groupBy(*_CLASS).agg(
         F.min(F.struct("doc_id", "line")).alias("place"), F.first("prefix").alias("prefix")).select("n", "place", "prefix"), "line-classes")
     postings = classes.select("place", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
-    earliest = postings.groupBy("token").agg(F.count("*").alias("members"), F.min(F.struct("place", "n", "at")).alias("head")).where("members > 1")
-    shared = materialize(postings.join(earliest, "token"), "shared-tokens")
+    # Most tokens have one line; a hash table of the others picks their postings without a sort.
+    common = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
+    head = F.min(F.struct("place", "n", "at")).over(Window.partitionBy("token"))
+    shared = materialize(postings.join(common.hint("shuffle_hash"), "token").withColumn("head", head), "shared-tokens")
 
     after_head = shared.where((F.col("head.place") < F.col("place")) & _possible(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at"), percent))
     first_pairs = materialize(after_head.groupBy(F.col("place").alias("later")).agg(F.min("head.place").alias("earlier")), "pairs")
