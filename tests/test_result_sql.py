@@ -41,6 +41,8 @@ CASES = {
     "hard_deleted_keys": (RC.hard_deleted_keys_job, RC.HARD_DELETED_KEYS_SQL),
     "unreplicated_changes": (RC.unreplicated_changes_job, RC.UNREPLICATED_CHANGES_SQL),
     "enrich_customers": (RC.enrich_customers_job, RC.ENRICH_CUSTOMERS_SQL),
+    "resync_replica": (RC.resync_replica_job, RC.RESYNC_REPLICA_SQL),
+    "sweep_hard_deletes": (H.sweep_hard_deletes_job, H.SWEEP_HARD_DELETES_SQL),
     "version_timestamp": (L.version_timestamp_job, L.VERSION_TIMESTAMP_SQL),
     "row_hash": (L.row_hash_job, L.ROW_HASH_SQL),
     "plain_hash_collisions": (L.plain_hash_collisions_job, L.PLAIN_HASH_COLLISIONS_SQL),

@@ -68,6 +68,30 @@ def value_mismatches(source: DataFrame, target: DataFrame, keys: Sequence[str],
             .drop("_d"))
 
 
+def row_changes(wanted: DataFrame, replica: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What must change for ``replica`` to equal ``wanted``: keys, action and changed_columns.
+
+    The action is insert, update or delete; an update names the columns that differ
+    (NULL equals NULL), joined by commas.  Both sides have the same columns and each
+    key once; rows that agree are left out.
+    """
+    columns = [c for c in replica.columns if c not in keys]
+    joined = (wanted.select(*keys, F.struct(F.lit(1), *columns).alias("_new"))
+              .join(replica.select(*keys, F.struct(F.lit(1), *columns).alias("_old")), list(keys), "full_outer"))
+    differing = F.concat_ws(",", *[F.when(~F.col("_new")[c].eqNullSafe(F.col("_old")[c]), F.lit(c)) for c in columns])
+    action = (F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete")
+              .when(differing != "", "update"))
+    return (joined.select(*keys, action.alias("action"), F.when(action == "update", differing).alias("changed_columns"))
+            .filter(F.col("action").isNotNull()))
+
+
+def apply_changes(wanted: DataFrame, replica: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``replica`` with the rows that ``changes`` names taken from ``wanted``, or left out where they are deletes."""
+    keys = list(keys)
+    kept = replica.join(changes.select(*keys), keys, "left_anti").select(replica.columns)
+    return kept.unionByName(wanted.join(changes.filter("action <> 'delete'").select(*keys), keys, "left_semi").select(replica.columns))
+
+
 def side_by_side(source: DataFrame, target: DataFrame, keys: Sequence[str], cols: Sequence[str],
                  tolerance: Mapping[str, float] | None = None) -> DataFrame:
     """Both sides' values for every common key, with a flag that no column differs."""

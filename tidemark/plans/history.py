@@ -9,6 +9,7 @@ a folder of Parquet tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -21,7 +22,7 @@ from tidemark.operators.scd2 import (FIRST_INGEST, history_by_ingest_time, lates
                                      unversioned_rows)
 from tidemark.plans.oracle_sql import (ORDER_DATA, customer_history_sql, order_history_sql,
                                        version_time_sql)
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, materialize
 from tidemark.sources.tables import committed_versions, publish, read_table, write_version
 
 CUSTOMER_HISTORY_SQL = customer_history_sql()
@@ -272,6 +273,53 @@ def read_current_log(spark: SparkSession, root: str, keys: Sequence[str], before
     return None if newest is None else scd2_current(newest)
 
 
+def sweep_hard_deletes(source: DataFrame, root: str, version: int, keys: Sequence[str], at: dt.datetime) -> str:
+    """Close the keys of a history log that ``source`` no longer has, as version ``version`` of the log.
+
+    Each of them gets one more version, a delete from ``at`` on (or from the start of
+    its last version, if that is later).  The delete is part of the stored state, so it
+    survives later refreshes, and a key that lands again afterwards is live again.  A
+    repeated sweep adds nothing.  Returns the path of the chains written.
+    """
+    spark, keys = source.sparkSession, list(keys)
+    state = read_history_log(spark, root, keys, version)
+    gone = state.filter("is_current AND NOT is_deleted").join(source.select(*keys), keys, "left_anti")
+    since = F.greatest("effective_from", F.lit(at.isoformat(" ")).cast("timestamp_ntz"))
+    deletes = materialize(gone.withColumns({
+        "is_deleted": F.lit(True), "effective_from": since, "version": F.col("version") + 1,
+        FIRST_INGEST: F.greatest(FIRST_INGEST, F.lit(at.isoformat(" ")).cast("timestamp_ntz"))}).select(state.columns), "deletes")
+    earlier = state.join(deletes.select(*keys, F.col("effective_from").alias("_tm_end")), keys)
+    closed = earlier.withColumns({"effective_to": F.when(F.col("is_current"), F.col("_tm_end")).otherwise(F.col("effective_to")),
+                                  "is_current": F.lit(False)}).select(state.columns)
+    return write_version(closed.unionByName(deletes), f"{root.rstrip('/')}/chains", version)
+
+
+SWEEP_AT = dt.datetime(2026, 7, 1)
+
+
+def sweep_hard_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order history after closing the orders that the source has deleted; the current table is kept beside it."""
+    root, keys = fresh_dir(spark, "swept-orders"), ["order_id"]
+    landing = read_table(spark, tables_dir, "landing_orders")
+    chains = refresh_history_log(landing, root, 1, keys, delete_flag=None)
+    refresh_current_log(spark.read.parquet(chains), f"{root}/current", 1, keys)
+    swept = sweep_hard_deletes(read_table(spark, tables_dir, "src_orders"), root, 2, keys, SWEEP_AT)
+    refresh_current_log(spark.read.parquet(swept), f"{root}/current", 2, keys)
+    return read_history_log(spark, root, keys).drop(FIRST_INGEST)
+
+
+SWEEP_HARD_DELETES_SQL = f"""
+WITH h AS ({ORDER_HISTORY_SQL}),
+gone AS (SELECT *, greatest(effective_from, TIMESTAMP '{SWEEP_AT}') AS ends FROM h
+         WHERE is_current AND NOT is_deleted AND order_id NOT IN (SELECT order_id FROM src_orders))
+SELECT h.* REPLACE (CASE WHEN h.is_current AND g.ends IS NOT NULL THEN g.ends ELSE h.effective_to END AS effective_to,
+                    h.is_current AND g.ends IS NULL AS is_current)
+FROM h LEFT JOIN gone g ON h.order_id = g.order_id
+UNION ALL
+SELECT * EXCLUDE (ends) REPLACE (true AS is_deleted, ends AS effective_from, TIMESTAMP '9999-12-31' AS effective_to,
+                                 CAST(version + 1 AS INT) AS version) FROM gone"""
+
+
 def compact_history_log(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> None:
     """Write the state of a history log as one table, from which later reads start."""
     chains = _chains(spark, root, before)[1]

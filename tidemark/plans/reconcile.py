@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tidemark.operators import reconcile as RC
 from tidemark.operators.scd2 import LINEAGE_COLUMNS, dedup_versions, latest_versions, normalised_versions
 from tidemark.plans.history import ORDER_HISTORY_SQL, order_history
 from tidemark.session import fresh_dir, materialize
-from tidemark.sources.tables import read_table, write_table
+from tidemark.sources.tables import publish, read_table, write_table
 
 KEY = ["customer_id"]
 COMPARED = ["company_name", "industry", "annual_revenue", "employee_count", "region"]
@@ -320,3 +321,39 @@ UNION ALL SELECT 'target_only', (SELECT count(*) FROM t WHERE customer_id NOT IN
 
 
 CURRENT_KEY_OVERLAP_SQL = _current_key_overlap_sql()
+
+
+def resync(wanted: DataFrame, replica: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
+    """Write ``replica``, corrected to equal ``wanted``, as the next version of ``target``; return the changes.
+
+    Readers see the old version until the new one is complete, so a failed run is
+    simply repeated.  When nothing differs, no version is written.
+    """
+    changes = materialize(RC.row_changes(wanted, replica, keys), "changes")
+    if not changes.isEmpty():
+        publish(RC.apply_changes(wanted, replica, changes, keys), target)
+    return changes
+
+
+def resync_replica_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the replica's customers in line with the source's live ones; one row per corrected customer."""
+    replica = read_table(spark, tables_dir, "tgt_customers")
+    wanted = read_table(spark, tables_dir, "src_customers").filter("is_deleted IS NOT TRUE").select(replica.columns)
+    return resync(wanted, replica, fresh_dir(spark, "resynced-customers"), ["customer_id"])
+
+
+RESYNC_REPLICA_SQL = """
+WITH w AS (SELECT * FROM src_customers WHERE is_deleted IS NOT TRUE),
+d AS (
+  SELECT coalesce(w.customer_id, t.customer_id) AS customer_id, w.customer_id IS NULL AS gone, t.customer_id IS NULL AS lacking,
+         concat_ws(',', CASE WHEN w.company_name IS DISTINCT FROM t.company_name THEN 'company_name' END,
+                   CASE WHEN w.industry IS DISTINCT FROM t.industry THEN 'industry' END,
+                   CASE WHEN w.annual_revenue IS DISTINCT FROM t.annual_revenue THEN 'annual_revenue' END,
+                   CASE WHEN w.employee_count IS DISTINCT FROM t.employee_count THEN 'employee_count' END,
+                   CASE WHEN w.region IS DISTINCT FROM t.region THEN 'region' END,
+                   CASE WHEN w.created_at IS DISTINCT FROM t.created_at THEN 'created_at' END,
+                   CASE WHEN w.updated_at IS DISTINCT FROM t.updated_at THEN 'updated_at' END) AS differing
+  FROM w FULL JOIN tgt_customers t ON w.customer_id = t.customer_id)
+SELECT customer_id, CASE WHEN lacking THEN 'insert' WHEN gone THEN 'delete' ELSE 'update' END AS action,
+       CASE WHEN NOT lacking AND NOT gone THEN differing END AS changed_columns
+FROM d WHERE lacking OR gone OR differing <> ''"""

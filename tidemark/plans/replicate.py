@@ -217,15 +217,15 @@ def replicate_database(spark: SparkSession, url: str, schema: str, target_root:
 
 def database_records(spark: SparkSession, landed: Mapping[str, str | None]) -> DataFrame:
     """Every landed row as (source_table, key_value, record, ingested_at), the source columns as JSON."""
-    parts = []
-    for name, path in landed.items():
-        if path:
-            rows = spark.read.parquet(path)
-            rows = rows.toDF(*[c.lower() for c in rows.columns])
-            data = data_columns(rows)
-            parts.append(rows.select(F.lit(name).alias("source_table"), F.col(data[0]).cast("long").alias("key_value"),
-                                     F.to_json(F.struct(*data), JSON_OPTIONS).alias("record"), "ingested_at"))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [landed_records(name, spark.read.parquet(path)) for name, path in landed.items() if path])
+
+
+def landed_records(table: str, rows: DataFrame, *more: str) -> DataFrame:
+    """Landed rows of one table as :func:`database_records` gives them, with the columns named in ``more``."""
+    rows = rows.toDF(*[c.lower() for c in rows.columns])
+    data = data_columns(rows)
+    return rows.select(F.lit(table).alias("source_table"), F.col(data[0]).cast("long").alias("key_value"), *more,
+                       F.to_json(F.struct(*data), JSON_OPTIONS).alias("record"), "ingested_at")
 
 
 def build_schema_history(landed: Mapping[str, DataFrame], target_root: str, include: Sequence[str] | None = None,
