@@ -207,3 +207,13 @@ def test_capped_sources_pass_their_excess_on(spark):
                                  mixing.plan_mix, mixing.mix_documents])
 def test_empty_tables_give_empty_results(docs, job):
     assert job(docs.where(F.lit(False))).count() == 0
+
+
+def test_pairs_with_one_rare_token_in_common_are_not_compared_in_full(spark):
+    # Made-up token sets of 20 tokens; 5 of them are the prefix at 80 percent.
+    sets = {1: range(20), 2: range(1, 21), 3: [0, *range(100, 119)]}
+    classes = spark.createDataFrame([((doc, 0), 20, list(tokens)[:5]) for doc, tokens in sets.items()],
+                                    "place struct<doc_id: long, line: int>, n int, prefix array<long>")
+    pairs = spark.createDataFrame([((2, 0), (1, 0)), ((3, 0), (1, 0))],
+                                  "later struct<doc_id: long, line: int>, earlier struct<doc_id: long, line: int>")
+    assert [row.later.doc_id for row in line_dedup._close_pairs(pairs, classes, 80).collect()] == [2]

@@ -137,7 +137,8 @@ def _compared(docs: DataFrame, pairs: DataFrame, frequency: tuple[np.ndarray, np
     earlier lacks.  Another line that is similar to the later one, but not by the tokens
     that both share with the earlier, has one of these among its own.
     """
-    sets = materialize(_sets_of(docs, pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct(), frequency), "line-sets")
+    # Both joins read one exchange of the sets.
+    sets = materialize(_sets_of(docs, _places(pairs), frequency), "line-sets").repartition("place")
     both = F.size("tokens") - F.size("rest")
     return (pairs.join(sets.withColumnRenamed("place", "later"), "later")
             .join(sets.select(F.col("place").alias("earlier"), F.col("tokens").alias("others")), "earlier")
@@ -183,6 +184,25 @@ def _open_pairs(shared: DataFrame, compared: DataFrame, percent: int) -> DataFra
     return reduce(DataFrame.union, [found.select("later", "earlier") for found in (by_token, by_size, by_prefix)]).distinct()
 
 
+def _places(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct()
+
+
+def _close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose prefixes share too few tokens for similar lines.
+
+    Of two similar lines with n tokens, each has at most n less the least overlap that
+    the other lacks.  All their other prefix tokens are shared, and these stand in both
+    prefixes, because both follow one order.
+    """
+    prefixes = materialize(classes.join(small(_places(pairs)), "place", "left_semi"), "prefixes").repartition("place")
+    least = F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
+    needed = least + F.least(F.size("prefix") - F.col("n"), F.size("other_prefix") - F.col("other_n"))
+    return (pairs.join(prefixes.select(F.col("place").alias("later"), "n", "prefix"), "later")
+            .join(prefixes.select(F.col("place").alias("earlier"), F.col("n").alias("other_n"), F.col("prefix").alias("other_prefix")), "earlier")
+            .where(F.size(F.array_intersect("prefix", "other_prefix")) >= needed).select("later", "earlier"))
+
+
 def _possible(n: Column, at: Column, other_n: Column, other_at: Column, percent: int) -> Column:
     """Length and positional filters for two lines that share a token at places ``at`` and ``other_at``."""
     return ((F.least(n, other_n) * 100 >= F.greatest(n, other_n) * percent)
@@ -213,7 +233,8 @@ def surviving_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     first_pairs = materialize(after_head.groupBy(F.col("place").alias("later")).agg(F.min("head.place").alias("earlier")), "pairs")
     compared = materialize(_compared(docs, first_pairs, frequency, percent), "compared")
     repeats = compared.where("similar").select("later")
-    more_pairs = materialize(_open_pairs(shared, compared, percent), "pairs")
+    open_pairs = materialize(_open_pairs(shared, compared, percent), "pairs")
+    more_pairs = materialize(_close_pairs(open_pairs, classes, percent), "pairs")
     if not more_pairs.isEmpty():
         repeats = repeats.union(_compared(docs, more_pairs, frequency, percent).where("similar").select("later")).distinct()
     repeats = small(repeats)
