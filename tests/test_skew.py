@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_spark
 from tidemark.operators.scd2 import scd2_history
-from tidemark.operators.sequence import split_hot_keys
+from tidemark.operators.sequence import find_hot_keys, split_hot_keys
 from tidemark.sources.tables import read_table
 
 
@@ -90,3 +90,8 @@ def test_thousands_of_hot_composite_keys(spark):
     log = log.withColumn("ingested_at", F.col("updated_at"))
     build = lambda hot: scd2_history(log, ["a", "b"], lineage=("ingested_at",), hot_rows=hot)
     assert_same_rows(rows_of_spark(build(2)), rows_of_spark(build(None)), "composite keys")
+
+
+def test_a_key_too_large_for_one_task_is_cut_without_settings(spark):
+    log = spark.range(600_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
+    assert [row.k for row in find_hot_keys(log, ["k"]).collect()] == [0]
