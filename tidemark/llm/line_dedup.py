@@ -80,7 +80,7 @@ def frequent_tokens(docs: DataFrame, most: int = FREQUENT_TOKENS) -> tuple[np.nd
             for part in text_slices(batch):
                 tokens = LineTokens(part.column(0), np.zeros(0, np.uint64), np.zeros(0, np.uint64))
                 values, counts = np.unique(tokens.values, return_counts=True)
-                often = counts >= 4
+                often = counts >= 3
                 yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["token", "count"])
 
     top = (docs.select("text").mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))

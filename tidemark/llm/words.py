@@ -59,13 +59,13 @@ _power_tables: dict[str, np.ndarray] = {}
 def _power_table(n: int, base: int) -> np.ndarray:
     table = _power_tables.get(base)
     if table is None or len(table) < n:
-        table = _powers(max(n, 1 << 21), base)
+        table = _powers(max(n, 1 << 20), base)
         if n <= 1 << 23:
             _power_tables[base] = table
     return table[:n]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of each part hold about ``max_bytes``; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
