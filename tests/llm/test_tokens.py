@@ -1,14 +1,17 @@
 """Token ids, packed sequences and token files against the tokenizer itself."""
 
 import random
+import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import packing, token_files
-from tidemark.llm.tokens import Encoder, tokenizer_path
+from tidemark.llm.tokens import Encoder, encoder, tokenizer_path
+from tidemark.llm.words import text_slices
 from tidemark.session import fresh_dir
 
 # Texts made up for the test: odd spaces, names of special tokens, combining letters, and a long one.
@@ -79,3 +82,10 @@ def test_an_empty_table_packs_and_stores_nothing(spark, docs):
     assert packing.pack_documents(nothing, tokenizer_path(packing.WORD_TOKENIZER)).count() == 0
     path = token_files.write_token_files(nothing, fresh_dir(spark, "token-files"), tokenizer_path(token_files.BYTE_TOKENIZER), 2)
     assert token_files.token_digests(token_files.read_token_files(spark, path)).count() == 0
+
+
+def test_a_worker_frees_its_encoders_when_other_operators_read_texts():
+    held = weakref.ref(encoder(tokenizer_path(packing.WORD_TOKENIZER)))
+    assert held() is not None
+    assert [part.num_rows for part in text_slices(pa.record_batch({"text": ["one two", None]}))] == [2]
+    assert held() is None

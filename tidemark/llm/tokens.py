@@ -52,12 +52,17 @@ class Encoder(dict):
 
 
 def encoder(path: str) -> Encoder:
-    """The worker's encoder for a tokenizer file, loaded once per process."""
+    """The worker's encoder for a tokenizer file, kept from task to task until it is released."""
     if path not in _encoders:
         _encoders[path] = Encoder(path)
     return _encoders[path]
 
 
+def release_encoders() -> None:
+    """Free the worker's encoders with all parts they hold; the next text to encode loads them again."""
+    _encoders.clear()
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tidemark.llm.tokens import release_encoders
+
 WHITE_SPACE = bytes([*range(0x09, 0x0E), 0x20])
 NOT_ALPHANUMERIC = bytes(b for b in range(0x80) if not chr(b).isalnum())
 
@@ -66,7 +68,12 @@ def _power_table(n: int, base: int) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the texts of each part hold about ``max_bytes``; a longer text stands alone."""
+    """Cut a batch so that the texts of each part hold about ``max_bytes``; a longer text stands alone.
+
+    A Python worker that has encoded texts before keeps hundreds of megabytes of known
+    token ids, which these operators do not need; they are freed first.
+    """
+    release_encoders()
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
     start = 0
