@@ -33,12 +33,19 @@ def expected(name, end_id):
 @pytest.mark.parametrize("name", [packing.WORD_TOKENIZER, token_files.BYTE_TOKENIZER])
 def test_known_parts_give_the_ids_of_the_whole_text(name):
     rng = random.Random(2)
-    letters = [" ", "  ", "\n", "\t", "a", "B", "é", "́", "1", "!", "'s", "\x1c", " ", "<|endoftext|>", "中", "."]
+    letters = [" ", "  ", "\n", "\t", "a", "B", "é", "́", "1", "!", "'s", "\x1c", " ", "<|endoftext|>", "中", ".", "#", "-", "\u0338"]
     encoder = Encoder(tokenizer_path(name))
     for text in ["".join(rng.choice(letters) for _ in range(rng.randint(0, 30))) for _ in range(2000)]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_of_a_byte_tokenizer_need_only_its_model():
+    encoder = Encoder(tokenizer_path(token_files.BYTE_TOKENIZER))
+    tokenizer, encoder.tokenizer = encoder.tokenizer, None
+    text = "One" + "".join(f" {chr(c)} Wo{chr(c)}rd" for c in range(0xC0, 0x100) if chr(c).isalpha())
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_sequences_hold_every_token_once(docs):
     want = expected(packing.WORD_TOKENIZER, 1)
     rows = packing.pack_documents(docs, tokenizer_path(packing.WORD_TOKENIZER)).collect()

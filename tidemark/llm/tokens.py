@@ -19,10 +19,16 @@ import pyarrow.compute as pc
 # White space as Unicode defines it, which is what the tokenizers split at.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # A word of plain letters apart from the punctuation after it, or all up to the next space.
-_PARTS = re.compile(f"[{_SPACE}]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^{_SPACE}.,;:!?])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PARTS = re.compile(f"[{_SPACE}]*{_LETTERS}(?![^{_SPACE}.,;:!?\"#$%&()*+/@_-])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_WORD = re.compile(f" ?{_LETTERS}")
 _KNOWN_PARTS = 1_000_000
 _LONG_PART = 40
 
+# The character that byte-level tokenizers write for each byte: its own where it is printable, else one from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARACTERS = {byte: 0x100 + n for n, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 _encoders: dict[str, Encoder] = {}
 
 
@@ -35,12 +41,23 @@ class Encoder(dict):
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # the names of special tokens in a text are ordinary text
+        split = self.tokenizer.pre_tokenizer
+        #: Whether a word with the space before it goes to the model as it is, as one run of bytes.
+        self.whole_words = (self.tokenizer.normalizer is None and isinstance(split, ByteLevel) and split.use_regex
+                            and not split.add_prefix_space
+                            and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values()))
+        self.model = self.tokenizer.model
 
     def __missing__(self, part: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+        if self.whole_words and _WORD.fullmatch(part):  # a third of the time that the tokenizer takes around its model
+            tokens = self.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
         if len(part) <= _LONG_PART:
             self[part] = ids
         return ids
