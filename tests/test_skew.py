@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_spark
-from tidemark.operators.scd2 import scd2_history
+from tidemark.operators.scd2 import refresh_from_state, scd2_history
 from tidemark.operators.sequence import find_hot_keys, split_hot_keys
 from tidemark.sources.tables import read_table
 
@@ -95,3 +95,13 @@ def test_thousands_of_hot_composite_keys(spark):
 def test_a_key_too_large_for_one_task_is_cut_without_settings(spark):
     log = spark.range(600_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
     assert [row.k for row in find_hot_keys(log, ["k"]).collect()] == [0]
+
+
+def test_stored_versions_of_a_refreshed_key_are_shared_by_tasks(spark):
+    log = _log(spark, 4000)
+    old, new = log.filter("v < '2'"), log.filter("v >= '2'")
+    build = lambda rows: scd2_history(rows, ["k"], lineage=("ingested_at",), keep_first_ingest=True)
+    refreshed = refresh_from_state(build(old), new, ["k"], lineage=("ingested_at",), hot_rows=500)
+    # Written between the join that finds them and the grouping, which would else run on a whole key in one task.
+    assert any("stored-versions" in path for path in refreshed.inputFiles())
+    assert_same_rows(rows_of_spark(refreshed), rows_of_spark(build(log)), "refreshed hot key")
