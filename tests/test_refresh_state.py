@@ -45,6 +45,19 @@ def test_refreshes_write_only_touched_chains_and_can_be_repeated(spark, tables):
     assert_same_rows(rows_of_spark(read_history_log(spark, root, KEY).drop(FIRST_INGEST)), rows_of_spark(scd2_history(land, KEY)), "log")
 
 
+def test_stored_versions_are_read_without_sorting_a_key_in_one_task(spark, tables, capsys):
+    root = fresh_dir(spark, "t-state")
+    for version, batch in enumerate(_batches(read_table(spark, tables, "landing_customers")), 1):
+        refresh_history_log(batch, root, version, KEY, compact_every=2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many keys to broadcast
+    try:
+        read_history_log(spark, root, KEY).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 def test_a_refresh_that_died_while_writing_is_repeated(spark, tables):
     land = read_table(spark, tables, "landing_customers")
     root = fresh_dir(spark, "t-state")
